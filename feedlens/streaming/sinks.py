@@ -49,11 +49,13 @@ def archive_by_hour(posts: DataFrame, path: str, checkpoint: str,
 
 
 def complete_table_sink(stream: DataFrame, path: str, checkpoint: str,
-                        mode: str = "complete") -> DataStreamWriter:
+                        mode: str = "complete", transform=None) -> DataStreamWriter:
     """Rewrite ``path`` with the whole result table after every micro-batch (complete
-    mode). Replaying a batch writes the same table again."""
+    mode), optionally passed through ``transform`` (a batch DataFrame function, for
+    example a ranking). Replaying a batch writes the same table again."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        out = transform(batch) if transform is not None else batch
+        out.write.mode("overwrite").parquet(path)
     return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(write))
 
@@ -71,15 +73,21 @@ def upsert_log_sink(stream: DataFrame, path: str, checkpoint: str,
             .foreachBatch(write))
 
 
-def read_upserted(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The current table of an upsert log: for each key, its row of the latest batch."""
-    log = spark.read.parquet(path)
-    values = [c for c in log.columns if c not in (key, "batch_id")]
-    latest = log.groupBy(key).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in values])
+def read_upserted(spark: SparkSession, path: str, key, schema=None) -> DataFrame:
+    """The current table of an upsert log: for each key, its row of the latest batch.
+    ``key`` is a column name or a list of them."""
+    keys = [key] if isinstance(key, str) else list(key)
+    reader = spark.read
+    if schema is not None:
+        from pyspark.sql.types import LongType, StructField, StructType
+        reader = reader.schema(StructType(list(schema.fields) + [StructField("batch_id", LongType())]))
+    log = reader.parquet(path)
+    values = [c for c in log.columns if c not in keys and c != "batch_id"]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
+    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
 
 
-def compact_upserts(spark: SparkSession, path: str, key: str, target: str) -> None:
+def compact_upserts(spark: SparkSession, path: str, key, target: str) -> None:
     """Write the current table of an upsert log to ``target`` as one snapshot."""
     read_upserted(spark, path, key).write.mode("overwrite").parquet(target)
 
