@@ -275,3 +275,33 @@ def sql_view_query(spark: SparkSession, tables_dir: str,
         SELECT lang, count(DISTINCT _id) AS posts, count(DISTINCT user.screen_name) AS authors
         FROM posts GROUP BY lang ORDER BY posts DESC, lang NULLS LAST"""
     return query_views(spark, statement, posts=_posts(spark, tables_dir))
+
+
+def windowed_hashtag_counts(spark: SparkSession, tables_dir: str, size: str = "10 minutes",
+                            slide: str = "5 minutes") -> DataFrame:
+    """Hashtag occurrences per sliding event-time window over the post stream.
+
+    Repeated posts are dropped inside the stream (keyed state on ``_id``; use the
+    RocksDB state store for long runs); no late post is dropped, so windows stay in
+    state and the result is re-emitted whole (complete mode)."""
+    from feedlens.functions.text import extract_hashtags
+    from feedlens.sources.streams import table_stream
+    from feedlens.streaming.results import run_complete
+    stream = table_stream(spark, tables_dir, "posts").dropDuplicates(["_id"])
+    tags = stream.where(F.col("created_at").isNotNull()).select(
+        F.window("created_at", size, slide).alias("w"),
+        F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
+    counts = tags.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("num"))
+    rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "hashtag", "num")
+    stored = run_complete(spark, rows, "windowed_hashtag_counts")
+    return stored.orderBy(F.col("window_start"), F.col("num").desc(), F.col("hashtag"))
+
+
+WINDOWED_HASHTAG_COUNTS_SQL = f"""
+WITH t AS ({POST_HASHTAGS_SQL}), p AS ({DISTINCT_POSTS_SQL}),
+x AS (SELECT hashtag, time_bucket(INTERVAL 5 MINUTE, p.created_at) - INTERVAL 5 MINUTE * k AS window_start
+      FROM t JOIN p USING (_id), (VALUES (0), (1)) AS o(k) WHERE p.created_at IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, hashtag, count(*) AS num
+FROM x GROUP BY 1, 2, 3 ORDER BY window_start, num DESC, hashtag
+"""

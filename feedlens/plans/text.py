@@ -115,15 +115,29 @@ NORMALIZE_TEXT_SQL = _text_sql(_step("normalize", "text"))
 _PRE_CLEAN_SQL = _step("normalize", _step("punctuation", _step("mentions", _step("urls", _step("emoji", "text")))))
 
 
-def _stop_words_sql(expr: str, out: str, where: str = "") -> str:
+def _stop_words_sql(expr: str, out: str, where: str = "", source: str = DISTINCT_POSTS_SQL,
+                    key: str = "_id") -> str:
     """Split ``expr`` on single spaces and drop empty and stop words, keeping order."""
     return f"""
-WITH p AS ({DISTINCT_POSTS_SQL}),
-x AS (SELECT _id, {expr} AS t FROM p {where}),
-w AS (SELECT _id, unnest(string_split(t, ' ')) AS word, generate_subscripts(string_split(t, ' '), 1) AS i FROM x)
-SELECT _id, coalesce(string_agg(word, ' ' ORDER BY i)
+WITH p AS ({source}),
+x AS (SELECT {key}, {expr} AS t FROM p {where}),
+w AS (SELECT {key}, unnest(string_split(t, ' ')) AS word, generate_subscripts(string_split(t, ' '), 1) AS i FROM x)
+SELECT {key}, coalesce(string_agg(word, ' ' ORDER BY i)
                      FILTER (WHERE word <> '' AND word NOT IN (SELECT word FROM stop_words)), '') AS {out}
-FROM w GROUP BY _id
+FROM w GROUP BY {key}
+"""
+
+
+def labels_sql(source: str = DISTINCT_POSTS_SQL, key: str = "_id", where: str = "") -> str:
+    """Cleaned texts scored by the mean lexicon score of matching words, labelled."""
+    return f"""
+WITH c AS ({_stop_words_sql(_PRE_CLEAN_SQL, "clean_text", where, source, key)}),
+w AS (SELECT {key}, unnest(string_split(clean_text, ' ')) AS word FROM c),
+m AS (SELECT {key}, avg(score)::DOUBLE AS polarity FROM w JOIN lexicon USING (word) GROUP BY {key}),
+s AS (SELECT c.{key}, c.clean_text, coalesce(m.polarity, 0.0)::DOUBLE AS polarity FROM c LEFT JOIN m USING ({key}))
+SELECT {key}, clean_text, polarity,
+       CASE WHEN polarity > 0 THEN 'positive' WHEN polarity < 0 THEN 'negative' ELSE 'neutral' END AS label
+FROM s
 """
 
 
@@ -131,15 +145,8 @@ REMOVE_STOP_WORDS_TEXT_SQL = _stop_words_sql("text", "text_out")
 
 CLEAN_POST_TEXT_SQL = _stop_words_sql(_PRE_CLEAN_SQL, "clean_text")
 
-LABEL_SENTIMENT_SQL = f"""
-WITH c AS ({_stop_words_sql(_PRE_CLEAN_SQL, "clean_text", "WHERE lang = 'en'")}),
-w AS (SELECT _id, unnest(string_split(clean_text, ' ')) AS word FROM c),
-m AS (SELECT _id, avg(score)::DOUBLE AS polarity FROM w JOIN lexicon USING (word) GROUP BY _id),
-s AS (SELECT c._id, c.clean_text, coalesce(m.polarity, 0.0)::DOUBLE AS polarity FROM c LEFT JOIN m USING (_id))
-SELECT _id, clean_text, polarity,
-       CASE WHEN polarity > 0 THEN 'positive' WHEN polarity < 0 THEN 'negative' ELSE 'neutral' END AS label
-FROM s
-"""
+LABEL_SENTIMENT_SQL = labels_sql(where="WHERE lang = 'en'")
+
 
 SENTIMENT_BY_PLACE_SQL = f"""
 WITH l AS ({LABEL_SENTIMENT_SQL}), p AS ({DISTINCT_POSTS_SQL}),
