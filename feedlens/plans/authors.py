@@ -11,7 +11,7 @@ from feedlens.plans.output import persist
 from feedlens.sources.tables import read_posts, read_table, table_path
 
 # Distinct posts: repeated capture rows are whole copies of one post.
-DISTINCT_POSTS_SQL = "SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY _id) = 1"
+UNIQUE_POSTS_SQL = "SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY _id) = 1"
 
 
 def _posts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +24,7 @@ def user_activity(spark: SparkSession, tables_dir: str, lang: str = "es") -> Dat
 
 
 USER_ACTIVITY_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT p."user".screen_name AS screen_name, max(p."user".friends_count) AS friends_count,
        count(*) AS tweets, max(p."user".followers_count) AS followers_count
 FROM p WHERE p."user".lang = 'es' AND p."user".screen_name IS NOT NULL
@@ -38,7 +38,7 @@ def retweet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RETWEET_COUNTS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT retweeted_status."user".screen_name AS screen_name, count(*) AS retweeted
 FROM p WHERE retweeted_status IS NOT NULL AND retweeted_status."user".screen_name IS NOT NULL
 GROUP BY 1 ORDER BY retweeted DESC, screen_name
@@ -114,7 +114,7 @@ def influencer_report(spark: SparkSession, tables_dir: str, min_weight: int = 2)
 
 INFLUENCER_REPORT_SQL = f"""
 WITH r AS ({RETWEET_COUNTS_SQL}),
-p AS ({DISTINCT_POSTS_SQL}),
+p AS ({UNIQUE_POSTS_SQL}),
 e AS (SELECT p."user".screen_name AS src, retweeted_status."user".screen_name AS dst, count(*) AS w
       FROM p WHERE retweeted_status IS NOT NULL AND p."user".screen_name IS NOT NULL
         AND retweeted_status."user".screen_name IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.jsonio import decode_json, encode_json
 from feedlens.operators import hashtags, places, posts as post_ops, temporal
 from feedlens.operators.sampling import sample_posts
-from feedlens.plans.authors import DISTINCT_POSTS_SQL, _posts
+from feedlens.plans.authors import UNIQUE_POSTS_SQL, _posts
 from feedlens.plans.output import persist
 from feedlens.schemas import POST
 from feedlens.sources.catalog import describe_tables
@@ -34,7 +34,7 @@ def post_corpus_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 POST_CORPUS_OVERVIEW_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT count(*) AS posts, count(*) FILTER (WHERE retweeted_status IS NULL) AS originals,
        count(*) FILTER (WHERE {GEO_SQL}) AS geolocated,
        count(DISTINCT CASE WHEN {GEO_SQL} THEN place.name END) AS places
@@ -47,7 +47,7 @@ def original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ORIGINAL_POSTS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT _id, created_at, lang, text, p."user".screen_name AS screen_name
 FROM p WHERE retweeted_status IS NULL
 """
@@ -58,7 +58,7 @@ def retweet_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RETWEET_POSTS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT _id, created_at, p."user".screen_name AS screen_name, retweeted_status._id AS original_id,
        retweeted_status."user".screen_name AS original_screen_name
 FROM p WHERE retweeted_status IS NOT NULL
@@ -70,7 +70,7 @@ def posts_in_language(spark: SparkSession, tables_dir: str, lang: str = "en") ->
 
 
 POSTS_IN_LANGUAGE_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT _id, created_at, lang, text, p."user".screen_name AS screen_name FROM p WHERE lang = 'en'
 """
 
@@ -81,7 +81,7 @@ def flatten_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FLATTEN_POSTS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT _id, created_at, lang, text, place.name AS place_name, retweeted_status._id AS original_id,
        retweeted_status."user".screen_name AS original_screen_name,
        p."user".screen_name AS screen_name, p."user".id_str AS user_id, p."user".lang AS user_lang,
@@ -96,7 +96,7 @@ def post_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 POST_LANGUAGE_MIX_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT lang, count(*) AS posts, count(*) FILTER (WHERE retweeted_status IS NULL) AS originals,
        count(DISTINCT p."user".screen_name) AS authors
 FROM p GROUP BY lang ORDER BY posts DESC, lang NULLS LAST
@@ -108,7 +108,7 @@ def geolocated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 GEOLOCATED_POSTS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT _id, created_at, place.name AS place_name, p."user".screen_name AS screen_name, text,
        retweeted_status IS NOT NULL AS is_retweet
 FROM p WHERE {GEO_SQL}
@@ -120,7 +120,7 @@ def place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PLACE_COUNTS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT place.name AS name, count(*) AS tweets FROM p WHERE {GEO_SQL}
 GROUP BY 1 ORDER BY tweets DESC, name
 """
@@ -148,7 +148,7 @@ def post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
 # holding '#' on every '#'; each non-empty piece s is '#' || upper(s). 'ß' is
 # mapped to 'ss' first because engines differ on its upper case.
 POST_HASHTAGS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL}),
+WITH p AS ({UNIQUE_POSTS_SQL}),
 pieces AS (SELECT _id, unnest(regexp_split_to_array(text, '[ \\n,.]')) AS piece,
                   generate_subscripts(regexp_split_to_array(text, '[ \\n,.]'), 1) AS i FROM p),
 subs AS (SELECT _id, i, unnest(string_split(piece, '#')) AS s,
@@ -165,7 +165,7 @@ def hashtag_counts(spark: SparkSession, tables_dir: str, originals_only: bool =
 
 
 HASHTAG_COUNTS_SQL = f"""
-WITH t AS ({POST_HASHTAGS_SQL}), p AS ({DISTINCT_POSTS_SQL})
+WITH t AS ({POST_HASHTAGS_SQL}), p AS ({UNIQUE_POSTS_SQL})
 SELECT hashtag, count(*) AS num FROM t JOIN p USING (_id) WHERE p.retweeted_status IS NULL
 GROUP BY hashtag ORDER BY num DESC, hashtag
 """
@@ -176,7 +176,7 @@ def hashtag_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 HASHTAG_HOURLY_COUNTS_SQL = f"""
-WITH t AS ({POST_HASHTAGS_SQL}), p AS ({DISTINCT_POSTS_SQL})
+WITH t AS ({POST_HASHTAGS_SQL}), p AS ({UNIQUE_POSTS_SQL})
 SELECT date_trunc('hour', p.created_at) AS hour_start, hashtag, count(*) AS num
 FROM t JOIN p USING (_id) WHERE p.created_at IS NOT NULL
 GROUP BY 1, 2 ORDER BY hour_start, num DESC, hashtag
@@ -188,7 +188,7 @@ def place_hashtag_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 PLACE_HASHTAG_LEADERS_SQL = f"""
-WITH t AS ({POST_HASHTAGS_SQL}), p AS ({DISTINCT_POSTS_SQL}),
+WITH t AS ({POST_HASHTAGS_SQL}), p AS ({UNIQUE_POSTS_SQL}),
 c AS (SELECT p.place.name AS place_name, hashtag, count(*) AS num
       FROM t JOIN p USING (_id) WHERE p.{GEO_SQL} GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY place_name ORDER BY num DESC, hashtag) AS rk,
@@ -203,7 +203,7 @@ def post_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 POST_TIME_PARTS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL})
+WITH p AS ({UNIQUE_POSTS_SQL})
 SELECT _id, created_at, hour(created_at AT TIME ZONE 'UTC')::INTEGER AS hour,
        strftime(created_at AT TIME ZONE 'UTC', '%m-%d-%y') AS day
 FROM p WHERE created_at IS NOT NULL
@@ -228,7 +228,7 @@ def hourly_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 
 # The keyed sample: first 8 hex digits of md5(seed || ':' || _id) over 2^32.
 def keyed_sample_sql(fraction: float = 0.01, seed: int = 42, source: str = "posts") -> str:
-    return (f"SELECT * FROM ({DISTINCT_POSTS_SQL.replace('FROM posts', 'FROM ' + source)}) s "
+    return (f"SELECT * FROM ({UNIQUE_POSTS_SQL.replace('FROM posts', 'FROM ' + source)}) s "
             f"WHERE ('0x' || substr(md5('{seed}:' || _id), 1, 8))::BIGINT / 4294967296.0 < {fraction}")
 
 
@@ -299,7 +299,7 @@ def windowed_hashtag_counts(spark: SparkSession, tables_dir: str, size: str = "1
 
 
 WINDOWED_HASHTAG_COUNTS_SQL = f"""
-WITH t AS ({POST_HASHTAGS_SQL}), p AS ({DISTINCT_POSTS_SQL}),
+WITH t AS ({POST_HASHTAGS_SQL}), p AS ({UNIQUE_POSTS_SQL}),
 x AS (SELECT hashtag, time_bucket(INTERVAL 5 MINUTE, p.created_at) - INTERVAL 5 MINUTE * k AS window_start
       FROM t JOIN p USING (_id), (VALUES (0), (1)) AS o(k) WHERE p.created_at IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, hashtag, count(*) AS num

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import graph
 from feedlens.operators.sampling import uniform_sample
-from feedlens.plans.authors import DISTINCT_POSTS_SQL, _posts
+from feedlens.plans.authors import UNIQUE_POSTS_SQL, _posts
 from feedlens.plans.corpus import keyed_sample_sql
 from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_table
@@ -26,7 +26,7 @@ GROUP BY 1, 2 HAVING count(*) >= 2
 """
 
 
-RETWEET_EDGES_SQL = _edges_sql(DISTINCT_POSTS_SQL)
+RETWEET_EDGES_SQL = _edges_sql(UNIQUE_POSTS_SQL)
 
 
 def sampled_retweet_edges(spark: SparkSession, tables_dir: str, fraction: float = 0.01,

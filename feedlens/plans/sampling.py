@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.operators import hashtags, places, sampling
-from feedlens.plans.authors import DISTINCT_POSTS_SQL, _posts
+from feedlens.plans.authors import UNIQUE_POSTS_SQL, _posts
 from feedlens.plans.corpus import GEO_SQL, POSTS_PER_SEAT_SQL, POST_HASHTAGS_SQL, keyed_sample_sql
 from feedlens.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def stratified_sample(spark: SparkSession, tables_dir: str, seed: int = 42) -> D
 
 
 STRATIFIED_SAMPLE_SQL = f"""
-WITH f AS ({STRATUM_FRACTIONS_SQL}), p AS ({DISTINCT_POSTS_SQL})
+WITH f AS ({STRATUM_FRACTIONS_SQL}), p AS ({UNIQUE_POSTS_SQL})
 SELECT p._id, p.place.name AS place_name, f.fraction
 FROM p JOIN f ON p.place.name = f.capital
 WHERE p.{GEO_SQL} AND ('0x' || substr(md5('42:' || p._id), 1, 8))::BIGINT / 4294967296.0 < f.fraction
@@ -81,7 +81,7 @@ def compare_hashtags(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
 
 
 COMPARE_HASHTAGS_SQL = f"""
-WITH t AS ({POST_HASHTAGS_SQL}), p AS ({DISTINCT_POSTS_SQL}), x AS ({STRATIFIED_SAMPLE_SQL}),
+WITH t AS ({POST_HASHTAGS_SQL}), p AS ({UNIQUE_POSTS_SQL}), x AS ({STRATIFIED_SAMPLE_SQL}),
 g AS (SELECT t._id, t.hashtag FROM t JOIN p USING (_id) WHERE p.{GEO_SQL})
 SELECT hashtag, count(*) AS num, count(*) FILTER (WHERE _id IN (SELECT _id FROM x)) AS sample_num
 FROM g GROUP BY hashtag ORDER BY num DESC, hashtag

@@ -10,7 +10,7 @@ from feedlens.operators import cleaning
 from feedlens.operators.posts import distinct_posts, filter_language, geolocated_posts, original_posts
 from feedlens.operators.ranking import top_k
 from feedlens.operators.words import line_words, token_counts, trend_token_rows
-from feedlens.plans.authors import DISTINCT_POSTS_SQL, _posts
+from feedlens.plans.authors import UNIQUE_POSTS_SQL, _posts
 from feedlens.plans.corpus import GEO_SQL
 from feedlens.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def _step(name: str, inner: str) -> str:
 
 
 def _text_sql(expr: str) -> str:
-    return f"WITH p AS ({DISTINCT_POSTS_SQL}) SELECT _id, {expr} AS text_out FROM p"
+    return f"WITH p AS ({UNIQUE_POSTS_SQL}) SELECT _id, {expr} AS text_out FROM p"
 
 
 STRIP_EMOJI_TEXT_SQL = _text_sql(_step("emoji", "text"))
@@ -115,7 +115,7 @@ NORMALIZE_TEXT_SQL = _text_sql(_step("normalize", "text"))
 _PRE_CLEAN_SQL = _step("normalize", _step("punctuation", _step("mentions", _step("urls", _step("emoji", "text")))))
 
 
-def _stop_words_sql(expr: str, out: str, where: str = "", source: str = DISTINCT_POSTS_SQL,
+def _stop_words_sql(expr: str, out: str, where: str = "", source: str = UNIQUE_POSTS_SQL,
                     key: str = "_id") -> str:
     """Split ``expr`` on single spaces and drop empty and stop words, keeping order."""
     return f"""
@@ -128,7 +128,7 @@ FROM w GROUP BY {key}
 """
 
 
-def labels_sql(source: str = DISTINCT_POSTS_SQL, key: str = "_id", where: str = "") -> str:
+def labels_sql(source: str = UNIQUE_POSTS_SQL, key: str = "_id", where: str = "") -> str:
     """Cleaned texts scored by the mean lexicon score of matching words, labelled."""
     return f"""
 WITH c AS ({_stop_words_sql(_PRE_CLEAN_SQL, "clean_text", where, source, key)}),
@@ -149,7 +149,7 @@ LABEL_SENTIMENT_SQL = labels_sql(where="WHERE lang = 'en'")
 
 
 SENTIMENT_BY_PLACE_SQL = f"""
-WITH l AS ({LABEL_SENTIMENT_SQL}), p AS ({DISTINCT_POSTS_SQL}),
+WITH l AS ({LABEL_SENTIMENT_SQL}), p AS ({UNIQUE_POSTS_SQL}),
 g AS (SELECT p.place.name AS place_name, l.label FROM l JOIN p USING (_id) WHERE p.{GEO_SQL}),
 c AS (SELECT place_name, label, count(*) AS posts FROM g GROUP BY 1, 2)
 SELECT place_name, label, posts, posts::DOUBLE / sum(posts) OVER (PARTITION BY place_name) AS share
@@ -163,7 +163,7 @@ FROM text_lines
 """
 
 POST_TREND_TOKENS_SQL = f"""
-WITH p AS ({DISTINCT_POSTS_SQL}),
+WITH p AS ({UNIQUE_POSTS_SQL}),
 t AS (SELECT _id, unnest(regexp_split_to_array(text, '[ \\n,.]')) AS piece,
              generate_subscripts(regexp_split_to_array(text, '[ \\n,.]'), 1) AS i FROM p)
 SELECT _id, (row_number() OVER (PARTITION BY _id ORDER BY i) - 1)::INTEGER AS pos,
@@ -172,7 +172,7 @@ FROM t WHERE piece <> '' AND piece <> 'https://t'
 """
 
 POST_TRENDING_WORDS_SQL = f"""
-WITH t AS ({POST_TREND_TOKENS_SQL}), p AS ({DISTINCT_POSTS_SQL}),
+WITH t AS ({POST_TREND_TOKENS_SQL}), p AS ({UNIQUE_POSTS_SQL}),
 c AS (SELECT token, count(*) AS count FROM t JOIN p USING (_id)
       WHERE p.lang = 'en' AND p.retweeted_status IS NULL GROUP BY token)
 SELECT (row_number() OVER (ORDER BY count DESC, token))::INTEGER AS rank, token, count
