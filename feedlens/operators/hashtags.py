@@ -17,7 +17,7 @@ def tag_rows(df: DataFrame, *keep: str, text: str = "text") -> DataFrame:
 
 def post_hashtags(posts: DataFrame) -> DataFrame:
     """Every hashtag occurrence of every distinct post, in text order."""
-    return tag_rows(distinct_posts(posts), "_id").select(
+    return tag_rows(distinct_posts(posts, "text"), "_id").select(
         "_id", F.col("pos").cast("int").alias("pos"), "hashtag")
 
 
@@ -30,7 +30,7 @@ def tag_tallies(tagged_posts: DataFrame) -> DataFrame:
 
 def hashtag_counts(posts: DataFrame, originals_only: bool = True) -> DataFrame:
     """Occurrences of each hashtag, most used first."""
-    p = distinct_posts(posts)
+    p = distinct_posts(posts, "text", "retweeted_status")
     if originals_only:
         p = original_posts(p)
     return tag_tallies(p).orderBy(F.col("num").desc(), F.col("hashtag").asc())
@@ -38,7 +38,7 @@ def hashtag_counts(posts: DataFrame, originals_only: bool = True) -> DataFrame:
 
 def hashtag_hourly_counts(posts: DataFrame) -> DataFrame:
     """Occurrences per (UTC clock hour, hashtag) over all distinct posts."""
-    p = distinct_posts(posts).where(F.col("created_at").isNotNull())
+    p = distinct_posts(posts, "created_at", "text").where(F.col("created_at").isNotNull())
     tags = p.select(hour_start("created_at").alias("hour_start"),
                     F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
     out = tags.groupBy("hour_start", "hashtag").agg(F.count(F.lit(1)).alias("num"))
@@ -51,7 +51,7 @@ def place_hashtag_leaders(posts: DataFrame) -> DataFrame:
 
     Two aggregates: (place, tag) counts with map-side combine, then one row per place
     chosen with ``min_by`` over (-num, tag); no window sort of a hot place is needed."""
-    geo = geolocated_posts(distinct_posts(posts))
+    geo = geolocated_posts(distinct_posts(posts, "place", "text"))
     tags = geo.select(F.col("place.name").alias("place_name"),
                       F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
     per_tag = tags.groupBy("place_name", "hashtag").agg(F.count(F.lit(1)).alias("num"))
@@ -64,20 +64,18 @@ def place_hashtag_leaders(posts: DataFrame) -> DataFrame:
     return out.orderBy(F.col("num").desc(), F.col("place_name").asc())
 
 
-def compare_hashtags(geolocated: DataFrame, sample: DataFrame) -> DataFrame:
+def compare_hashtags(flagged: DataFrame) -> DataFrame:
     """Tag counts of all geolocated posts beside those of a sample of them.
 
-    ``geolocated`` has ``_id`` and ``text``; ``sample`` has ``_id``. The sample is
-    joined back to its texts by ``_id`` (both sides large; the planner shuffles)."""
-    population = tag_tallies(geolocated)
-    sampled_posts = geolocated.join(sample.select("_id"), "_id", "left_semi")
-    sampled = tag_tallies(sampled_posts).withColumnRenamed("num", "sample_num")
-    out = population.join(sampled, "hashtag", "left").select(
-        "hashtag", "num", F.coalesce(F.col("sample_num"), F.lit(0)).cast("bigint").alias("sample_num"))
+    ``flagged`` has ``text`` and a boolean ``sampled``. Both counts come from one
+    explode and one aggregate, so the sample is never joined back to the texts."""
+    tags = flagged.select(F.col("sampled"), F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
+    out = tags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("num"),
+                                      F.count_if(F.col("sampled")).alias("sample_num"))
     return out.orderBy(F.col("num").desc(), F.col("hashtag").asc())
 
 
 def geolocated_texts(posts: DataFrame) -> DataFrame:
     """Distinct geolocated posts reduced to ``_id``, place name and text."""
-    return geolocated_posts(distinct_posts(posts)).select(
+    return geolocated_posts(distinct_posts(posts, "place", "text")).select(
         "_id", F.col("place.name").alias("place_name"), "text")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.numeric import ratio
-from feedlens.operators.common import broadcast_if_small
+from feedlens.operators.common import MAX_BROADCAST_ROWS, fits
 from feedlens.operators.posts import distinct_posts, geolocated_posts
 
 
 def place_tallies(posts: DataFrame) -> DataFrame:
     """Unordered count of distinct geolocated posts per exact place name."""
-    geo = geolocated_posts(distinct_posts(posts))
+    geo = geolocated_posts(distinct_posts(posts, "place"))
     return geo.groupBy(F.col("place.name").alias("name")).agg(F.count(F.lit(1)).alias("tweets"))
 
 
@@ -26,12 +26,17 @@ def seats_per_capital(provinces: DataFrame) -> DataFrame:
     return provinces.groupBy("capital").agg(F.max("seats").alias("seats"))
 
 
-def per_seat(place_tally: DataFrame, provinces: DataFrame) -> DataFrame:
+def per_seat(place_tally: DataFrame, provinces: DataFrame, provinces_bounded: bool | None = None) -> DataFrame:
     """Unordered posts per seat for every capital that names a place with posts.
 
     The capitals table is bounded by the number of districts; it is broadcast after
-    a size check so the place counts are never shuffled for this join."""
-    seats = broadcast_if_small(seats_per_capital(provinces))
+    a size check (or the caller's ``provinces_bounded`` proof), so the place counts
+    are never shuffled for this join."""
+    seats = seats_per_capital(provinces)
+    if provinces_bounded is None:
+        provinces_bounded = fits(provinces, MAX_BROADCAST_ROWS)
+    if provinces_bounded:
+        seats = F.broadcast(seats)
     joined = place_tally.join(seats, place_tally.name == seats.capital, "inner")
     return joined.select("capital", "tweets", "seats",
                          ratio("tweets", "seats").alias("tweets_per_seat"))

@@ -10,9 +10,17 @@ from pyspark.sql import functions as F
 NULL_TEXT = "null"
 
 
-def distinct_posts(posts: DataFrame) -> DataFrame:
-    """One row per ``_id``; repeated capture rows are whole copies, so any one is kept."""
-    return posts.dropDuplicates(["_id"])
+def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """One row per ``_id``, keeping ``_id`` and the named top-level columns (all when
+    none are named).
+
+    Repeated capture rows are whole copies of one post, so removing equal rows over
+    the kept columns leaves one row per ``_id``. That is a hash aggregate with
+    map-side combine, and projecting first keeps column pruning down to the scan;
+    ``dropDuplicates(['_id'])`` would instead keep every other column through
+    ``first()`` buffers, which forces a sort-based aggregate."""
+    keep = ["_id", *[c for c in columns if c != "_id"]] if columns else posts.columns
+    return posts.select(*keep).distinct()
 
 
 def original_posts(posts: DataFrame) -> DataFrame:
@@ -62,21 +70,21 @@ def flatten_posts(posts: DataFrame) -> DataFrame:
 
 def posts_in_language(posts: DataFrame, lang: str = "en") -> DataFrame:
     """Distinct posts written in one detected language."""
-    kept = filter_language(distinct_posts(posts), lang)
+    kept = filter_language(distinct_posts(posts, "created_at", "lang", "text", "user"), lang)
     return project_fields(kept, _id="_id", created_at="created_at", lang="lang", text="text",
                           screen_name="user.screen_name")
 
 
 def original_post_rows(posts: DataFrame) -> DataFrame:
     """Distinct original posts with their author."""
-    return project_fields(original_posts(distinct_posts(posts)), _id="_id",
+    return project_fields(original_posts(distinct_posts(posts, "created_at", "lang", "text", "user", "retweeted_status")), _id="_id",
                           created_at="created_at", lang="lang", text="text",
                           screen_name="user.screen_name")
 
 
 def retweet_post_rows(posts: DataFrame) -> DataFrame:
     """Distinct retweets with the retweeter and the original's id and author."""
-    return project_fields(retweet_posts(distinct_posts(posts)), _id="_id",
+    return project_fields(retweet_posts(distinct_posts(posts, "created_at", "user", "retweeted_status")), _id="_id",
                           created_at="created_at", screen_name="user.screen_name",
                           original_id="retweeted_status._id",
                           original_screen_name="retweeted_status.user.screen_name")
@@ -84,7 +92,7 @@ def retweet_post_rows(posts: DataFrame) -> DataFrame:
 
 def geolocated_post_rows(posts: DataFrame) -> DataFrame:
     """Distinct geolocated posts with place, author, text and the retweet flag."""
-    kept = geolocated_posts(distinct_posts(posts))
+    kept = geolocated_posts(distinct_posts(posts, "created_at", "place", "user", "text", "retweeted_status"))
     return kept.select("_id", "created_at", F.col("place.name").alias("place_name"),
                        F.col("user.screen_name").alias("screen_name"), "text",
                        F.col("retweeted_status").isNotNull().alias("is_retweet"))
@@ -93,23 +101,25 @@ def geolocated_post_rows(posts: DataFrame) -> DataFrame:
 def corpus_counts(posts: DataFrame) -> DataFrame:
     """Global counts: posts, originals, geolocated posts and distinct place names.
 
-    Duplicates are removed by one shuffle on ``_id``; the counts are then a single
-    partial-and-final aggregate."""
-    p = distinct_posts(posts)
-    geo = (F.col("place.name").isNotNull()) & (F.col("place.name") != F.lit(NULL_TEXT))
+    Duplicates are removed by one hash aggregate over three narrow columns; the
+    counts are then a single partial-and-final aggregate."""
+    p = posts.select("_id", F.col("retweeted_status").isNull().alias("original"),
+                     F.col("place.name").alias("place_name")).distinct()
+    geo = F.col("place_name") != F.lit(NULL_TEXT)
     return p.agg(
         F.count(F.lit(1)).alias("posts"),
-        F.count_if(F.col("retweeted_status").isNull()).alias("originals"),
+        F.count_if(F.col("original")).alias("originals"),
         F.count_if(geo).alias("geolocated"),
-        F.count_distinct(F.when(geo, F.col("place.name"))).alias("places"),
+        F.count_distinct(F.when(geo, F.col("place_name"))).alias("places"),
     )
 
 
 def language_mix(posts: DataFrame) -> DataFrame:
     """Per post language: distinct posts, originals and distinct authors."""
-    p = distinct_posts(posts)
+    p = posts.select("_id", "lang", F.col("retweeted_status").isNull().alias("original"),
+                     F.col("user.screen_name").alias("screen_name")).distinct()
     out = p.groupBy("lang").agg(
         F.count(F.lit(1)).alias("posts"),
-        F.count_if(F.col("retweeted_status").isNull()).alias("originals"),
-        F.count_distinct(F.col("user.screen_name")).alias("authors"))
+        F.count_if(F.col("original")).alias("originals"),
+        F.count_distinct(F.col("screen_name")).alias("authors"))
     return out.orderBy(F.col("posts").desc(), F.col("lang").asc_nulls_last())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.hashing import keyed_keep
 from feedlens.functions.numeric import floor_to
-from feedlens.operators.common import broadcast_if_small
+from feedlens.operators.common import MAX_BROADCAST_ROWS, broadcast_if_small, fits
 from feedlens.operators.places import order_per_seat, per_seat
 from feedlens.operators.posts import distinct_posts, geolocated_posts
 
@@ -22,9 +22,12 @@ def uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
     return df.where(keyed_keep(F.col(key), seed, fraction))
 
 
-def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Keyed sample of distinct posts (all columns)."""
-    return uniform_sample(distinct_posts(posts), fraction, seed)
+def sample_posts(posts: DataFrame, fraction: float = 0.01, seed: int = 42,
+                 *columns: str) -> DataFrame:
+    """Keyed sample of distinct posts with the named columns (all when none). The
+    sample is decided per ``_id`` before duplicates are removed, so only the sampled
+    rows reach the shuffle."""
+    return distinct_posts(uniform_sample(posts, fraction, seed), *columns)
 
 
 def stratum_fractions(per_seat_rows: DataFrame) -> DataFrame:
@@ -39,25 +42,50 @@ def stratum_fractions(per_seat_rows: DataFrame) -> DataFrame:
     return valid.select("capital", fraction.alias("fraction"))
 
 
+def mark_stratified(geolocated: DataFrame, fractions: DataFrame, seed: int = 42,
+                    stratum: str = "place_name", fractions_bounded: bool = False) -> DataFrame:
+    """Add ``fraction`` (null for strata without one) and ``sampled``: whether the
+    row's keyed hash falls below its stratum's fraction. ``fractions`` has
+    (capital, fraction), one row per stratum; it is broadcast when the caller has
+    proved it small (``fractions_bounded``), else after a row-count check."""
+    fr = F.broadcast(fractions) if fractions_bounded else broadcast_if_small(fractions)
+    joined = geolocated.join(fr, geolocated[stratum] == fr.capital, "left").drop("capital")
+    keep = F.coalesce(keyed_keep(F.col("_id"), seed, F.col("fraction")), F.lit(False))
+    return joined.withColumn("sampled", keep)
+
+
 def stratified_sample(geolocated: DataFrame, fractions: DataFrame, seed: int = 42,
-                      stratum: str = "place_name") -> DataFrame:
+                      stratum: str = "place_name", fractions_bounded: bool = False) -> DataFrame:
     """Keep a row when its stratum has a fraction and its keyed hash falls below it;
-    rows of unlisted strata are dropped. ``fractions`` has (capital, fraction) and is
-    bounded by the number of strata, so it is broadcast after a size check."""
-    fr = broadcast_if_small(fractions)
-    joined = geolocated.join(fr, geolocated[stratum] == fr.capital, "inner")
-    return joined.where(keyed_keep(F.col("_id"), seed, F.col("fraction"))).select(
+    rows of unlisted strata are dropped."""
+    marked = mark_stratified(geolocated, fractions, seed, stratum, fractions_bounded)
+    return marked.where(F.col("sampled")).select(
         "_id", F.col(stratum).alias("place_name"), "fraction")
 
 
+def _bounded_fractions(posts: DataFrame, provinces: DataFrame):
+    from feedlens.operators.places import place_tallies
+    # Fractions have at most one row per province row, so the provinces check bounds them.
+    bounded = fits(provinces, MAX_BROADCAST_ROWS)
+    return stratum_fractions(per_seat(place_tallies(posts), provinces, bounded)), bounded
+
+
 def stratified_geolocated_sample(posts: DataFrame, provinces: DataFrame,
                                  seed: int = 42) -> DataFrame:
     """Fractions from posts per seat, then the keyed stratified sample."""
-    from feedlens.operators.places import place_tallies
-    fractions = stratum_fractions(per_seat(place_tallies(posts), provinces))
-    geo = geolocated_posts(distinct_posts(posts)).select(
+    fractions, bounded = _bounded_fractions(posts, provinces)
+    geo = geolocated_posts(distinct_posts(posts, "place")).select(
         "_id", F.col("place.name").alias("place_name"))
-    return stratified_sample(geo, fractions, seed)
+    return stratified_sample(geo, fractions, seed, fractions_bounded=bounded)
+
+
+def stratified_flags(posts: DataFrame, provinces: DataFrame, seed: int = 42) -> DataFrame:
+    """Distinct geolocated posts (``_id``, ``place_name``, ``text``) flagged with
+    whether the stratified sample keeps them."""
+    fractions, bounded = _bounded_fractions(posts, provinces)
+    geo = geolocated_posts(distinct_posts(posts, "place", "text")).select(
+        "_id", F.col("place.name").alias("place_name"), "text")
+    return mark_stratified(geo, fractions, seed, fractions_bounded=bounded)
 
 
 def sample_balance(sample: DataFrame, provinces: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from feedlens.operators.ranking import top_k
 def activity(posts: DataFrame, lang: str = "es") -> DataFrame:
     """Unordered user activity: authors with that account language, post count and the
     largest friend and follower counts seen."""
-    kept = (distinct_posts(posts)
+    kept = (distinct_posts(posts, "user")
             .where((F.col("user.lang") == F.lit(lang)) & F.col("user.screen_name").isNotNull()))
     return kept.groupBy(F.col("user.screen_name").alias("screen_name")).agg(
         F.max("user.friends_count").alias("friends_count"),
@@ -32,7 +32,7 @@ def user_activity(posts: DataFrame, lang: str = "es") -> DataFrame:
 def retweets_received(posts: DataFrame) -> DataFrame:
     """Unordered retweet counts per original author, retweeters of any language."""
     name = F.col("retweeted_status.user.screen_name")
-    kept = retweet_posts(distinct_posts(posts)).where(name.isNotNull())
+    kept = retweet_posts(distinct_posts(posts, "retweeted_status")).where(name.isNotNull())
     return kept.groupBy(name.alias("screen_name")).agg(F.count(F.lit(1)).alias("retweeted"))
 
 

@@ -223,7 +223,8 @@ SELECT hour, day, count(*) AS count FROM t GROUP BY hour, day ORDER BY count DES
 def hourly_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                    seed: int = 42) -> DataFrame:
     """Mean posts per hour of day from a keyed sample, scaled to the whole corpus."""
-    return temporal.hourly_profile(sample_posts(_posts(spark, tables_dir), fraction, seed), fraction)
+    return temporal.hourly_profile(sample_posts(_posts(spark, tables_dir), fraction, seed, "created_at"),
+                                   fraction)
 
 
 # The keyed sample: first 8 hex digits of md5(seed || ':' || _id) over 2^32.

@@ -14,7 +14,7 @@ from feedlens.sources.tables import read_table
 def uniform_sample(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
                    seed: int = 42) -> DataFrame:
     """Keyed Bernoulli sample of distinct posts."""
-    s = sampling.sample_posts(_posts(spark, tables_dir), fraction, seed)
+    s = sampling.sample_posts(_posts(spark, tables_dir), fraction, seed, "created_at", "user")
     return s.select("_id", "created_at", F.col("user.screen_name").alias("screen_name"))
 
 
@@ -74,10 +74,9 @@ FROM c JOIN s ON c.name = s.capital ORDER BY tweets_per_seat ASC NULLS LAST, cap
 
 def compare_hashtags(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Tag counts of all geolocated posts beside those of the stratified sample."""
-    posts = _posts(spark, tables_dir)
-    provinces = read_table(spark, tables_dir, "provinces")
-    sample = sampling.stratified_geolocated_sample(posts, provinces, seed)
-    return hashtags.compare_hashtags(hashtags.geolocated_texts(posts), sample)
+    flagged = sampling.stratified_flags(_posts(spark, tables_dir),
+                                        read_table(spark, tables_dir, "provinces"), seed)
+    return hashtags.compare_hashtags(flagged)
 
 
 COMPARE_HASHTAGS_SQL = f"""

@@ -16,7 +16,7 @@ from feedlens.sources.tables import read_table
 
 
 def _texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return distinct_posts(_posts(spark, tables_dir)).select("_id", "text")
+    return distinct_posts(_posts(spark, tables_dir), "text")
 
 
 def split_line_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -32,7 +32,8 @@ def post_trend_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def post_trending_words(spark: SparkSession, tables_dir: str, lang: str = "en",
                         k: int = 10) -> DataFrame:
     """Top trend tokens of original posts in one language."""
-    p = original_posts(filter_language(distinct_posts(_posts(spark, tables_dir)), lang))
+    p = original_posts(filter_language(
+        distinct_posts(_posts(spark, tables_dir), "lang", "text", "retweeted_status"), lang))
     return top_k(token_counts(p), [("count", "desc"), ("token", "asc")], k) \
         .select(F.col("rank").cast("int"), "token", "count")
 
@@ -70,7 +71,7 @@ def clean_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def label_sentiment(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
     """Clean, score against the lexicon and label posts of one language."""
-    p = filter_language(distinct_posts(_posts(spark, tables_dir)), lang).select("_id", "text")
+    p = filter_language(distinct_posts(_posts(spark, tables_dir), "lang", "text"), lang).select("_id", "text")
     labelled = cleaning.label_sentiment(p, read_table(spark, tables_dir, "lexicon"),
                                         read_table(spark, tables_dir, "stop_words"))
     return labelled.select("_id", "clean_text", "polarity", "label")
@@ -78,7 +79,8 @@ def label_sentiment(spark: SparkSession, tables_dir: str, lang: str = "en") -> D
 
 def sentiment_by_place(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
     """Share of each label among the posts of one language at each place."""
-    p = filter_language(geolocated_posts(distinct_posts(_posts(spark, tables_dir))), lang)
+    p = filter_language(geolocated_posts(
+        distinct_posts(_posts(spark, tables_dir), "lang", "place", "text")), lang)
     p = p.select("_id", F.col("place.name").alias("place_name"), "text")
     labelled = cleaning.label_sentiment(p, read_table(spark, tables_dir, "lexicon"),
                                         read_table(spark, tables_dir, "stop_words"))
