@@ -41,3 +41,16 @@ def top_k_per_group(df: DataFrame, group: list[str], spec, k: int,
     w = Window.partitionBy(*group).orderBy(*order_cols(spec))
     return (df.withColumn(rank_col, F.row_number().over(w))
             .where(F.col(rank_col) <= k))
+
+
+def stream_top_k(counts: DataFrame, metric: str, keys, k: int) -> DataFrame:
+    """Top ``k`` rows of a running aggregate, re-ranked on every micro-batch. On a
+    stream this needs complete output mode, so the aggregate state is never evicted;
+    for large key sets prefer a windowed aggregate with a watermark."""
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    return counts.orderBy(F.col(metric).desc(), *[F.col(c).asc() for c in keys]).limit(k)
+
+
+def limit_stream(stream: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` rows of an append-mode stream; -1 means no limit."""
+    return stream if n < 0 else stream.limit(n)

@@ -161,34 +161,42 @@ FROM c ORDER BY count DESC, token LIMIT 10
 """
 
 
-def feed_fan_out(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One replayable source (the accepted table) feeding two sinks, each with its own
     checkpoint: the hourly archive and the trending-words analysis. Reports what
     each sink received."""
+    from feedlens.streaming.runner import fan_out
     run = run_ingest(spark, tables_dir)
     accepted = f"{run.folder}/accepted"
-    archive_posts(spark, accepted, f"{run.folder}/archive", f"{run.folder}/archive_checkpoint")
-    receipts = f"{run.folder}/analysis_receipts"
+    archive, receipts = f"{run.folder}/archive", f"{run.folder}/analysis_receipts"
 
     def analyse(batch: DataFrame, batch_id: int) -> None:
         batch.select("id").write.mode("overwrite").parquet(f"{receipts}/batch_id={batch_id}")
         (token_counts(batch).write.mode("overwrite")
          .parquet(f"{run.folder}/analysis_counts/batch_id={batch_id}"))
 
-    run_to_completion(accepted_stream(spark, accepted).writeStream
-                      .option("checkpointLocation", f"{run.folder}/analysis_checkpoint")
-                      .foreachBatch(analyse))
+    sinks = {
+        "archive": lambda stream, ck: archive_by_hour(stream, archive, ck),
+        "analysis": lambda stream, ck: stream.writeStream.option("checkpointLocation", ck)
+        .foreachBatch(analyse),
+    }
+    started = fan_out(lambda: accepted_stream(spark, accepted), sinks,
+                      f"{run.folder}/sink_checkpoints", available_now=True)
+    for query in started.values():
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise RuntimeError(f"sink failed: {query.exception()}")
     ids = read_accepted(spark, accepted).select("id")
-    archived = read_archive(spark, f"{run.folder}/archive").select("id")
-    analysed = spark.read.schema("id string").parquet(receipts).select("id")
+    received = {"archive": read_archive(spark, archive).select("id"),
+                "analysis": spark.read.schema("id string").parquet(receipts).select("id")}
 
-    def report(sink: str, got: DataFrame) -> DataFrame:
-        got = got.distinct()
+    def report(sink: str) -> DataFrame:
+        got = received[sink].distinct()
         missing = ids.join(got, "id", "left_anti").select(F.count(F.lit(1))).scalar()
         return got.agg(F.count(F.lit(1)).alias("records")).select(
             F.lit(sink).alias("sink"), "records", missing.alias("missing"))
 
-    return report("archive", archived).unionByName(report("analysis", analysed))
+    return report("archive").unionByName(report("analysis"))
 
 
 FEED_FAN_OUT_SQL = f"""

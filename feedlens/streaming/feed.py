@@ -49,14 +49,20 @@ class FeedIngest:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_envelopes(batch).persist()
+        fresh = None
         try:
             (quarantined(decoded).write.mode("overwrite")
              .parquet(f"{self.quarantine}/batch_id={batch_id}"))
-            live = first_delivery(normalize_envelopes(accept_envelopes(decoded, self.lang)))
-            live = live.withColumn("created_date", utc_date("created_at"))
+            fresh = first_delivery(normalize_envelopes(accept_envelopes(decoded, self.lang)))
+            fresh = fresh.withColumn("created_date", utc_date("created_at")).persist()
+            live = fresh
             earlier = self._earlier(batch_id)
             if earlier is not None:
-                seen = earlier.select("id", "created_date")
+                # A redelivered body has the same creation date, so only those date
+                # folders of the history are read (static partition pruning; dynamic
+                # pruning does not apply to anti-joins).
+                dates = [r[0] for r in fresh.select("created_date").distinct().collect()]
+                seen = earlier.where(F.col("created_date").isin(dates)).select("id", "created_date")
                 live = live.join(seen, ["id", "created_date"], "left_anti")
             if self.limit >= 0:
                 taken = earlier.count() if earlier is not None else 0
@@ -68,6 +74,8 @@ class FeedIngest:
                 self.limit_reached.set()
         finally:
             decoded.unpersist()
+            if fresh is not None:
+                fresh.unpersist()
 
     def writer(self, envelopes: DataFrame, checkpoint: str):
         return (envelopes.writeStream.option("checkpointLocation", checkpoint)

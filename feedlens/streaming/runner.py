@@ -59,3 +59,18 @@ def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
                      int(durations.get("addBatch", 0) or 0), state_rows,
                      (p.get("sink") or {}).get("description"), bool(query.isActive), status))
     return spark.createDataFrame(rows, _PROGRESS)
+
+
+def fan_out(source, sinks: dict, checkpoint_root: str, available_now: bool = False,
+            trigger: str | None = None) -> dict[str, StreamingQuery]:
+    """Deliver one replayable source to several sinks, one query and one checkpoint
+    per sink, so each sink can stop and restart on its own without loss or repeats.
+
+    ``source`` is a function returning a fresh streaming DataFrame (each query needs
+    its own); ``sinks`` maps a sink name to a function (stream, checkpoint) ->
+    DataStreamWriter."""
+    queries = {}
+    for name, make_writer in sinks.items():
+        writer = make_writer(source(), f"{checkpoint_root.rstrip('/')}/{name}")
+        queries[name] = run_stream(writer, trigger=trigger, available_now=available_now, name=None)
+    return queries

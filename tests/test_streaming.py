@@ -98,3 +98,30 @@ def test_append_sink_twice_on_one_checkpoint(spark, scratch):
     for _ in range(2):
         run_to_completion(file_sink(line_stream(spark, landing), out, ck))
     assert spark.read.parquet(out).count() == 2
+
+
+def test_counter_source_micro_batches(spark, scratch):
+    from feedlens.sources.streams import rate_stream
+    from feedlens.streaming.runner import run_stream
+    query = run_stream(file_sink(rate_stream(spark, micro_batch=True, rows_per_batch=5),
+                                 f"{scratch}/out", f"{scratch}/ck"))
+    try:
+        while len(query.recentProgress) < 3:
+            query.awaitTermination(0.5)
+    finally:
+        query.stop()
+    values = sorted(r.value for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert values == list(range(len(values))) and len(values) >= 10
+
+
+def test_stream_top_k_and_limit(spark, scratch):
+    from feedlens.operators.ranking import limit_stream, stream_top_k
+    landing = f"{scratch}/in"
+    write_lines(spark, landing, "a", ["b a b c", "c b"])
+    counts = W.word_counts(W.line_words(line_stream(spark, landing), "value"))
+    top = stream_top_k(counts, "count", "word", 2)
+    run_to_completion(complete_table_sink(top, f"{scratch}/top", f"{scratch}/ck1"))
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/top").collect()) == [("b", 3), ("c", 2)]
+    limited = limit_stream(W.line_words(line_stream(spark, landing), "value"), 3)
+    run_to_completion(file_sink(limited, f"{scratch}/lim", f"{scratch}/ck2"))
+    assert spark.read.parquet(f"{scratch}/lim").count() == 3
