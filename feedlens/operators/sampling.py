@@ -10,6 +10,7 @@ from feedlens.functions.numeric import floor_to
 from feedlens.operators.common import MAX_BROADCAST_ROWS, broadcast_if_small, fits
 from feedlens.operators.places import order_per_seat, per_seat
 from feedlens.operators.posts import distinct_posts, geolocated_posts
+from feedlens.session import cut_lineage
 
 
 def uniform_sample(df: DataFrame, fraction: float = 0.01, seed: int = 42,
@@ -67,7 +68,10 @@ def _bounded_fractions(posts: DataFrame, provinces: DataFrame):
     from feedlens.operators.places import place_tallies
     # Fractions have at most one row per province row, so the provinces check bounds them.
     bounded = fits(provinces, MAX_BROADCAST_ROWS)
-    return stratum_fractions(per_seat(place_tallies(posts), provinces, bounded)), bounded
+    # The per-seat table is small; storing it once lets the minimum and the fractions
+    # read it rather than scanning and tallying the posts twice.
+    per_seat_rows = cut_lineage(per_seat(place_tallies(posts), provinces, bounded))
+    return stratum_fractions(per_seat_rows), bounded
 
 
 def stratified_geolocated_sample(posts: DataFrame, provinces: DataFrame,

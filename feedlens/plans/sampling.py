@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedlens.operators import hashtags, places, sampling
 from feedlens.plans.authors import UNIQUE_POSTS_SQL, _posts
 from feedlens.plans.corpus import GEO_SQL, POSTS_PER_SEAT_SQL, POST_HASHTAGS_SQL, keyed_sample_sql
+from feedlens.session import cut_lineage
 from feedlens.sources.tables import read_table
 
 
@@ -24,9 +25,9 @@ SELECT _id, created_at, s."user".screen_name AS screen_name FROM ({keyed_sample_
 
 
 def _fractions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return sampling.stratum_fractions(
-        places.per_seat(places.place_tallies(_posts(spark, tables_dir)),
-                        read_table(spark, tables_dir, "provinces")))
+    per_seat_rows = places.per_seat(places.place_tallies(_posts(spark, tables_dir)),
+                                    read_table(spark, tables_dir, "provinces"))
+    return sampling.stratum_fractions(cut_lineage(per_seat_rows))
 
 
 def stratum_fractions(spark: SparkSession, tables_dir: str) -> DataFrame:

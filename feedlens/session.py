@@ -51,6 +51,8 @@ def work_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
@@ -64,3 +66,10 @@ def work_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below :func:`work_root` for one run of one job."""
     return f"{work_root(spark)}/feedlens/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df):
+    """Reliably checkpoint ``df`` (eagerly) into the shared checkpoint folder and
+    return the stored copy; later uses read it instead of recomputing its plan."""
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
