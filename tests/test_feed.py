@@ -79,3 +79,23 @@ def test_limit_counts_accepted_only(spark, scratch):
     intake.run(stream, f"{scratch}/ck")
     assert sorted(r.id for r in read_accepted(spark, f"{scratch}/acc").collect()) == ["2", "3"]
     assert intake.limit_reached.is_set()
+
+
+def test_hourly_archive_layout_and_restart(spark, scratch):
+    from feedlens.plans.feed import archive_posts, read_archive
+    landing = f"{scratch}/landing"
+    late = body("9", created="2026-04-09T07:59:59.999Z")
+    _write_batch(spark, landing, "a", [body("1"), body("2", created="2026-04-12T19:00:00.000Z", users=False),
+                                       late], 0)
+    stream = file_stream(spark, landing, FEED_ENVELOPE_RECORD, "parquet", recursiveFileLookup="true")
+    FeedIngest(spark, f"{scratch}/acc", f"{scratch}/quar").run(stream, f"{scratch}/ck")
+    for _ in range(2):
+        archive_posts(spark, f"{scratch}/acc", f"{scratch}/arch", f"{scratch}/arch_ck", records_per_file=1)
+    rows = {r.id: (r.year, r.month, r.day, r.hour) for r in read_archive(spark, f"{scratch}/arch").collect()}
+    assert rows == {"1": ("26", "04", "12", "18"), "2": ("26", "04", "12", "19"), "9": ("26", "04", "09", "07")}
+    import glob
+    assert glob.glob(f"{scratch}/arch/year=26/month=04/day=09/hour=07/*.json")
+    text = open(glob.glob(f"{scratch}/arch/year=26/month=04/day=12/hour=18/*.json")[0]).read()
+    assert '"followers_count":3' in text and '"lang":"en"' in text
+    nulls = open(glob.glob(f"{scratch}/arch/year=26/month=04/day=12/hour=19/*.json")[0]).read()
+    assert '"screen_name":null' in nulls
