@@ -26,6 +26,7 @@ def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     user = F.get(F.col("_env.includes.users"), 0)
     out = decoded.select(
         "*",
+        data.isNotNull().alias("has_data"),
         F.try_element_at(data, F.lit("id")).alias("id"),
         F.try_element_at(data, F.lit("created_at")).alias("raw_created_at"),
         F.try_element_at(data, F.lit("text")).alias("text"),
@@ -73,3 +74,19 @@ def created_at_parse(envelopes: DataFrame) -> DataFrame:
     parsed = envelopes.select("seq", F.try_element_at(data, F.lit("created_at")).alias("raw"))
     ts = parse_created_at(F.col("raw"))
     return parsed.select("seq", "raw", ts.alias("created_at"), epoch_millis(ts).alias("created_ms"))
+
+
+def quarantine_reasons(decoded: DataFrame) -> DataFrame:
+    """Why bodies were quarantined: records per reason and the first ``seq`` of each,
+    most common first. Reasons: 'not_json', 'not_object', 'no_data', 'no_id',
+    'bad_created_at'."""
+    parsed = F.try_parse_json(F.col("body"))
+    reason = (F.when(parsed.isNull(), F.lit("not_json"))
+              .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
+              .when(~F.col("has_data"), F.lit("no_data"))
+              .when(F.col("id").isNull(), F.lit("no_id"))
+              .otherwise(F.lit("bad_created_at")))
+    bad = decoded.where(F.col("bad")).withColumn("reason", reason)
+    out = bad.groupBy("reason").agg(F.count(F.lit(1)).alias("records"),
+                                    F.min("seq").alias("first_seq"))
+    return out.orderBy(F.col("records").desc(), F.col("reason").asc())

@@ -78,3 +78,16 @@ def counts_as_records(counts: DataFrame, key: str = "country", value: str = "cou
     """Keyed topic records: key and value as UTF-8 bytes of the text forms."""
     return counts.select(F.col(key).cast("string").cast("binary").alias("key"),
                          F.col(value).cast("string").cast("binary").alias("value"))
+
+
+def callsign_activity(records: DataFrame) -> DataFrame:
+    """Per aircraft (record key, the unpadded callsign): reports, first and last
+    publish time, and distinct reported countries. Records without a key are skipped."""
+    keyed = records.where(F.col("key").isNotNull()).select(
+        F.col("key").cast("string").alias("callsign"), "published_at",
+        decode_flight(F.col("value"))["country"].alias("country"))
+    out = keyed.groupBy("callsign").agg(
+        F.count(F.lit(1)).alias("reports"), F.min("published_at").alias("first_seen"),
+        F.max("published_at").alias("last_seen"),
+        F.count_distinct(F.when(F.col("country") != "null", F.col("country"))).alias("countries"))
+    return out.orderBy(F.col("reports").desc(), F.col("callsign").asc())

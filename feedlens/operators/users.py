@@ -87,3 +87,17 @@ def author_profile_activity(posts: DataFrame, profiles: DataFrame,
         F.coalesce(F.col("profile_rows"), F.lit(0)).cast("bigint").alias("profile_rows"),
         "profile_followers", "profile_total_tweets",
     ).orderBy(F.col("tweets").desc(), F.col("screen_name").asc())
+
+
+def most_retweeted_posts(posts: DataFrame, k: int = 20) -> DataFrame:
+    """The k original posts retweeted most often in the capture, with their author.
+
+    Retweets are counted per embedded original id after removing repeated capture
+    rows; a very popular original is combined on each task before the shuffle."""
+    rts = retweet_posts(distinct_posts(posts, "retweeted_status"))
+    per_original = rts.groupBy(F.col("retweeted_status._id").alias("original_id")).agg(
+        F.count(F.lit(1)).alias("retweets"),
+        F.max("retweeted_status.user.screen_name").alias("original_screen_name"))
+    return top_k(per_original.where(F.col("original_id").isNotNull()),
+                 [("retweets", "desc"), ("original_id", "asc")], k) \
+        .select(F.col("rank").cast("int"), "original_id", "original_screen_name", "retweets")

@@ -124,3 +124,19 @@ SELECT r.screen_name, r.retweeted, coalesce(d.in_degree, 0)::BIGINT AS in_degree
 FROM r LEFT JOIN d ON d.dst = r.screen_name LEFT JOIN f ON f.id = r.screen_name
 ORDER BY r.retweeted DESC, r.screen_name
 """
+
+
+def most_retweeted_posts(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The most retweeted original posts of the capture."""
+    return users.most_retweeted_posts(_posts(spark, tables_dir), k)
+
+
+MOST_RETWEETED_POSTS_SQL = f"""
+WITH p AS ({UNIQUE_POSTS_SQL}),
+c AS (SELECT retweeted_status._id AS original_id, count(*) AS retweets,
+             max(retweeted_status."user".screen_name) AS original_screen_name
+      FROM p WHERE retweeted_status IS NOT NULL AND retweeted_status._id IS NOT NULL GROUP BY 1)
+SELECT (row_number() OVER (ORDER BY retweets DESC, original_id))::INTEGER AS rank,
+       original_id, original_screen_name, retweets
+FROM c ORDER BY retweets DESC, original_id LIMIT 20
+"""

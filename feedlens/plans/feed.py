@@ -276,3 +276,26 @@ SELECT label, count, count::DOUBLE / (SELECT count(*) FROM l) AS share FROM c OR
 
 
 SENTIMENT_WINDOWS_SQL, FEED_SENTIMENT_TOTALS_SQL = _sentiment_sql()
+
+
+def feed_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Why feed records were quarantined, per reason, most common first."""
+    return feed_ops.quarantine_reasons(feed_ops.decode_envelopes(read_table(spark, tables_dir, "feed_envelopes")))
+
+
+FEED_QUARANTINE_REASONS_SQL = f"""
+WITH r AS (SELECT seq, CASE WHEN json_valid(body) THEN body END AS j FROM feed_envelopes),
+d AS (SELECT seq, j, json_type(j) AS kind,
+             CASE WHEN json_type(j) = 'OBJECT' THEN json_type(j, '$.data') END AS data_kind FROM r),
+e AS (SELECT seq, j, kind, data_kind,
+             CASE WHEN data_kind = 'OBJECT' THEN json_extract_string(j, '$.data.id') END AS id,
+             CASE WHEN data_kind = 'OBJECT' THEN json_extract_string(j, '$.data.created_at') END AS raw FROM d),
+b AS (SELECT seq, CASE WHEN j IS NULL THEN 'not_json' WHEN kind <> 'OBJECT' THEN 'not_object'
+                       WHEN data_kind IS DISTINCT FROM 'OBJECT' THEN 'no_data' WHEN id IS NULL THEN 'no_id'
+                       ELSE 'bad_created_at' END AS reason
+      FROM e WHERE j IS NULL OR kind <> 'OBJECT' OR data_kind IS DISTINCT FROM 'OBJECT' OR id IS NULL
+         OR raw IS NULL
+         OR NOT regexp_full_match(raw, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}\\.\\d{{3}}Z')
+         OR TRY_CAST(strptime(raw, '%Y-%m-%dT%H:%M:%S.%gZ') AS TIMESTAMP) IS NULL)
+SELECT reason, count(*) AS records, min(seq) AS first_seq FROM b GROUP BY reason ORDER BY records DESC, reason
+"""

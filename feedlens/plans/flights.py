@@ -156,3 +156,19 @@ def publish_country_counts(spark: SparkSession, tables_dir: str,
 PUBLISH_COUNTRY_COUNTS_SQL = f"""
 SELECT country AS key, CAST(count AS VARCHAR) AS value FROM ({FLIGHTS_BY_COUNTRY_SQL}) c
 """
+
+
+def callsign_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reports, first and last sighting and countries per aircraft, busiest first."""
+    return flights.callsign_activity(_records(spark, tables_dir))
+
+
+CALLSIGN_ACTIVITY_SQL = f"""
+WITH d AS (SELECT decode(key) AS callsign, published_at,
+                  CASE WHEN json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+                       THEN json_extract_string(decode(value), '$.country') END AS country
+           FROM flight_records WHERE key IS NOT NULL)
+SELECT callsign, count(*) AS reports, min(published_at) AS first_seen, max(published_at) AS last_seen,
+       count(DISTINCT CASE WHEN country <> 'null' THEN country END) AS countries
+FROM d GROUP BY callsign ORDER BY reports DESC, callsign
+"""
