@@ -47,3 +47,24 @@ def test_vertical_state(spark):
     assert states == ["-1", "0", "1", None, None, None, None, "0", "-1"]
     banded = [r.s for r in df.select(vertical_state("r", 1.0).alias("s")).collect()]
     assert banded[0] == "0" and banded[2] == "1" and banded[8] == "-1"
+
+
+def test_topic_records_encode_and_decode(spark):
+    from feedlens.operators.flights import counts_as_records, decode_topic_records
+    counts = spark.createDataFrame([("Mata", 12), ("", 3)], "country string, count bigint")
+    records = counts_as_records(counts)
+    assert dict((bytes(r.key), bytes(r.value)) for r in records.collect()) == {b"Mata": b"12", b"": b"3"}
+    shaped = records.selectExpr("0 AS partition", "1L AS offset", "current_timestamp() AS published_at",
+                                "key", "value")
+    decoded = {r.key: r.value for r in decode_topic_records(shaped).collect()}
+    assert decoded == {"Mata": "12", "": "3"}
+
+
+def test_flight_payloads_decode_or_null(spark):
+    from feedlens.operators.flights import parse_flights
+    values = [b'{"longitude": 1.5, "vertical_rate": "-3.25", "country": "null", "callsign": "AB1     ",'
+              b' "velocity": null, "latitude": 2.0, "on_ground": true}', b"123", b'{"longitude": 1.5, "cou']
+    rows = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(values)], "offset bigint, value binary")
+    out = {r.offset: r for r in parse_flights(rows).collect()}
+    assert out[0].callsign == "AB1     " and out[0].country == "null" and out[0].velocity is None
+    assert all(out[i][f] is None for i in (1, 2) for f in ("longitude", "country", "callsign"))
