@@ -51,3 +51,11 @@ def test_sql_view_query_replaces_views(spark):
     first = corpus.sql_view_query(spark, data_dir("sf0.001"), "SELECT count(*) AS n FROM posts").first().n
     again = corpus.sql_view_query(spark, data_dir("sf0.01"), "SELECT count(*) AS n FROM posts").first().n
     assert again > first > 0
+
+
+def test_console_preview_keeps_what_was_shown(spark):
+    out = lines.console_preview(spark, data_dir("sf0.001"), rows=5, truncate=True).collect()
+    assert 0 < len(out) <= 5 * len({r.batch_id for r in out})
+    assert all(len(r.row) <= 20 for r in out)
+    full = lines.console_preview(spark, data_dir("sf0.001"), rows=3, truncate=False).collect()
+    assert len(full) == 3 and any(" | " in r.row for r in full)
