@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import new_work_dir
 from feedlens.streaming.runner import run_to_completion
-from feedlens.streaming.sinks import complete_table_sink, file_sink, read_upserted, upsert_log_sink
+from feedlens.streaming.sinks import (complete_table_sink, file_sink, read_complete, read_upserted,
+                                      upsert_log_sink)
 
 
 class StreamRun:
@@ -49,11 +50,12 @@ def run_complete(spark: SparkSession, stream: DataFrame, purpose: str, transform
     """Run an aggregate in complete mode and return the final result table."""
     run = run or StreamRun(spark, purpose)
     run_to_completion(complete_table_sink(stream, run.out, run.checkpoint, transform=transform))
-    if not _exists(spark, run.out):
+    stored = read_complete(spark, run.out)
+    if stored is None:
         if schema is None:
             schema = (transform(_empty(spark, stream.schema)) if transform else stream).schema
         return _empty(spark, schema)
-    return spark.read.parquet(run.out)
+    return stored
 
 
 def run_upsert(spark: SparkSession, stream: DataFrame, purpose: str, key,

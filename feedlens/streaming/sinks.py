@@ -1,7 +1,7 @@
 """Streaming sinks. Each is restartable from its checkpoint without loss or repeats:
 file sinks commit through their own metadata log, and ``foreachBatch`` sinks write
-one folder per batch id (or overwrite a complete result), so a replayed batch
-rewrites the same output."""
+one folder per batch id, so a replayed batch rewrites only its own output and no
+sink ever removes data it did not write."""
 
 from __future__ import annotations
 
@@ -50,16 +50,44 @@ def archive_by_hour(posts: DataFrame, path: str, checkpoint: str,
 
 def complete_table_sink(stream: DataFrame, path: str, checkpoint: str,
                         mode: str = "complete", transform=None) -> DataStreamWriter:
-    """Rewrite ``path`` with the whole result table after every micro-batch (complete
-    mode), optionally passed through ``transform`` (a batch DataFrame function, for
-    example a ranking). Replaying a batch writes the same table again."""
+    """Store the whole result table after every micro-batch (complete mode),
+    optionally passed through ``transform`` (a batch DataFrame function, for example
+    a ranking). Each batch goes to its own ``batch_id=`` folder, which only a replay
+    of that same batch rewrites; :func:`read_complete` returns the latest one."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform is not None else batch
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
     return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
             .foreachBatch(write))
 
 
+def latest_batch_folder(spark: SparkSession, path: str) -> str | None:
+    """The ``batch_id=`` folder of ``path`` with the highest id whose write completed."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    best = None
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            done = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS"))
+            batch = int(name.split("=", 1)[1])
+            if done and (best is None or batch > best):
+                best = batch
+    return None if best is None else f"{path}/batch_id={best}"
+
+
+def read_complete(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The latest complete result stored by :func:`complete_table_sink`, or None."""
+    folder = latest_batch_folder(spark, path)
+    if folder is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(folder)
+
+
 def upsert_log_sink(stream: DataFrame, path: str, checkpoint: str,
                     mode: str = "update") -> DataStreamWriter:
     """Keep a stored table current by upserting each micro-batch's changed rows.
@@ -88,8 +116,9 @@ def read_upserted(spark: SparkSession, path: str, key, schema=None) -> DataFrame
 
 
 def compact_upserts(spark: SparkSession, path: str, key, target: str) -> None:
-    """Write the current table of an upsert log to ``target`` as one snapshot."""
-    read_upserted(spark, path, key).write.mode("overwrite").parquet(target)
+    """Write the current table of an upsert log to a new folder ``target`` as one
+    snapshot (an existing ``target`` is an error, never overwritten)."""
+    read_upserted(spark, path, key).write.mode("errorifexists").parquet(target)
 
 
 def console_sink(stream: DataFrame, mode: str = "append", rows: int = 20,

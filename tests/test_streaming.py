@@ -6,7 +6,8 @@ from feedlens.operators import words as W
 from feedlens.schemas import TEXT_LINE
 from feedlens.sources.streams import file_stream
 from feedlens.streaming.runner import run_to_completion
-from feedlens.streaming.sinks import complete_table_sink, file_sink, read_upserted, text_sink, upsert_log_sink
+from feedlens.streaming.sinks import (complete_table_sink, file_sink, read_complete, read_upserted, text_sink,
+                                      upsert_log_sink)
 
 T0 = dt.datetime(2026, 4, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -34,7 +35,7 @@ def test_running_counts_ignore_batch_boundaries_and_resume(spark, scratch):
     assert len(query.recentProgress) >= 2
     write_lines(spark, landing, "c", ["b b"], 20)
     run()
-    got = {r.word: r["count"] for r in spark.read.parquet(out).collect()}
+    got = {r.word: r["count"] for r in read_complete(spark, out).collect()}
     assert got == {"a": 2, "b": 4, "": 3, "Apple": 1, "apple": 2}
 
 
@@ -121,7 +122,7 @@ def test_stream_top_k_and_limit(spark, scratch):
     counts = W.word_counts(W.line_words(line_stream(spark, landing), "value"))
     top = stream_top_k(counts, "count", "word", 2)
     run_to_completion(complete_table_sink(top, f"{scratch}/top", f"{scratch}/ck1"))
-    assert sorted(tuple(r) for r in spark.read.parquet(f"{scratch}/top").collect()) == [("b", 3), ("c", 2)]
+    assert sorted(tuple(r) for r in read_complete(spark, f"{scratch}/top").collect()) == [("b", 3), ("c", 2)]
     limited = limit_stream(W.line_words(line_stream(spark, landing), "value"), 3)
     run_to_completion(file_sink(limited, f"{scratch}/lim", f"{scratch}/ck2"))
     assert spark.read.parquet(f"{scratch}/lim").count() == 3
