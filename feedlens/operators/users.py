@@ -95,9 +95,13 @@ def most_retweeted_posts(posts: DataFrame, k: int = 20) -> DataFrame:
     Retweets are counted per embedded original id after removing repeated capture
     rows; a very popular original is combined on each task before the shuffle."""
     rts = retweet_posts(distinct_posts(posts, "retweeted_status"))
-    per_original = rts.groupBy(F.col("retweeted_status._id").alias("original_id")).agg(
-        F.count(F.lit(1)).alias("retweets"),
-        F.max("retweeted_status.user.screen_name").alias("original_screen_name"))
+    # Count per (original, author name) first, a hash aggregate over all retweets;
+    # only those few rows per original then pick the name.
+    per_name = rts.groupBy(F.col("retweeted_status._id").alias("original_id"),
+                           F.col("retweeted_status.user.screen_name").alias("name")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    per_original = per_name.groupBy("original_id").agg(
+        F.sum("n").alias("retweets"), F.max("name").alias("original_screen_name"))
     return top_k(per_original.where(F.col("original_id").isNotNull()),
                  [("retweets", "desc"), ("original_id", "asc")], k) \
         .select(F.col("rank").cast("int"), "original_id", "original_screen_name", "retweets")

@@ -23,9 +23,9 @@ def post_corpus_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     the SQL view ``posts``, and their global counts computed in SQL over that view."""
     register_tables(spark, tables_dir, ["posts"])
     return spark.sql("""
-        WITH p AS (SELECT _id, bool_or(retweeted_status IS NULL) AS original,
-                          max(place.name) AS place_name
-                   FROM posts GROUP BY _id)
+        WITH p AS (SELECT DISTINCT _id, retweeted_status IS NULL AS original,
+                          place.name AS place_name
+                   FROM posts)
         SELECT count(*) AS posts,
                count_if(original) AS originals,
                count_if(place_name <> 'null') AS geolocated,
