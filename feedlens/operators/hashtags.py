@@ -79,3 +79,30 @@ def geolocated_texts(posts: DataFrame) -> DataFrame:
     """Distinct geolocated posts reduced to ``_id``, place name and text."""
     return geolocated_posts(distinct_posts(posts, "place", "text")).select(
         "_id", F.col("place.name").alias("place_name"), "text")
+
+
+def hashtag_first_seen(posts: DataFrame, spread: str = "1 hour") -> DataFrame:
+    """For every hashtag: the first post using it (earliest creation time, ties by
+    ``_id``), its author and time, and how many occurrences fall within ``spread``
+    of that first use, counting the first.
+
+    The first use is one row per tag from a ``min_by`` aggregate (combined on each
+    task). The spread count joins every occurrence to its tag's first-use row; a tag
+    holding a large share of all occurrences is a skewed join key, which adaptive
+    execution splits across tasks, and the join needs no window over a whole tag."""
+    p = distinct_posts(posts, "created_at", "text", "user").where(F.col("created_at").isNotNull())
+    tags = p.select("_id", "created_at", F.col("user.screen_name").alias("screen_name"),
+                    F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
+    first = tags.groupBy("hashtag").agg(
+        F.min_by(F.struct("created_at", "_id", "screen_name"),
+                 F.struct("created_at", "_id")).alias("f"))
+    first = first.select("hashtag", F.col("f.created_at").alias("first_at"),
+                         F.col("f._id").alias("first_id"), F.col("f.screen_name").alias("first_author"))
+    window_end = F.col("first_at") + F.expr(f"INTERVAL {spread}")
+    joined = tags.select("hashtag", "created_at").join(first, "hashtag", "inner")
+    counts = joined.groupBy("hashtag").agg(
+        F.count_if(F.col("created_at") < window_end).alias("first_hour_uses"),
+        F.count(F.lit(1)).alias("uses"))
+    out = first.join(counts, "hashtag", "inner")
+    return out.select("hashtag", "first_at", "first_id", "first_author", "first_hour_uses", "uses") \
+        .orderBy(F.col("first_at"), F.col("hashtag"))

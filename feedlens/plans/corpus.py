@@ -306,3 +306,38 @@ x AS (SELECT hashtag, time_bucket(INTERVAL 5 MINUTE, p.created_at) - INTERVAL 5
 SELECT window_start, window_start + INTERVAL 10 MINUTE AS window_end, hashtag, count(*) AS num
 FROM x GROUP BY 1, 2, 3 ORDER BY window_start, num DESC, hashtag
 """
+
+
+def author_hourly_rhythm(spark: SparkSession, tables_dir: str, min_posts: int = 50) -> DataFrame:
+    """Posts per hour of day of every prolific author, with each hour's share."""
+    return temporal.author_hourly_rhythm(_posts(spark, tables_dir), min_posts)
+
+
+AUTHOR_HOURLY_RHYTHM_SQL = f"""
+WITH p AS ({UNIQUE_POSTS_SQL}),
+h AS (SELECT p."user".screen_name AS screen_name, hour(created_at AT TIME ZONE 'UTC')::INTEGER AS hour,
+             count(*) AS posts
+      FROM p WHERE created_at IS NOT NULL AND p."user".screen_name IS NOT NULL GROUP BY 1, 2),
+t AS (SELECT screen_name, sum(posts) AS total FROM h GROUP BY 1 HAVING sum(posts) >= 50)
+SELECT h.screen_name, h.hour, h.posts, h.posts::DOUBLE / t.total AS share
+FROM h JOIN t USING (screen_name) ORDER BY screen_name, hour
+"""
+
+
+def hashtag_first_seen(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First use of every hashtag and how far it spread within its first hour."""
+    return hashtags.hashtag_first_seen(_posts(spark, tables_dir))
+
+
+HASHTAG_FIRST_SEEN_SQL = f"""
+WITH t AS ({POST_HASHTAGS_SQL}), p AS ({UNIQUE_POSTS_SQL}),
+o AS (SELECT t.hashtag, p._id, p.created_at, p."user".screen_name AS screen_name
+      FROM t JOIN p USING (_id) WHERE p.created_at IS NOT NULL),
+f AS (SELECT hashtag, arg_min(created_at, (created_at, _id)) AS first_at,
+             arg_min(_id, (created_at, _id)) AS first_id,
+             arg_min(screen_name, (created_at, _id)) AS first_author FROM o GROUP BY hashtag)
+SELECT f.hashtag, f.first_at, f.first_id, f.first_author,
+       count(*) FILTER (WHERE o.created_at < f.first_at + INTERVAL 1 HOUR) AS first_hour_uses,
+       count(*) AS uses
+FROM f JOIN o USING (hashtag) GROUP BY ALL ORDER BY first_at, hashtag
+"""
