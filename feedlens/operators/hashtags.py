@@ -106,3 +106,16 @@ def hashtag_first_seen(posts: DataFrame, spread: str = "1 hour") -> DataFrame:
     out = first.join(counts, "hashtag", "inner")
     return out.select("hashtag", "first_at", "first_id", "first_author", "first_hour_uses", "uses") \
         .orderBy(F.col("first_at"), F.col("hashtag"))
+
+
+def windowed_tag_counts(posts: DataFrame, size: str = "10 minutes", slide: str = "5 minutes") -> DataFrame:
+    """Hashtag occurrences per sliding window of creation time over a post stream (or
+    table). Repeated posts are dropped first; on a stream that is keyed state on
+    ``_id`` kept across micro-batches and restarts."""
+    unique = posts.dropDuplicates(["_id"]) if posts.isStreaming else distinct_posts(posts, "created_at", "text")
+    tags = unique.where(F.col("created_at").isNotNull()).select(
+        F.window("created_at", size, slide).alias("w"),
+        F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
+    counts = tags.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("num"))
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                         "hashtag", "num")

@@ -285,16 +285,9 @@ def windowed_hashtag_counts(spark: SparkSession, tables_dir: str, size: str = "1
     Repeated posts are dropped inside the stream (keyed state on ``_id``; use the
     RocksDB state store for long runs); no late post is dropped, so windows stay in
     state and the result is re-emitted whole (complete mode)."""
-    from feedlens.functions.text import extract_hashtags
     from feedlens.sources.streams import table_stream
     from feedlens.streaming.results import run_complete
-    stream = table_stream(spark, tables_dir, "posts").dropDuplicates(["_id"])
-    tags = stream.where(F.col("created_at").isNotNull()).select(
-        F.window("created_at", size, slide).alias("w"),
-        F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
-    counts = tags.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("num"))
-    rows = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                         "hashtag", "num")
+    rows = hashtags.windowed_tag_counts(table_stream(spark, tables_dir, "posts"), size, slide)
     stored = run_complete(spark, rows, "windowed_hashtag_counts")
     return stored.orderBy(F.col("window_start"), F.col("num").desc(), F.col("hashtag"))
 

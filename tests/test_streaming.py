@@ -126,3 +126,32 @@ def test_stream_top_k_and_limit(spark, scratch):
     limited = limit_stream(W.line_words(line_stream(spark, landing), "value"), 3)
     run_to_completion(file_sink(limited, f"{scratch}/lim", f"{scratch}/ck2"))
     assert spark.read.parquet(f"{scratch}/lim").count() == 3
+
+
+def test_windowed_tags_drop_copies_across_batches_and_restarts(spark, scratch):
+    from feedlens.operators.hashtags import windowed_tag_counts
+    from feedlens.schemas import POST
+    from tests.builders import post, posts_df
+    t1 = T0 + dt.timedelta(minutes=7)
+    # Made-up posts for the test; post 1 is captured again in a later file.
+    first = [post(1, "a", text="#Vota #vota", created=t1), post(2, "b", text="x#Hoy", created=t1)]
+    later = [post(1, "a", text="#Vota #vota", created=t1), post(3, "c", text="#hoy.", created=t1 + dt.timedelta(minutes=5))]
+    landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
+    posts_df(spark, first).coalesce(1).write.parquet(f"{landing}/a")
+
+    def run():
+        stream = file_stream(spark, landing, POST, "parquet", 1, recursiveFileLookup="true")
+        run_to_completion(complete_table_sink(windowed_tag_counts(stream), out, ck))
+
+    run()
+    posts_df(spark, later).coalesce(1).write.parquet(f"{landing}/b")
+    run()
+    streamed = sorted((r.window_start.replace(tzinfo=None), r.hashtag, r.num)
+                      for r in read_complete(spark, out).collect())
+    batch = sorted((r.window_start.replace(tzinfo=None), r.hashtag, r.num)
+                   for r in windowed_tag_counts(posts_df(spark, first + later)).collect())
+    assert streamed == batch
+    base = T0.replace(tzinfo=None)
+    assert (base + dt.timedelta(minutes=5), "#VOTA", 2) in streamed
+    assert (base + dt.timedelta(minutes=5), "#HOY", 2) in streamed
+    assert (base + dt.timedelta(minutes=10), "#HOY", 1) in streamed
