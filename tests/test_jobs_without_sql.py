@@ -59,3 +59,12 @@ def test_console_preview_keeps_what_was_shown(spark):
     assert all(len(r.row) <= 20 for r in out)
     full = lines.console_preview(spark, data_dir("sf0.001"), rows=3, truncate=False).collect()
     assert len(full) == 3 and any(" | " in r.row for r in full)
+
+
+def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
+    from feedlens import cli
+    jobs = cli.available_jobs()
+    assert {"retweet_ratio", "feed_ingest", "flights_by_country"} <= set(jobs)
+    assert "run_ingest" not in jobs
+    cli.main(["top_active_authors", data_dir("sf0.001"), f"{scratch}/out"])
+    assert spark.read.parquet(f"{scratch}/out").count() == 10
