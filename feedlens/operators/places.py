@@ -49,3 +49,19 @@ def order_per_seat(df: DataFrame) -> DataFrame:
 def posts_per_seat(place_tally: DataFrame, provinces: DataFrame) -> DataFrame:
     """Posts per parliamentary seat for each capital, least represented first."""
     return order_per_seat(per_seat(place_tally, provinces))
+
+
+def place_language_mix(posts: DataFrame) -> DataFrame:
+    """Per tagged place and post language (null language kept as its own row): distinct
+    posts and their share of the place's posts, largest places first."""
+    from pyspark.sql import Window
+    geo = geolocated_posts(distinct_posts(posts, "place", "lang"))
+    counts = geo.groupBy(F.col("place.name").alias("place_name"), "lang").agg(
+        F.count(F.lit(1)).alias("posts"))
+    # At most one row per language within a place, so this window is small per place.
+    total = F.sum("posts").over(Window.partitionBy("place_name"))
+    out = counts.select("place_name", "lang", "posts", total.alias("place_posts"))
+    return out.select("place_name", "lang", "posts",
+                      (F.col("posts") / F.col("place_posts")).alias("share"), "place_posts") \
+        .orderBy(F.col("place_posts").desc(), F.col("place_name"), F.col("posts").desc(),
+                 F.col("lang").asc_nulls_last()).drop("place_posts")

@@ -334,3 +334,16 @@ SELECT f.hashtag, f.first_at, f.first_id, f.first_author,
        count(*) AS uses
 FROM f JOIN o USING (hashtag) GROUP BY ALL ORDER BY first_at, hashtag
 """
+
+
+def place_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each post language at every tagged place."""
+    return places.place_language_mix(_posts(spark, tables_dir))
+
+
+PLACE_LANGUAGE_MIX_SQL = f"""
+WITH p AS ({UNIQUE_POSTS_SQL}),
+c AS (SELECT place.name AS place_name, lang, count(*) AS posts FROM p WHERE {GEO_SQL} GROUP BY 1, 2)
+SELECT place_name, lang, posts, posts::DOUBLE / sum(posts) OVER (PARTITION BY place_name) AS share
+FROM c
+"""
