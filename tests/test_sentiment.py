@@ -26,3 +26,20 @@ def test_join_path_matches_inline_path(spark, monkeypatch):
     monkeypatch.setattr(C, "MAX_INLINE_WORDS", 1)
     joined = sorted(tuple(r) for r in label_sentiment(texts, lexicon, stops).collect())
     assert inline == joined
+
+
+def test_caller_scorer_replaces_lexicon_mean(spark):
+    import pandas as pd
+    from pyspark.sql.functions import pandas_udf
+
+    @pandas_udf("double")
+    def exclaim_score(texts: pd.Series) -> pd.Series:
+        # A made-up scorer for the test: +1 per 'good', -1 per 'bad'.
+        return texts.str.count("good").astype(float) - texts.str.count("bad").astype(float)
+
+    lexicon = spark.createDataFrame([("good", 70)], "word string, score bigint")
+    stops = spark.createDataFrame([("the",)], "word string")
+    texts = spark.createDataFrame([("1", "good good bad"), ("2", "bad"), ("3", "the")], "_id string, text string")
+    out = {r._id: (r.polarity, r.label)
+           for r in label_sentiment(texts, lexicon, stops, scorer=exclaim_score).collect()}
+    assert out == {"1": (1.0, "positive"), "2": (-1.0, "negative"), "3": (0.0, "neutral")}
