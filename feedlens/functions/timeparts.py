@@ -53,4 +53,5 @@ def parse_created_at(text) -> Column:
 
 
 def epoch_millis(ts) -> Column:
+    """Milliseconds since the epoch of a timestamp."""
     return F.unix_millis(_col(ts))

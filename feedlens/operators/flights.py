@@ -27,6 +27,7 @@ def with_vertical_state(flights: DataFrame, level_band: float = 0.0) -> DataFram
 
 
 def flight_vertical_states(flights: DataFrame, level_band: float = 0.0) -> DataFrame:
+    """Per report: offset, the raw vertical rate, its numeric value and its state."""
     return with_vertical_state(flights, level_band).select("offset", "vertical_rate", "rate", "state")
 
 
@@ -36,6 +37,7 @@ def country_counts(flights: DataFrame) -> DataFrame:
 
 
 def flights_by_country(flights: DataFrame) -> DataFrame:
+    """Reports per country, sorted by country."""
     return country_counts(flights).orderBy("country")
 
 

@@ -34,6 +34,7 @@ def out_degrees(edges: DataFrame) -> DataFrame:
 
 
 def in_degree_tallies(edges: DataFrame) -> DataFrame:
+    """Unordered in-degree per account."""
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree"))
 
 

@@ -43,6 +43,7 @@ def per_seat(place_tally: DataFrame, provinces: DataFrame, provinces_bounded: bo
 
 
 def order_per_seat(df: DataFrame) -> DataFrame:
+    """Least represented capital first; capitals without a ratio last."""
     return df.orderBy(F.col("tweets_per_seat").asc_nulls_last(), F.col("capital").asc())
 
 

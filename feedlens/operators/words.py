@@ -67,5 +67,6 @@ def token_counts(texts: DataFrame, text: str = "text") -> DataFrame:
 
 
 def trend_token_rows(df: DataFrame, key: str = "_id", text: str = "text") -> DataFrame:
+    """One row per trend token of each text, with its position among kept tokens."""
     return df.select(key, F.posexplode(trend_tokens(F.col(text))).alias("pos", "token")) \
         .withColumn("pos", F.col("pos").cast("int"))

@@ -43,6 +43,7 @@ FROM p
 
 
 def original_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct original posts (null retweet struct) with their author."""
     return post_ops.original_post_rows(_posts(spark, tables_dir))
 
 
@@ -54,6 +55,7 @@ FROM p WHERE retweeted_status IS NULL
 
 
 def retweet_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct retweets with the retweeter and the original's id and author."""
     return post_ops.retweet_post_rows(_posts(spark, tables_dir))
 
 
@@ -66,6 +68,7 @@ FROM p WHERE retweeted_status IS NOT NULL
 
 
 def posts_in_language(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
+    """Distinct posts written in one detected language."""
     return post_ops.posts_in_language(_posts(spark, tables_dir), lang)
 
 
@@ -92,6 +95,7 @@ FROM p
 
 
 def post_language_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts, originals and distinct authors per post language."""
     return post_ops.language_mix(_posts(spark, tables_dir))
 
 
@@ -104,6 +108,7 @@ FROM p GROUP BY lang ORDER BY posts DESC, lang NULLS LAST
 
 
 def geolocated_posts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts with a usable place name."""
     return post_ops.geolocated_post_rows(_posts(spark, tables_dir))
 
 
@@ -116,6 +121,7 @@ FROM p WHERE {GEO_SQL}
 
 
 def place_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per exact place name, busiest first."""
     return places.place_counts(_posts(spark, tables_dir))
 
 
@@ -127,6 +133,7 @@ GROUP BY 1 ORDER BY tweets DESC, name
 
 
 def posts_per_seat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Posts per parliamentary seat for each capital named by posts, least represented first."""
     return places.posts_per_seat(places.place_tallies(_posts(spark, tables_dir)),
                                  read_table(spark, tables_dir, "provinces"))
 
@@ -141,6 +148,7 @@ ORDER BY tweets_per_seat ASC NULLS LAST, capital
 
 
 def post_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every hashtag occurrence of every distinct post, with its position."""
     return hashtags.post_hashtags(_posts(spark, tables_dir))
 
 
@@ -161,6 +169,7 @@ FROM subs WHERE s <> ''
 
 
 def hashtag_counts(spark: SparkSession, tables_dir: str, originals_only: bool = True) -> DataFrame:
+    """Hashtag occurrences in original posts (or all posts), most used first."""
     return hashtags.hashtag_counts(_posts(spark, tables_dir), originals_only)
 
 
@@ -172,6 +181,7 @@ GROUP BY hashtag ORDER BY num DESC, hashtag
 
 
 def hashtag_hourly_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtag occurrences per UTC clock hour."""
     return hashtags.hashtag_hourly_counts(_posts(spark, tables_dir))
 
 
@@ -184,6 +194,7 @@ GROUP BY 1, 2 ORDER BY hour_start, num DESC, hashtag
 
 
 def place_hashtag_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Most used hashtag of every place and its share of the place's tags."""
     return hashtags.place_hashtag_leaders(_posts(spark, tables_dir))
 
 
@@ -199,6 +210,7 @@ ORDER BY num DESC, place_name
 
 
 def post_time_parts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """UTC hour of day and MM-dd-yy day label of every post."""
     return temporal.post_time_parts(_posts(spark, tables_dir))
 
 
@@ -211,6 +223,7 @@ FROM p WHERE created_at IS NOT NULL
 
 
 def day_hour_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct posts per day and hour of creation, busiest first."""
     return temporal.day_hour_counts(_posts(spark, tables_dir))
 
 
@@ -229,6 +242,7 @@ def hourly_profile(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
 
 # The keyed sample: first 8 hex digits of md5(seed || ':' || _id) over 2^32.
 def keyed_sample_sql(fraction: float = 0.01, seed: int = 42, source: str = "posts") -> str:
+    """Reference SQL for the keyed sample of distinct posts."""
     return (f"SELECT * FROM ({UNIQUE_POSTS_SQL.replace('FROM posts', 'FROM ' + source)}) s "
             f"WHERE ('0x' || substr(md5('{seed}:' || _id), 1, 8))::BIGINT / 4294967296.0 < {fraction}")
 
@@ -243,6 +257,7 @@ SELECT hour, avg(n) / 0.01 AS tweets FROM c GROUP BY hour ORDER BY hour
 
 
 def approx_daily_authors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct authors per UTC day."""
     return temporal.approx_daily_authors(_posts(spark, tables_dir))
 
 

@@ -46,6 +46,7 @@ FROM d
 
 
 def flight_vertical_states(spark: SparkSession, tables_dir: str, level_band: float = 0.0) -> DataFrame:
+    """Vertical rate and state of every report."""
     return flights.flight_vertical_states(flights.parse_flights(_records(spark, tables_dir)), level_band)
 
 
@@ -75,6 +76,7 @@ WHERE country IS NOT NULL AND country <> 'null' GROUP BY country ORDER BY countr
 
 
 def flights_by_vertical_state(spark: SparkSession, tables_dir: str, level_band: float = 0.0) -> DataFrame:
+    """Running report count per vertical state over the record stream (complete mode)."""
     counts = flights.state_counts(flights.parse_flights(_record_stream(spark, tables_dir)), level_band)
     return run_complete(spark, counts, "flights_by_vertical_state").orderBy("state")
 
@@ -86,6 +88,7 @@ GROUP BY state ORDER BY state
 
 
 def flight_country_states(spark: SparkSession, tables_dir: str, level_band: float = 0.0) -> DataFrame:
+    """Reports per (country, vertical state)."""
     counts = flights.country_state_counts(flights.parse_flights(_records(spark, tables_dir)), level_band)
     return counts.orderBy("country", "state")
 

@@ -13,6 +13,7 @@ from feedlens.sources.tables import read_table
 
 
 def retweet_edges(spark: SparkSession, tables_dir: str, min_weight: int = 2) -> DataFrame:
+    """Weighted retweet edges with weight of at least ``min_weight``."""
     return graph.retweet_edges(_posts(spark, tables_dir), min_weight)
 
 
@@ -40,6 +41,7 @@ SAMPLED_RETWEET_EDGES_SQL = _edges_sql(keyed_sample_sql(0.01, 42))
 
 
 def graph_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that are a source or target of a kept edge."""
     return graph.graph_vertices(graph.retweet_edges(_posts(spark, tables_dir)))
 
 
@@ -49,6 +51,7 @@ WITH e AS ({RETWEET_EDGES_SQL}) SELECT src AS id FROM e UNION SELECT dst FROM e
 
 
 def out_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept edges leaving each account, highest first."""
     return graph.out_degrees(graph.retweet_edges(_posts(spark, tables_dir)))
 
 
@@ -59,6 +62,7 @@ SELECT src AS id, count(*) AS out_degree FROM e GROUP BY src ORDER BY out_degree
 
 
 def in_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Kept edges reaching each account, highest first."""
     return graph.in_degrees(graph.retweet_edges(_posts(spark, tables_dir)))
 
 
@@ -81,6 +85,7 @@ def retweet_graph(spark: SparkSession, posts: DataFrame, fraction: float = 0.01,
 
 
 def retweet_graph_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sizes of the sampled retweet graph, after storing its vertex and edge tables."""
     vertices, edges, _ = retweet_graph(spark, _posts(spark, tables_dir))
     return graph.graph_summary(vertices, edges)
 
@@ -95,6 +100,7 @@ FROM e
 
 
 def enrich_vertices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Graph vertices beside their profile rows, most followed first."""
     vertices = graph.graph_vertices(graph.retweet_edges(_posts(spark, tables_dir)))
     return graph.enrich_vertices(vertices, read_table(spark, tables_dir, "user_profiles"))
 

@@ -26,6 +26,7 @@ def split_line_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def post_trend_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trend tokens of every distinct post, with positions."""
     return trend_token_rows(_texts(spark, tables_dir))
 
 
@@ -39,32 +40,39 @@ def post_trending_words(spark: SparkSession, tables_dir: str, lang: str = "en",
 
 
 def strip_emoji_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post texts without emoji and code points from U+24C2 up."""
     return _texts(spark, tables_dir).select("_id", T.strip_emoji("text").alias("text_out"))
 
 
 def strip_urls_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post texts without links."""
     return _texts(spark, tables_dir).select("_id", T.strip_urls("text").alias("text_out"))
 
 
 def strip_mentions_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post texts without mentions."""
     return _texts(spark, tables_dir).select("_id", T.strip_mentions("text").alias("text_out"))
 
 
 def strip_punctuation_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post texts with newlines and the eighteen marks turned into spaces."""
     return _texts(spark, tables_dir).select("_id", T.strip_punctuation("text").alias("text_out"))
 
 
 def normalize_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post texts with collapsed spaces, lower case and trimmed ends."""
     return _texts(spark, tables_dir).select("_id", T.normalize_text("text").alias("text_out"))
 
 
 def remove_stop_words_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Post texts without stop words, other words and repeats kept."""
     stops = read_table(spark, tables_dir, "stop_words")
     return cleaning.drop_stop_words(_texts(spark, tables_dir), "text", stops, "text_out") \
         .select("_id", "text_out")
 
 
 def clean_post_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fully cleaned post texts, ready for scoring."""
     stops = read_table(spark, tables_dir, "stop_words")
     return cleaning.clean_texts(_texts(spark, tables_dir), stops).select("_id", "clean_text")
 

@@ -15,6 +15,7 @@ def query_views(spark: SparkSession, sql: str, **frames: DataFrame) -> DataFrame
 
 
 def drop_views(spark: SparkSession, *names: str) -> None:
+    """Drop the named temporary views."""
     for name in names:
         spark.catalog.dropTempView(name)
 
