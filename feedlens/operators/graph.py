@@ -16,7 +16,8 @@ def retweet_edges(posts: DataFrame, min_weight: int = 2) -> DataFrame:
     pairs below ``min_weight`` are dropped, self-loops stay. Expects raw posts."""
     src = F.col("user.screen_name")
     dst = F.col("retweeted_status.user.screen_name")
-    rts = retweet_posts(distinct_posts(posts, "user", "retweeted_status")).where(src.isNotNull() & dst.isNotNull())
+    rts = retweet_posts(distinct_posts(posts, "user", "retweeted_status"))
+    rts = rts.where(src.isNotNull() & dst.isNotNull())
     pairs = rts.groupBy(src.alias("src"), dst.alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
     return pairs.where(F.col("weight") >= F.lit(min_weight))
 

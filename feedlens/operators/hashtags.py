@@ -112,7 +112,10 @@ def windowed_tag_counts(posts: DataFrame, size: str = "10 minutes", slide: str =
     """Hashtag occurrences per sliding window of creation time over a post stream (or
     table). Repeated posts are dropped first; on a stream that is keyed state on
     ``_id`` kept across micro-batches and restarts."""
-    unique = posts.dropDuplicates(["_id"]) if posts.isStreaming else distinct_posts(posts, "created_at", "text")
+    if posts.isStreaming:
+        unique = posts.dropDuplicates(["_id"])
+    else:
+        unique = distinct_posts(posts, "created_at", "text")
     tags = unique.where(F.col("created_at").isNotNull()).select(
         F.window("created_at", size, slide).alias("w"),
         F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))

@@ -26,7 +26,8 @@ def seats_per_capital(provinces: DataFrame) -> DataFrame:
     return provinces.groupBy("capital").agg(F.max("seats").alias("seats"))
 
 
-def per_seat(place_tally: DataFrame, provinces: DataFrame, provinces_bounded: bool | None = None) -> DataFrame:
+def per_seat(place_tally: DataFrame, provinces: DataFrame,
+             provinces_bounded: bool | None = None) -> DataFrame:
     """Unordered posts per seat for every capital that names a place with posts.
 
     The capitals table is bounded by the number of districts; it is broadcast after

@@ -77,14 +77,16 @@ def posts_in_language(posts: DataFrame, lang: str = "en") -> DataFrame:
 
 def original_post_rows(posts: DataFrame) -> DataFrame:
     """Distinct original posts with their author."""
-    return project_fields(original_posts(distinct_posts(posts, "created_at", "lang", "text", "user", "retweeted_status")), _id="_id",
+    unique = distinct_posts(posts, "created_at", "lang", "text", "user", "retweeted_status")
+    return project_fields(original_posts(unique), _id="_id",
                           created_at="created_at", lang="lang", text="text",
                           screen_name="user.screen_name")
 
 
 def retweet_post_rows(posts: DataFrame) -> DataFrame:
     """Distinct retweets with the retweeter and the original's id and author."""
-    return project_fields(retweet_posts(distinct_posts(posts, "created_at", "user", "retweeted_status")), _id="_id",
+    unique = distinct_posts(posts, "created_at", "user", "retweeted_status")
+    return project_fields(retweet_posts(unique), _id="_id",
                           created_at="created_at", screen_name="user.screen_name",
                           original_id="retweeted_status._id",
                           original_screen_name="retweeted_status.user.screen_name")
@@ -92,7 +94,8 @@ def retweet_post_rows(posts: DataFrame) -> DataFrame:
 
 def geolocated_post_rows(posts: DataFrame) -> DataFrame:
     """Distinct geolocated posts with place, author, text and the retweet flag."""
-    kept = geolocated_posts(distinct_posts(posts, "created_at", "place", "user", "text", "retweeted_status"))
+    kept = geolocated_posts(
+        distinct_posts(posts, "created_at", "place", "user", "text", "retweeted_status"))
     return kept.select("_id", "created_at", F.col("place.name").alias("place_name"),
                        F.col("user.screen_name").alias("screen_name"), "text",
                        F.col("retweeted_status").isNotNull().alias("is_retweet"))

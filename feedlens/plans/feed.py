@@ -9,7 +9,7 @@ from feedlens.functions.jsonio import TIMESTAMP_FORMAT
 from feedlens.operators import cleaning, feed as feed_ops
 from feedlens.operators.ranking import top_k
 from feedlens.operators.words import token_counts
-from feedlens.sources.streams import table_stream
+from feedlens.sources.streams import DEFAULT_FILES_PER_TRIGGER, table_stream
 from feedlens.sources.tables import read_table
 from feedlens.streaming.feed import FeedIngest, accepted_stream, read_accepted
 from feedlens.streaming.results import StreamRun, run_complete, run_upsert
@@ -46,7 +46,7 @@ FROM ({_PARSED_SQL}) p
 
 def run_ingest(spark: SparkSession, tables_dir: str, run: StreamRun | None = None,
                lang: str = "en", limit: int = -1,
-               max_files_per_trigger: int | None = None) -> StreamRun:
+               max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> StreamRun:
     """Ingest the stored envelope records as a stream into a fresh run folder; the
     accepted posts land in ``<folder>/accepted`` and bad bodies in ``<folder>/quarantine``."""
     run = run or StreamRun(spark, "feed_ingest")
@@ -280,7 +280,8 @@ SENTIMENT_WINDOWS_SQL, FEED_SENTIMENT_TOTALS_SQL = _sentiment_sql()
 
 def feed_quarantine_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Why feed records were quarantined, per reason, most common first."""
-    return feed_ops.quarantine_reasons(feed_ops.decode_envelopes(read_table(spark, tables_dir, "feed_envelopes")))
+    envelopes = read_table(spark, tables_dir, "feed_envelopes")
+    return feed_ops.quarantine_reasons(feed_ops.decode_envelopes(envelopes))
 
 
 FEED_QUARANTINE_REASONS_SQL = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.operators import flights
 from feedlens.session import new_work_dir
-from feedlens.sources.streams import table_stream
+from feedlens.sources.streams import DEFAULT_FILES_PER_TRIGGER, table_stream
 from feedlens.sources.tables import read_table
 from feedlens.streaming.results import run_append, run_complete
 
@@ -17,7 +17,7 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _record_stream(spark: SparkSession, tables_dir: str,
-                   max_files_per_trigger: int | None = None) -> DataFrame:
+                   max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     return table_stream(spark, tables_dir, "flight_records", max_files_per_trigger=max_files_per_trigger)
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from feedlens.functions.timeparts import utc_date
 from feedlens.operators.feed import (LIVE_POST_COLUMNS, accept_envelopes, decode_envelopes,
                                      first_delivery, normalize_envelopes, quarantined)
+from feedlens.sources.streams import DEFAULT_FILES_PER_TRIGGER
 from feedlens.streaming.runner import run_stream
 
 
@@ -109,7 +110,7 @@ def read_accepted(spark: SparkSession, accepted: str) -> DataFrame:
 
 
 def accepted_stream(spark: SparkSession, accepted: str,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Replay the accepted table as a stream, for downstream sinks."""
     from feedlens.schemas import LIVE_POST
     from pyspark.sql.types import DateType, LongType, StructField, StructType
