@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from feedlens.functions.jsonio import is_complete_json
 from feedlens.schemas import FLIGHT
 
 
@@ -12,7 +13,8 @@ def decode_flight(value) -> Column:
     """Decode a UTF-8 JSON payload against the declared six-field schema. Anything
     that is not a complete JSON object yields null fields; extra fields are ignored."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value.cast("string"), FLIGHT, {"mode": "PERMISSIVE"})
+    text = value.cast("string")
+    return F.when(is_complete_json(text), F.from_json(text, FLIGHT, {"mode": "PERMISSIVE"}))
 
 
 def vertical_rate(text) -> Column:

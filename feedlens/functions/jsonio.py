@@ -17,8 +17,17 @@ def encode_json(record) -> Column:
     return F.to_json(record, _OPTIONS)
 
 
+def is_complete_json(text) -> Column:
+    """True when the whole text is one valid JSON value. The JSON decoder alone keeps
+    fields it read before a cut-off (partial results), so decoders check this first."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.try_parse_json(text).isNotNull()
+
+
 def decode_json(payload, schema: StructType) -> Column:
-    """Decode with a declared schema; malformed text gives null fields, never an error."""
+    """Decode with a declared schema; malformed or cut-off text gives null, never an
+    error."""
     payload = F.col(payload) if isinstance(payload, str) else payload
-    return F.from_json(payload.cast("string"), schema,
-                       {"timestampFormat": TIMESTAMP_FORMAT, "mode": "PERMISSIVE"})
+    text = payload.cast("string")
+    return F.when(is_complete_json(text),
+                  F.from_json(text, schema, {"timestampFormat": TIMESTAMP_FORMAT, "mode": "PERMISSIVE"}))

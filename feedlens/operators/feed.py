@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlens.functions.jsonio import is_complete_json
 from feedlens.functions.timeparts import epoch_millis, parse_created_at
 from feedlens.schemas import ENVELOPE_BODY
 
@@ -20,7 +21,8 @@ LIVE_POST_COLUMNS = ["id", "seq", "created_at", "created_ms", "text", "lang", "u
 def decode_envelopes(envelopes: DataFrame) -> DataFrame:
     """Decode each body once. Adds ``id``, ``raw_created_at``, ``created_at``, ``text``,
     ``lang``, ``referenced`` (key present), the first included user and ``bad``."""
-    env = F.from_json(F.col("body"), ENVELOPE_BODY, {"mode": "PERMISSIVE"})
+    env = F.when(is_complete_json(F.col("body")),
+                 F.from_json(F.col("body"), ENVELOPE_BODY, {"mode": "PERMISSIVE"}))
     decoded = envelopes.withColumn("_env", env)
     data = F.col("_env.data")
     user = F.get(F.col("_env.includes.users"), 0)
@@ -70,7 +72,8 @@ def ingest_batch(envelopes: DataFrame, lang: str = "en") -> DataFrame:
 
 def created_at_parse(envelopes: DataFrame) -> DataFrame:
     """Per record: the raw creation time text and its parsed UTC timestamp and millis."""
-    data = F.from_json(F.col("body"), ENVELOPE_BODY, {"mode": "PERMISSIVE"})["data"]
+    data = F.when(is_complete_json(F.col("body")),
+                  F.from_json(F.col("body"), ENVELOPE_BODY, {"mode": "PERMISSIVE"}))["data"]
     parsed = envelopes.select("seq", F.try_element_at(data, F.lit("created_at")).alias("raw"))
     ts = parse_created_at(F.col("raw"))
     return parsed.select("seq", "raw", ts.alias("created_at"), epoch_millis(ts).alias("created_ms"))

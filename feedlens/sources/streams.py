@@ -54,9 +54,15 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str,
 def post_stream(spark: SparkSession, landing: str, schema: StructType = LIVE_POST_JSON,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Live posts stored as JSON lines in a landing folder, decoded with the declared
-    schema; a line that does not decode becomes a row of nulls."""
-    return file_stream(spark, landing, schema, "json", max_files_per_trigger,
-                       mode="PERMISSIVE", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    schema; a line that does not decode becomes a row of nulls (fields the decoder
+    read before a cut-off are not kept)."""
+    from pyspark.sql.types import StringType, StructField
+    with_corrupt = StructType(list(schema.fields) + [StructField("_corrupt_record", StringType())])
+    lines = file_stream(spark, landing, with_corrupt, "json", max_files_per_trigger,
+                        mode="PERMISSIVE", columnNameOfCorruptRecord="_corrupt_record",
+                        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    clean = F.col("_corrupt_record").isNull()
+    return lines.select(*[F.when(clean, F.col(f.name)).alias(f.name) for f in schema.fields])
 
 
 def socket_lines(spark: SparkSession, host: str, port: int, timestamp: bool = False) -> DataFrame:

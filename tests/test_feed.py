@@ -43,6 +43,15 @@ def test_acceptance_rules(spark):
     assert sorted(r.seq for r in bad) == [2, 5, 6, 7]
 
 
+def test_body_cut_off_after_its_data_is_bad(spark):
+    whole = body("5")
+    cut = whole[:whole.index('"includes"') + len('"includes":{"users":')]
+    out = feed.ingest_batch(records(spark, [cut, whole.replace('"5"', '"6"', 1)])).collect()
+    assert [r.id for r in out] == ["6"]
+    parsed = feed.created_at_parse(records(spark, [cut])).first()
+    assert parsed.raw is None and parsed.created_at is None
+
+
 def test_redelivery_keeps_smallest_seq(spark):
     out = feed.ingest_batch(records(spark, [body("8"), body("9"), body("8")], first_seq=10)).collect()
     assert sorted((r.id, r.seq) for r in out) == [("8", 10), ("9", 11)]

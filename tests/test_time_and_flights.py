@@ -63,8 +63,9 @@ def test_topic_records_encode_and_decode(spark):
 def test_flight_payloads_decode_or_null(spark):
     from feedlens.operators.flights import parse_flights
     values = [b'{"longitude": 1.5, "vertical_rate": "-3.25", "country": "null", "callsign": "AB1     ",'
-              b' "velocity": null, "latitude": 2.0, "on_ground": true}', b"123", b'{"longitude": 1.5, "cou']
+              b' "velocity": null, "latitude": 2.0, "on_ground": true}', b"123", b'{"longitude": 1.5, "cou',
+              b'{"longitude": 1.5, "vertical_rate": "0", "country": "Mata", "callsign": "A']
     rows = spark.createDataFrame([(i, bytearray(v)) for i, v in enumerate(values)], "offset bigint, value binary")
     out = {r.offset: r for r in parse_flights(rows).collect()}
     assert out[0].callsign == "AB1     " and out[0].country == "null" and out[0].velocity is None
-    assert all(out[i][f] is None for i in (1, 2) for f in ("longitude", "country", "callsign"))
+    assert all(out[i][f] is None for i in (1, 2, 3) for f in ("longitude", "country", "callsign"))
