@@ -24,10 +24,20 @@ from feedlens.sources.streams import DEFAULT_FILES_PER_TRIGGER
 from feedlens.streaming.runner import run_stream
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def _stored_schema():
+    """The accepted table as stored: live-post columns plus its folder columns."""
+    from pyspark.sql.types import DateType, LongType, StructField, StructType
+    from feedlens.schemas import LIVE_POST
+    return StructType(list(LIVE_POST.fields) + [StructField("batch_id", LongType()),
+                                                StructField("created_date", DateType())])
+
+
+def _has_batches(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(jpath) and any(s.getPath().getName().startswith("batch_id=")
+                                    for s in fs.listStatus(jpath))
 
 
 class FeedIngest:
@@ -43,9 +53,9 @@ class FeedIngest:
         self.limit_reached = threading.Event()
 
     def _earlier(self, batch_id: int) -> DataFrame | None:
-        if not _exists(self.spark, self.accepted):
+        if not _has_batches(self.spark, self.accepted):
             return None
-        stored = self.spark.read.parquet(self.accepted)
+        stored = self.spark.read.schema(_stored_schema()).parquet(self.accepted)
         return stored.where(F.col("batch_id") < F.lit(batch_id))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -78,6 +88,15 @@ class FeedIngest:
             if fresh is not None:
                 fresh.unpersist()
 
+    def prepare(self) -> None:
+        """Create the accepted and quarantine folders, so readers of an intake that
+        has not accepted anything yet see empty tables rather than missing paths."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for folder in (self.accepted, self.quarantine):
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).mkdirs(path)
+
     def writer(self, envelopes: DataFrame, checkpoint: str):
         return (envelopes.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(self.process))
@@ -86,6 +105,7 @@ class FeedIngest:
             trigger: str | None = None):
         """Start the intake; with ``available_now`` wait until the input is consumed or
         the limit is reached, then stop."""
+        self.prepare()
         query = run_stream(self.writer(envelopes, checkpoint), trigger=trigger,
                            available_now=available_now)
         if not available_now:
@@ -104,18 +124,15 @@ class FeedIngest:
 def read_accepted(spark: SparkSession, accepted: str) -> DataFrame:
     """The accepted live posts, one row per id, without the storage columns."""
     from feedlens.schemas import LIVE_POST
-    if not _exists(spark, accepted):
+    if not _has_batches(spark, accepted):
         return spark.createDataFrame([], LIVE_POST)
-    return spark.read.parquet(accepted).select(*LIVE_POST_COLUMNS)
+    return spark.read.schema(_stored_schema()).parquet(accepted).select(*LIVE_POST_COLUMNS)
 
 
 def accepted_stream(spark: SparkSession, accepted: str,
                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
     """Replay the accepted table as a stream, for downstream sinks."""
-    from feedlens.schemas import LIVE_POST
-    from pyspark.sql.types import DateType, LongType, StructField, StructType
-    schema = StructType(list(LIVE_POST.fields) + [StructField("batch_id", LongType()),
-                                                  StructField("created_date", DateType())])
+    schema = _stored_schema()
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))

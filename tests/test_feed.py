@@ -108,3 +108,14 @@ def test_hourly_archive_layout_and_restart(spark, scratch):
     assert '"followers_count":3' in text and '"lang":"en"' in text
     nulls = open(glob.glob(f"{scratch}/arch/year=26/month=04/day=12/hour=19/*.json")[0]).read()
     assert '"screen_name":null' in nulls
+
+
+def test_empty_feed_gives_empty_tables(spark, scratch):
+    from feedlens.streaming.feed import accepted_stream
+    from feedlens.streaming.results import run_append
+    landing = f"{scratch}/landing"
+    records(spark, []).write.parquet(f"{landing}/a")
+    stream = file_stream(spark, landing, FEED_ENVELOPE_RECORD, "parquet", recursiveFileLookup="true")
+    FeedIngest(spark, f"{scratch}/acc", f"{scratch}/quar").run(stream, f"{scratch}/ck")
+    assert read_accepted(spark, f"{scratch}/acc").count() == 0
+    assert run_append(spark, accepted_stream(spark, f"{scratch}/acc"), "empty").count() == 0
