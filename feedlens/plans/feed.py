@@ -161,6 +161,15 @@ FROM c ORDER BY count DESC, token LIMIT 10
 """
 
 
+def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored Parquet table, or an empty one when nothing was ever written there."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    if jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath):
+        return spark.read.schema(schema).parquet(path)
+    return spark.createDataFrame([], schema)
+
+
 def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One replayable source (the accepted table) feeding two sinks, each with its own
     checkpoint: the hourly archive and the trending-words analysis. Reports what
@@ -188,7 +197,7 @@ def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
             raise RuntimeError(f"sink failed: {query.exception()}")
     ids = read_accepted(spark, accepted).select("id")
     received = {"archive": read_archive(spark, archive).select("id"),
-                "analysis": spark.read.schema("id string").parquet(receipts).select("id")}
+                "analysis": _read_or_empty(spark, receipts, "id string")}
 
     def report(sink: str) -> DataFrame:
         got = received[sink].distinct()

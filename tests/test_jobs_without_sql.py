@@ -68,3 +68,19 @@ def test_command_line_lists_and_runs_jobs(spark, scratch, capsys):
     assert "run_ingest" not in jobs
     cli.main(["top_active_authors", data_dir("sf0.001"), f"{scratch}/out"])
     assert spark.read.parquet(f"{scratch}/out").count() == 10
+
+
+def test_every_job_runs_on_empty_tables(spark, scratch):
+    import pyarrow.parquet as pq
+    from feedlens import cli
+    from tests.conftest import TABLES
+    for name in TABLES:
+        table = pq.read_table(f"{data_dir('sf0.001')}/{name}.parquet").slice(0, 0)
+        pq.write_table(table, f"{scratch}/{name}.parquet")
+    single_row = {"post_corpus_overview", "retweet_graph_summary", "catalog_description",
+                  "stream_progress", "feed_fan_out"}
+    for name, job in sorted(cli.available_jobs().items()):
+        rows = job(spark, scratch).count()
+        assert rows == 0 or name in single_row, name
+    overview = cli.available_jobs()["post_corpus_overview"](spark, scratch).first()
+    assert tuple(overview) == (0, 0, 0, 0)
