@@ -8,17 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlens.operators.posts import distinct_posts, retweet_posts
+from feedlens.operators.posts import unique_fields
 
 
 def retweet_edges(posts: DataFrame, min_weight: int = 2) -> DataFrame:
     """One edge from retweeter to original author, weighted by the number of retweets;
     pairs below ``min_weight`` are dropped, self-loops stay. Expects raw posts."""
-    src = F.col("user.screen_name")
-    dst = F.col("retweeted_status.user.screen_name")
-    rts = retweet_posts(distinct_posts(posts, "user", "retweeted_status"))
-    rts = rts.where(src.isNotNull() & dst.isNotNull())
-    pairs = rts.groupBy(src.alias("src"), dst.alias("dst")).agg(F.count(F.lit(1)).alias("weight"))
+    rts = unique_fields(posts, src="user.screen_name", dst="retweeted_status.user.screen_name")
+    rts = rts.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    pairs = rts.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("weight"))
     return pairs.where(F.col("weight") >= F.lit(min_weight))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.text import extract_hashtags
 from feedlens.functions.timeparts import hour_start
-from feedlens.operators.posts import distinct_posts, geolocated_posts, original_posts
+from feedlens.operators.posts import distinct_posts, drop_missing, unique_fields
 
 
 def tag_rows(df: DataFrame, *keep: str, text: str = "text") -> DataFrame:
@@ -30,9 +30,9 @@ def tag_tallies(tagged_posts: DataFrame) -> DataFrame:
 
 def hashtag_counts(posts: DataFrame, originals_only: bool = True) -> DataFrame:
     """Occurrences of each hashtag, most used first."""
-    p = distinct_posts(posts, "text", "retweeted_status")
+    p = unique_fields(posts, text="text", original=F.col("retweeted_status").isNull())
     if originals_only:
-        p = original_posts(p)
+        p = p.where(F.col("original"))
     return tag_tallies(p).orderBy(F.col("num").desc(), F.col("hashtag").asc())
 
 
@@ -51,9 +51,8 @@ def place_hashtag_leaders(posts: DataFrame) -> DataFrame:
 
     Two aggregates: (place, tag) counts with map-side combine, then one row per place
     chosen with ``min_by`` over (-num, tag); no window sort of a hot place is needed."""
-    geo = geolocated_posts(distinct_posts(posts, "place", "text"))
-    tags = geo.select(F.col("place.name").alias("place_name"),
-                      F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
+    geo = drop_missing(unique_fields(posts, place_name="place.name", text="text"), "place_name")
+    tags = geo.select("place_name", F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
     per_tag = tags.groupBy("place_name", "hashtag").agg(F.count(F.lit(1)).alias("num"))
     best = per_tag.groupBy("place_name").agg(
         F.min_by(F.struct("hashtag", "num"), F.struct(-F.col("num"), F.col("hashtag"))).alias("b"),
@@ -77,8 +76,7 @@ def compare_hashtags(flagged: DataFrame) -> DataFrame:
 
 def geolocated_texts(posts: DataFrame) -> DataFrame:
     """Distinct geolocated posts reduced to ``_id``, place name and text."""
-    return geolocated_posts(distinct_posts(posts, "place", "text")).select(
-        "_id", F.col("place.name").alias("place_name"), "text")
+    return drop_missing(unique_fields(posts, place_name="place.name", text="text"), "place_name")
 
 
 def hashtag_first_seen(posts: DataFrame, spread: str = "1 hour") -> DataFrame:
@@ -90,9 +88,9 @@ def hashtag_first_seen(posts: DataFrame, spread: str = "1 hour") -> DataFrame:
     task). The spread count joins every occurrence to its tag's first-use row; a tag
     holding a large share of all occurrences is a skewed join key, which adaptive
     execution splits across tasks, and the join needs no window over a whole tag."""
-    p = distinct_posts(posts, "created_at", "text", "user").where(F.col("created_at").isNotNull())
-    tags = p.select("_id", "created_at", F.col("user.screen_name").alias("screen_name"),
-                    F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
+    p = unique_fields(posts, created_at="created_at", text="text", screen_name="user.screen_name")
+    tags = p.where(F.col("created_at").isNotNull()).select(
+        "_id", "created_at", "screen_name", F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
     first = tags.groupBy("hashtag").agg(
         F.min_by(F.struct("created_at", "_id", "screen_name"),
                  F.struct("created_at", "_id")).alias("f"))

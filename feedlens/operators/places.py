@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from feedlens.functions.numeric import ratio
 from feedlens.operators.common import MAX_BROADCAST_ROWS, fits
-from feedlens.operators.posts import distinct_posts, geolocated_posts
+from feedlens.operators.posts import drop_missing, unique_fields
 
 
 def place_tallies(posts: DataFrame) -> DataFrame:
     """Unordered count of distinct geolocated posts per exact place name."""
-    geo = geolocated_posts(distinct_posts(posts, "place"))
-    return geo.groupBy(F.col("place.name").alias("name")).agg(F.count(F.lit(1)).alias("tweets"))
+    geo = drop_missing(unique_fields(posts, name="place.name"), "name")
+    return geo.groupBy("name").agg(F.count(F.lit(1)).alias("tweets"))
 
 
 def place_counts(posts: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def place_language_mix(posts: DataFrame) -> DataFrame:
     """Per tagged place and post language (null language kept as its own row): distinct
     posts and their share of the place's posts, largest places first."""
     from pyspark.sql import Window
-    geo = geolocated_posts(distinct_posts(posts, "place", "lang"))
-    counts = geo.groupBy(F.col("place.name").alias("place_name"), "lang").agg(
+    geo = drop_missing(unique_fields(posts, place_name="place.name", lang="lang"), "place_name")
+    counts = geo.groupBy("place_name", "lang").agg(
         F.count(F.lit(1)).alias("posts"))
     # At most one row per language within a place, so this window is small per place.
     total = F.sum("posts").over(Window.partitionBy("place_name"))

@@ -23,6 +23,14 @@ def distinct_posts(posts: DataFrame, *columns: str) -> DataFrame:
     return posts.select(*keep).distinct()
 
 
+def unique_fields(posts: DataFrame, **fields) -> DataFrame:
+    """One row per ``_id`` with only the named fields (name=column path or Column):
+    the narrowest de-duplication, so the shuffle carries just what a job reads.
+    Filters on these fields are pushed below the de-duplication by the optimizer."""
+    cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in fields.items()]
+    return posts.select("_id", *cols).distinct()
+
+
 def original_posts(posts: DataFrame) -> DataFrame:
     """Posts that are not retweets (null retweet struct), whatever the text says."""
     return posts.where(F.col("retweeted_status").isNull())

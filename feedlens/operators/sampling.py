@@ -9,7 +9,7 @@ from feedlens.functions.hashing import keyed_keep
 from feedlens.functions.numeric import floor_to
 from feedlens.operators.common import MAX_BROADCAST_ROWS, broadcast_if_small, fits
 from feedlens.operators.places import order_per_seat, per_seat
-from feedlens.operators.posts import distinct_posts, geolocated_posts
+from feedlens.operators.posts import distinct_posts, drop_missing, unique_fields
 from feedlens.session import cut_lineage
 
 
@@ -78,8 +78,7 @@ def stratified_geolocated_sample(posts: DataFrame, provinces: DataFrame,
                                  seed: int = 42) -> DataFrame:
     """Fractions from posts per seat, then the keyed stratified sample."""
     fractions, bounded = _bounded_fractions(posts, provinces)
-    geo = geolocated_posts(distinct_posts(posts, "place")).select(
-        "_id", F.col("place.name").alias("place_name"))
+    geo = drop_missing(unique_fields(posts, place_name="place.name"), "place_name")
     return stratified_sample(geo, fractions, seed, fractions_bounded=bounded)
 
 
@@ -87,8 +86,7 @@ def stratified_flags(posts: DataFrame, provinces: DataFrame, seed: int = 42) ->
     """Distinct geolocated posts (``_id``, ``place_name``, ``text``) flagged with
     whether the stratified sample keeps them."""
     fractions, bounded = _bounded_fractions(posts, provinces)
-    geo = geolocated_posts(distinct_posts(posts, "place", "text")).select(
-        "_id", F.col("place.name").alias("place_name"), "text")
+    geo = drop_missing(unique_fields(posts, place_name="place.name", text="text"), "place_name")
     return mark_stratified(geo, fractions, seed, fractions_bounded=bounded)
 
 

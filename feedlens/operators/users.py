@@ -9,19 +9,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.numeric import ratio
-from feedlens.operators.posts import distinct_posts, retweet_posts
+from feedlens.operators.posts import unique_fields
 from feedlens.operators.ranking import top_k
 
 
 def activity(posts: DataFrame, lang: str = "es") -> DataFrame:
     """Unordered user activity: authors with that account language, post count and the
     largest friend and follower counts seen."""
-    kept = (distinct_posts(posts, "user")
-            .where((F.col("user.lang") == F.lit(lang)) & F.col("user.screen_name").isNotNull()))
-    return kept.groupBy(F.col("user.screen_name").alias("screen_name")).agg(
-        F.max("user.friends_count").alias("friends_count"),
+    kept = unique_fields(posts, lang="user.lang", screen_name="user.screen_name",
+                         friends_count="user.friends_count", followers_count="user.followers_count")
+    kept = kept.where((F.col("lang") == F.lit(lang)) & F.col("screen_name").isNotNull())
+    return kept.groupBy("screen_name").agg(
+        F.max("friends_count").alias("friends_count"),
         F.count(F.lit(1)).alias("tweets"),
-        F.max("user.followers_count").alias("followers_count"))
+        F.max("followers_count").alias("followers_count"))
 
 
 def user_activity(posts: DataFrame, lang: str = "es") -> DataFrame:
@@ -31,9 +32,9 @@ def user_activity(posts: DataFrame, lang: str = "es") -> DataFrame:
 
 def retweets_received(posts: DataFrame) -> DataFrame:
     """Unordered retweet counts per original author, retweeters of any language."""
-    name = F.col("retweeted_status.user.screen_name")
-    kept = retweet_posts(distinct_posts(posts, "retweeted_status")).where(name.isNotNull())
-    return kept.groupBy(name.alias("screen_name")).agg(F.count(F.lit(1)).alias("retweeted"))
+    kept = unique_fields(posts, screen_name="retweeted_status.user.screen_name")
+    kept = kept.where(F.col("screen_name").isNotNull())
+    return kept.groupBy("screen_name").agg(F.count(F.lit(1)).alias("retweeted"))
 
 
 def retweet_counts(posts: DataFrame) -> DataFrame:
@@ -43,9 +44,8 @@ def retweet_counts(posts: DataFrame) -> DataFrame:
 
 def reach(posts: DataFrame, lang: str = "es") -> DataFrame:
     """Unordered join of activity and retweets received on the exact screen name.
-
-    ``distinct_posts`` is shared by both sides, so Spark reuses one exchange on
-    ``_id`` for the scan."""
+    Each side reads and de-duplicates only its own narrow columns, filtered at the
+    scan, and meets the other as one row per author."""
     act = activity(posts, lang)
     rts = retweets_received(posts)
     return act.join(rts, "screen_name", "inner").select(
@@ -94,11 +94,11 @@ def most_retweeted_posts(posts: DataFrame, k: int = 20) -> DataFrame:
 
     Retweets are counted per embedded original id after removing repeated capture
     rows; a very popular original is combined on each task before the shuffle."""
-    rts = retweet_posts(distinct_posts(posts, "retweeted_status"))
+    rts = unique_fields(posts, original_id="retweeted_status._id",
+                        name="retweeted_status.user.screen_name")
     # Count per (original, author name) first, a hash aggregate over all retweets;
     # only those few rows per original then pick the name.
-    per_name = rts.groupBy(F.col("retweeted_status._id").alias("original_id"),
-                           F.col("retweeted_status.user.screen_name").alias("name")) \
+    per_name = rts.where(F.col("original_id").isNotNull()).groupBy("original_id", "name") \
         .agg(F.count(F.lit(1)).alias("n"))
     per_original = per_name.groupBy("original_id").agg(
         F.sum("n").alias("retweets"), F.max("name").alias("original_screen_name"))

@@ -35,8 +35,9 @@ def test_lexicon_scoring_needs_no_join(spark):
 
 def test_hashtag_comparison_scans_texts_once(spark):
     plan = plan_of(sampling_jobs.compare_hashtags(spark, data_dir("sf0.001")))
-    assert plan.count("ReadSchema: struct<_id:string,place:struct<name:string,country_code:string,"
-                      "place_type:string>,text:string>") == 1
+    schemas = [line.split("ReadSchema: ")[1] for line in plan.split("\n") if "ReadSchema: " in line]
+    assert sum("text:string" in schema for schema in schemas) == 1
+    assert all("country_code" not in schema for schema in schemas)
 
 
 def test_top_words_per_window_limits_groups_before_the_shuffle(spark):
