@@ -39,7 +39,7 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
 
 
 # Files per micro-batch when a stored table is replayed as a stream.
-DEFAULT_FILES_PER_TRIGGER = 100
+DEFAULT_FILES_PER_TRIGGER = 1000
 
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
