@@ -86,3 +86,14 @@ def shingles(words: np.ndarray, counts: np.ndarray, size: int = 5) -> tuple[np.n
         out = out * U(0xFF51AFD7ED558CCD) + np.where(left > n, padded[n:n + len(words)], U(0))
     keep = (left >= size) | ((whole < size) & (left == whole))
     return mixed(out[keep]), np.bincount(owner[keep], minlength=len(counts))
+
+
+def shingle_sets(texts: Sequence[str], size: int = 5) -> list[np.ndarray]:
+    """The sorted distinct shingles of every text."""
+    sets = []
+    for part in in_groups(texts):
+        found, counts = shingles(*hash_words(texts[part]), size)
+        for own in np.split(found, np.cumsum(counts)[:-1]):
+            own = np.sort(own)
+            sets.append(own[np.concatenate([[True], own[1:] != own[:-1]])] if len(own) else own)
+    return sets
