@@ -45,9 +45,16 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
 
 def hash_words(texts: Sequence[str], values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all words in order, and how many words each text has."""
+    hashes, counts, _ = hash_words_and_ends(texts, values)
+    return hashes, counts
+
+
+def hash_words_and_ends(texts: Sequence[str], values: np.ndarray = SPACED) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`hash_words`, and the last byte of every word."""
     data = [t.encode() for t in texts]
     ends = np.cumsum([len(x) + 1 for x in data], dtype=np.int64)
-    each = values[np.frombuffer(b"\n".join([*data, b""]), np.uint8)]
+    letters = np.frombuffer(b"\n".join([*data, b""]), np.uint8)
+    each = values[letters]
     bits = max(16, int(len(each)).bit_length())
     inside = each != 0
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
@@ -57,7 +64,7 @@ def hash_words(texts: Sequence[str], values: np.ndarray = SPACED) -> tuple[np.nd
     sums = np.cumsum(each * powers(BASE, bits)[:len(each)], dtype=U)
     before = np.where(starts > 0, sums[np.maximum(starts, 1) - 1], U(0))
     hashes = (sums[stops - 1] - before) * powers(pow(BASE, -1, 1 << 64), bits)[starts]
-    return mixed(hashes), np.diff(np.searchsorted(starts, ends), prepend=0)
+    return mixed(hashes), np.diff(np.searchsorted(starts, ends), prepend=0), letters[stops - 1]
 
 
 def in_groups(texts: Sequence[str], size: int = GROUP_BYTES) -> Iterator[slice]:
