@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_table
 
 # Python workers hold one batch at a time; whichever limit is met first closes it.
@@ -30,3 +31,10 @@ def text_or_empty(column: str = "text") -> Column:
 def in_part(column: str, parts: int, part: int) -> Column:
     """True for rows whose key falls in one of ``parts`` repeatable parts of the table."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts == part
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written as a table in the shared work folder and read back."""
+    path = new_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -173,9 +173,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Two texts are linked when their sets of five-word shingles have a Jaccard similarity of
     0.75 or more; a component is named by its smallest key. A text with fewer words has one
-    shingle. Texts that are null or have no words are linked with nothing. Rows with the same
-    key count as copies of one text only if their texts are alike; a null key gives a null
-    component. Other columns are ignored.
+    shingle. Texts that are null or have no words are linked with nothing. Rows that share a
+    key are taken as one document; each keeps its own row. A null key gives a null component.
+    Other columns are ignored.
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
