@@ -191,6 +191,24 @@ def fit(counts: DataFrame) -> Model:
     return model
 
 
+def frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, counts and scores of the most frequent words, by hash; ``SENT_WORDS`` at most."""
+    step = F.floor(8 * F.log2("times")).alias("step")
+    sizes = sorted(words.groupBy(step).count().collect(), reverse=True)
+    fitting = [row.step for row, total in zip(sizes, np.cumsum([row["count"] for row in sizes])) if total <= SENT_WORDS]
+
+    def pack(batches):
+        for batch in batches:
+            yield pd.DataFrame({"word": [batch.word.to_numpy("<i8").tobytes()], "times": [batch.times.to_numpy("<i8").tobytes()],
+                                "logs": [np.stack(batch.logs.to_numpy()).astype("<f4").tobytes()]})
+
+    rows = words.where(step >= min(fitting)).mapInPandas(
+        pack, "word binary, times binary, logs binary").collect() if fitting else []
+    word, times = (np.frombuffer(b"".join(row[n] for row in rows), "<i8") for n in (0, 1))
+    order = np.argsort(word)
+    return word[order], times[order], np.frombuffer(b"".join(row[2] for row in rows), "<f4").reshape(-1, CONTEXTS)[order]
+
+
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_tokens, n_known, train_tokens, base_score, score) of every row of ``docs``.
 
@@ -218,9 +236,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
     words = stored(counts.mapInPandas(predict, "word long, times long, logs array<float>"), "word-scores")
     bound_batches(spark)
-    sent = words.orderBy(F.desc("times"), "word").limit(SENT_WORDS).toPandas().sort_values("word")
-    logs = np.array(sent.logs.tolist(), np.float32).reshape(-1, CONTEXTS)
-    shared = spark.sparkContext.broadcast((sent.word.to_numpy(np.int64), sent.times.to_numpy(np.int64), logs))
+    shared = spark.sparkContext.broadcast(frequent_words(words))
     smooth = float(np.log10(train_tokens + model.vocabulary + 1))
 
     def score(batches):
