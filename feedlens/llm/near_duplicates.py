@@ -21,11 +21,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import bound_batches, read_documents, text_or_empty
+from feedlens.llm.batches import bound_batches, read_documents, stored, text_or_empty
 from feedlens.llm.components import components
 from feedlens.llm.word_hashes import mixed, shingle_sets
 from feedlens.operators.common import broadcast_if_small
-from feedlens.session import cut_lineage
 
 SIMILARITY = 75  # per cent
 # Shingles are counted in classes of about this many; the table of classes that every task
@@ -84,15 +83,39 @@ def similar(one: np.ndarray, other: np.ndarray) -> bool:
     return 100 * shared >= SIMILARITY * (len(one) + len(other) - shared)
 
 
-def set_sizes(texts: DataFrame) -> DataFrame:
-    """(id, size, copy_of): the size of each text's set, and the smallest id with an equal set."""
+def sketch(shingles: np.ndarray) -> bytes:
+    """A bitmap of a set with two to four bits for each shingle."""
+    bits = np.zeros(1 << max(6, (2 * len(shingles)).bit_length()), bool)
+    bits[(shingles & U(len(bits) - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def may_be_similar(one: bytes, other: bytes, size_one: int, size_other: int) -> bool:
+    """False only if the bitmaps prove that too few shingles are shared: a bit that one set
+    alone has stands for at least one shingle that the other lacks."""
+    x, y = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+    while len(x) > len(y):
+        x = x[:len(x) // 2] | x[len(x) // 2:]
+    while len(y) > len(x):
+        y = y[:len(y) // 2] | y[len(y) // 2:]
+    shared = min(size_one - int(np.bitwise_count(x & ~y).sum()), size_other - int(np.bitwise_count(y & ~x).sum()))
+    return 100 * shared >= SIMILARITY * (size_one + size_other - shared)
+
+
+def measured_sets(texts: DataFrame) -> DataFrame:
+    """(id, size, digest, sketch) of each text's set."""
     def measure(batches):
         for batch in batches:
             sets = shingle_sets(batch.text.tolist())
             yield pd.DataFrame({"id": batch.id, "size": [len(x) for x in sets],
-                                "digest": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]})
+                                "digest": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets],
+                               "sketch": [sketch(x) for x in sets]})
+
+    return texts.mapInPandas(measure, "id long, size long, digest binary, sketch binary")
 
-    measured = cut_lineage(texts.mapInPandas(measure, "id long, size long, digest binary"))
+
+def set_sizes(measured: DataFrame) -> DataFrame:
+    """(id, size, copy_of): the size of each text's set, and the smallest id with an equal set."""
     first = measured.groupBy("digest").agg(F.min("id").alias("copy_of"))
     return measured.join(first, "digest").select(
         "id", "size", F.when(F.col("size") > 0, F.col("copy_of")).otherwise(F.col("id")).alias("copy_of"))
@@ -142,8 +165,19 @@ def index(texts: DataFrame, levels: np.ndarray, bits: int) -> DataFrame:
     return texts.mapInPandas(entries, "key long, often boolean, id long")
 
 
-def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the (a, b) pairs whose sets are similar."""
+def verified(texts: DataFrame, pairs: DataFrame, measured: DataFrame) -> DataFrame:
+    """Those of the (a, b) pairs whose sets are similar.
+
+    Bitmaps, a twentieth of the sets in size, settle most pairs. The sets of the others are
+    made again from their texts.
+    """
+    def screen(batches):
+        for batch in batches:
+            yield batch.loc[list(map(may_be_similar, batch.one, batch.other, batch.size_a, batch.size_b)), ["a", "b"]]
+
+    bitmaps = measured.select("id", "size", "sketch").dropDuplicates(["id"])
+    pairs = stored(pairs.join(bitmaps.toDF("a", "size_a", "one"), "a").join(bitmaps.toDF("b", "size_b", "other"), "b")
+                   .mapInPandas(screen, "a long, b long"), "similar-pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
 
     def to_sets(batches):
@@ -160,7 +194,7 @@ def verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     both = (pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "one"}), "a")
             .join(sets.withColumnsRenamed({"id": "b", "shingles": "other"}), "b"))
-    return cut_lineage(both.select("a", "b", "one", "other").mapInPandas(compare, "a long, b long"))
+    return stored(both.select("a", "b", "one", "other").mapInPandas(compare, "a long, b long"), "similar-texts")
 
 
 def fitting() -> Column:
@@ -179,7 +213,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """
     bound_batches(docs.sparkSession)
     texts = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
-    sizes = cut_lineage(set_sizes(texts))
+    measured = stored(measured_sets(texts), "shingle-sets")
+    sizes = stored(set_sizes(measured), "set-sizes")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     bits = min(MAX_CLASS_BITS, max(10, math.ceil(math.log2(max(1, total / CLASS_SIZE)))))
 
@@ -189,9 +224,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = salted.withColumns({"least": F.min("id").over(group), "most": F.max("id").over(group)})
     members = members.where("often or least < most").select("key", "often", "id", "least")
     originals = sizes.where("size > 0").select("id", "size", "copy_of")
-    members = cut_lineage(
-        members.join(originals, "id").join(originals.select(F.col("id").alias("least"), F.col("copy_of").alias("head")), "least")
-        .select("key", "often", F.col("copy_of").alias("id"), "size", "head").distinct())
+    least = originals.select(F.col("id").alias("least"), F.col("copy_of").alias("head"))
+    members = stored(members.join(originals, "id").join(least, "least").select(
+        "key", "often", F.col("copy_of").alias("id"), "size", "head").distinct(), "shared-shingles")
 
     size_of = originals.select("id", "size")
     heads = members.where("often").select("key", "head").distinct()
@@ -200,17 +235,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
              .union(heads.join(tops, "key").select("top", "head")).toDF("a", "b").where("a <> b")
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
              .join(size_of.toDF("a", "size_a"), "a").join(size_of.toDF("b", "size_b"), "b").where(fitting()))
-    links = verified(texts, cut_lineage(first.select("a", "b")))
+    first = stored(first.select("a", "b"), "first-pairs")
+    links = verified(texts, first, measured)
     grouped = components(links)
 
     placed = (members.select("key", "id", "size").distinct().join(grouped.withColumnRenamed("node", "id"), "id", "left")
               .withColumn("component", F.coalesce("component", "id")))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = cut_lineage(placed.join(split.where("low < high").select("key"), "key"))
+    open_ = stored(placed.join(split.where("low < high").select("key"), "key"), "open-keys")
     one, other = (open_.toDF("key", f"{n}", f"size_{n}", f"component_{n}") for n in "ab")
     rest = (one.join(other, "key").where("a < b and component_a <> component_b").where(fitting())
-            .select("a", "b").distinct().join(first.select("a", "b"), ["a", "b"], "left_anti"))
-    more = verified(texts, cut_lineage(rest))
+            .select("a", "b").distinct().join(first, ["a", "b"], "left_anti"))
+    more = verified(texts, rest, measured)
     if not more.isEmpty():
         grouped = components(links.union(more))
     return (sizes.join(grouped.withColumnRenamed("node", "copy_of"), "copy_of", "left")
