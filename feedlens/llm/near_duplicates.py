@@ -6,9 +6,9 @@ shared rare shingle makes two texts candidates. Where prefixes reach into the fr
 shingles they are made longer, so that similar texts share many, and pairs of shingles are
 indexed: shingles are dealt into fewer buckets than are shared, so one bucket holds two.
 
-The members of a key are first compared with the smallest one only. Those that are then still
-in different components are compared with each other, so no link between components is lost
-and a group of thousands of copies takes about as many comparisons as it has members.
+The members of a key are first compared with the smallest one only, which joins most copies
+in as many comparisons as there are members. Those that are then still in different components
+are compared with each other, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from feedlens.operators.common import broadcast_if_small
 SIMILARITY = 75  # per cent
 # Shingles are counted in classes of about this many; the table of classes that every task
 # gets has at most 2**MAX_CLASS_BITS bytes.
-CLASS_SIZE = 64
+CLASS_SIZE = 16
 MAX_CLASS_BITS = 24
 COUNTS_PER_ROW = 1 << 14
 # A class's level rises by two with each doubling above the average count. From FREQUENT on
@@ -62,7 +62,7 @@ def index_keys(shingles: np.ndarray, levels: np.ndarray, bits: int) -> tuple[np.
         return shingles[order[:prefix]], shingles[:0]
     # Similar texts share over ``spare`` shingles of these prefixes. Their sizes, and so their
     # numbers of buckets, differ by one power of two at most; half as many serve both.
-    return shingles[order[:rare]], pair_keys(shingles[order[rare:]], max(1, 1 << spare.bit_length() - 2))
+    return shingles[order[:rare]], pair_keys(shingles[order[rare:]], max(1, (1 << spare.bit_length()) // 4))
 
 
 def pair_keys(chosen: np.ndarray, buckets: int) -> np.ndarray:
@@ -122,18 +122,21 @@ def set_sizes(measured: DataFrame) -> DataFrame:
 
 
 def class_levels(texts: DataFrame, bits: int) -> np.ndarray:
-    """How frequent the shingles of each class are among all texts, as small numbers."""
+    """How frequent the shingles of each class are among all texts, as small numbers.
+
+    A task reports 255 for larger counts of its own, which leaves such a class frequent.
+    """
     def count(batches):
         counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
             for own in shingle_sets(batch.text.tolist()):
                 np.add.at(counts, classes(own, bits), 1)
         for at in range(0, len(counts), COUNTS_PER_ROW):
-            yield pd.DataFrame({"at": [at], "counts": [np.minimum(counts[at:at + COUNTS_PER_ROW], 65535)
-                                                       .astype("<u2").tobytes()]})
+            part = np.minimum(counts[at:at + COUNTS_PER_ROW], 255).astype(np.uint8)
+            yield pd.DataFrame({"at": [at], "counts": [part.tobytes()]})
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, "<u2").astype(np.int64) for x in rows.counts)
+        total = sum(np.frombuffer(x, np.uint8).astype(np.int64) for x in rows.counts)
         level = np.floor(2 * np.log2(np.maximum(total / CLASS_SIZE, 1)))
         return pd.DataFrame({"at": [rows["at"][0]], "levels": [level.astype(np.uint8).tobytes()]})
 
@@ -202,6 +205,27 @@ def fitting() -> Column:
     return 100 * F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
 
 
+def open_members(members: DataFrame, grouped: DataFrame) -> DataFrame:
+    """(key, id, size, component) of the members of keys that reach into several components.
+
+    Of keys with the same members, such as the shingles of one passage, one is kept.
+    """
+    placed = (members.select("key", "id", "size").distinct().join(grouped.withColumnRenamed("node", "id"), "id", "left")
+              .withColumn("component", F.coalesce("component", "id")))
+    keys = placed.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"),
+        F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other"))
+    chosen = keys.where("low < high").groupBy("count", "one", "other").agg(F.min("key").alias("key"))
+    return stored(placed.join(chosen.select("key"), "key").select("key", "id", "size", "component"), "open-keys")
+
+
+def cross_pairs(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """The new (a, b) pairs of members of the same key that lie in different components."""
+    one, other = (members.toDF("key", f"{n}", f"size_{n}", f"component_{n}") for n in "ab")
+    return (one.join(other, "key").where("a < b and component_a <> component_b").where(fitting())
+            .select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, n_shingles, component_id) of every row of ``docs``; keys are integers.
 
@@ -239,13 +263,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = verified(texts, first, measured)
     grouped = components(links)
 
-    placed = (members.select("key", "id", "size").distinct().join(grouped.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-    open_ = stored(placed.join(split.where("low < high").select("key"), "key"), "open-keys")
-    one, other = (open_.toDF("key", f"{n}", f"size_{n}", f"component_{n}") for n in "ab")
-    rest = (one.join(other, "key").where("a < b and component_a <> component_b").where(fitting())
-            .select("a", "b").distinct().join(first, ["a", "b"], "left_anti"))
+    rest = cross_pairs(open_members(members, grouped), first)
     more = verified(texts, rest, measured)
     if not more.isEmpty():
         grouped = components(links.union(more))
