@@ -9,6 +9,9 @@ from feedlens.functions.text import extract_hashtags
 from feedlens.functions.timeparts import hour_start
 from feedlens.operators.posts import distinct_posts, drop_missing, unique_fields
 
+# Groups into which the uses of one tag are dealt before they are counted.
+SPREAD_SALTS = 16
+
 
 def tag_rows(df: DataFrame, *keep: str, text: str = "text") -> DataFrame:
     """One row per hashtag occurrence, with ``pos`` and the ``keep`` columns."""
@@ -85,9 +88,9 @@ def hashtag_first_seen(posts: DataFrame, spread: str = "1 hour") -> DataFrame:
     of that first use, counting the first.
 
     The first use is one row per tag from a ``min_by`` aggregate (combined on each
-    task). The spread count joins every occurrence to its tag's first-use row; a tag
-    holding a large share of all occurrences is a skewed join key, which adaptive
-    execution splits across tasks, and the join needs no window over a whole tag."""
+    task). The spread count joins every occurrence to its tag's first-use row. Tags are
+    salted for that: occurrences meet a copy of the row in one of ``SPREAD_SALTS`` groups
+    and are counted there, so a tag with a large share of them is no single task's work."""
     p = unique_fields(posts, created_at="created_at", text="text", screen_name="user.screen_name")
     tags = p.where(F.col("created_at").isNotNull()).select(
         "_id", "created_at", "screen_name", F.explode(extract_hashtags(F.col("text"))).alias("hashtag"))
@@ -97,10 +100,14 @@ def hashtag_first_seen(posts: DataFrame, spread: str = "1 hour") -> DataFrame:
     first = first.select("hashtag", F.col("f.created_at").alias("first_at"),
                          F.col("f._id").alias("first_id"), F.col("f.screen_name").alias("first_author"))
     window_end = F.col("first_at") + F.expr(f"INTERVAL {spread}")
-    joined = tags.select("hashtag", "created_at").join(first, "hashtag", "inner")
-    counts = joined.groupBy("hashtag").agg(
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SPREAD_SALTS - 1)))
+    salted = tags.select("hashtag", "created_at", F.pmod(F.hash("_id"), F.lit(SPREAD_SALTS)).alias("salt"))
+    joined = salted.join(first.select("hashtag", "first_at", salts.alias("salt")), ["hashtag", "salt"])
+    parts = joined.groupBy("hashtag", "salt").agg(
         F.count_if(F.col("created_at") < window_end).alias("first_hour_uses"),
         F.count(F.lit(1)).alias("uses"))
+    counts = parts.groupBy("hashtag").agg(
+        F.sum("first_hour_uses").alias("first_hour_uses"), F.sum("uses").alias("uses"))
     out = first.join(counts, "hashtag", "inner")
     return out.select("hashtag", "first_at", "first_id", "first_author", "first_hour_uses", "uses") \
         .orderBy(F.col("first_at"), F.col("hashtag"))

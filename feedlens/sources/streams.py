@@ -38,15 +38,12 @@ def file_stream(spark: SparkSession, path: str, schema: StructType, fmt: str = "
     return reader.load(path)
 
 
-# Files per micro-batch when a stored table is replayed as a stream.
-DEFAULT_FILES_PER_TRIGGER = 1000
-
-
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  schema: StructType | None = None,
-                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
-    """Replay a stored table as a stream, at most ``max_files_per_trigger`` files per
-    micro-batch."""
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Replay a stored table as a stream, in one micro-batch unless ``max_files_per_trigger``
+    says otherwise. Files come in the order in which they were written, so a job that needs
+    the rows in another order, or a watermark over them, must see the table in one batch."""
     schema = schema or TABLE_SCHEMAS.get(name) or spark.read.parquet(table_path(tables_dir, name)).schema
     return file_stream(spark, table_path(tables_dir, name), schema, "parquet", max_files_per_trigger)
 
@@ -85,7 +82,7 @@ def rate_stream(spark: SparkSession, rows_per_second: int = 1,
 
 
 def rate_rows_stream(spark: SparkSession, tables_dir: str,
-                     max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Stored counter rows replayed in the counter source's own shape."""
     rows = table_stream(spark, tables_dir, "rate_rows", max_files_per_trigger=max_files_per_trigger)
     return rows.select(F.col("emitted_at").alias("timestamp"), "value")

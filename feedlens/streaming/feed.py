@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from feedlens.functions.timeparts import utc_date
 from feedlens.operators.feed import (LIVE_POST_COLUMNS, accept_envelopes, decode_envelopes,
                                      first_delivery, normalize_envelopes, quarantined)
-from feedlens.sources.streams import DEFAULT_FILES_PER_TRIGGER
 from feedlens.streaming.runner import run_stream
 
 
@@ -101,6 +100,12 @@ class FeedIngest:
         return (envelopes.writeStream.option("checkpointLocation", checkpoint)
                 .foreachBatch(self.process))
 
+    def _stop_at_limit(self, query) -> None:
+        """Stop a long-running intake once its limit is reached."""
+        while query.isActive and not self.limit_reached.wait(0.5):
+            pass
+        query.stop()
+
     def run(self, envelopes: DataFrame, checkpoint: str, available_now: bool = True,
             trigger: str | None = None):
         """Start the intake; with ``available_now`` wait until the input is consumed or
@@ -109,6 +114,8 @@ class FeedIngest:
         query = run_stream(self.writer(envelopes, checkpoint), trigger=trigger,
                            available_now=available_now)
         if not available_now:
+            if self.limit >= 0:
+                threading.Thread(target=self._stop_at_limit, args=(query,), daemon=True).start()
             return query
         while query.isActive:
             if self.limit_reached.is_set():
@@ -130,7 +137,7 @@ def read_accepted(spark: SparkSession, accepted: str) -> DataFrame:
 
 
 def accepted_stream(spark: SparkSession, accepted: str,
-                    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Replay the accepted table as a stream, for downstream sinks."""
     schema = _stored_schema()
     reader = spark.readStream.schema(schema)

@@ -7,22 +7,14 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def state_width(spark: SparkSession) -> int:
-    """Shuffle width for a new stateful query: the session's setting, capped at twice
-    the cluster's parallelism. Every state partition is a task in every micro-batch,
-    so more partitions than task slots only adds waves."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(configured, 2 * spark.sparkContext.defaultParallelism))
-
-
 def run_stream(writer: DataStreamWriter, trigger: str | None = None,
                available_now: bool = False, name: str | None = None,
                shuffle_partitions: int | None = None) -> StreamingQuery:
     """Start a configured writer: ``trigger`` is a processing-time interval such as
     '5 seconds'; ``available_now`` processes what is there in bounded micro-batches
     and stops. A query takes its shuffle (and state) width from the session when it
-    first starts and keeps it in its checkpoint; ``shuffle_partitions`` (default
-    :func:`state_width`) sets it for this start only."""
+    first starts and keeps it in its checkpoint; ``shuffle_partitions``
+    sets it for this start only."""
     if name:
         writer = writer.queryName(name)
     if available_now:
@@ -30,11 +22,10 @@ def run_stream(writer: DataStreamWriter, trigger: str | None = None,
     elif trigger:
         writer = writer.trigger(processingTime=trigger)
     spark = SparkSession.getActiveSession()
-    if spark is None:
+    if spark is None or not shuffle_partitions:
         return writer.start()
-    width = shuffle_partitions or state_width(spark)
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(width))
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     try:
         return writer.start()
     finally:

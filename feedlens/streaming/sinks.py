@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedlens.functions.jsonio import TIMESTAMP_FORMAT
+from feedlens.functions.timeparts import utc_date, utc_hour
 
 
 def file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
@@ -38,10 +39,11 @@ def archive_by_hour(posts: DataFrame, path: str, checkpoint: str,
     """JSON lines under year=/month=/day=/hour= folders of the UTC creation time
     (two-digit, zero-padded), so readers can prune by hour. Late posts go to their
     creation hour; null fields are written as JSON null."""
-    utc = F.to_utc_timestamp(F.col(ts), F.current_timezone())
+    day = utc_date(ts)
+    two_digits = lambda number: F.lpad((number % 100).cast("string"), 2, "0")
     parts = posts.withColumns({
-        "year": F.date_format(utc, "yy"), "month": F.date_format(utc, "MM"),
-        "day": F.date_format(utc, "dd"), "hour": F.date_format(utc, "HH")})
+        "year": two_digits(F.year(day)), "month": two_digits(F.month(day)),
+        "day": two_digits(F.dayofmonth(day)), "hour": two_digits(utc_hour(ts))})
     return file_sink(parts, path, checkpoint, fmt="json",
                      partition_by=["year", "month", "day", "hour"],
                      max_records_per_file=records_per_file,

@@ -1,3 +1,4 @@
+from pyspark.sql import functions as F
 import datetime as dt
 import json
 
@@ -119,3 +120,35 @@ def test_empty_feed_gives_empty_tables(spark, scratch):
     FeedIngest(spark, f"{scratch}/acc", f"{scratch}/quar").run(stream, f"{scratch}/ck")
     assert read_accepted(spark, f"{scratch}/acc").count() == 0
     assert run_append(spark, accepted_stream(spark, f"{scratch}/acc"), "empty").count() == 0
+
+
+def test_feed_in_many_files_out_of_order_gives_the_same_rows(spark, scratch):
+    from feedlens.plans import feed
+    from tests.conftest import data_dir, normalized
+    whole = data_dir("sf0.001")
+    for name in ("lexicon", "stop_words"):
+        spark.read.parquet(f"{whole}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    envelopes = spark.read.parquet(f"{whole}/feed_envelopes.parquet").withColumn("part", F.col("seq") % 12)
+    for part in (7, 2, 11, 0, 5, 9, 1, 10, 3, 8, 6, 4):
+        rows = envelopes.where(F.col("part") == part).drop("part").coalesce(1)
+        rows.write.mode("append").parquet(f"{scratch}/feed_envelopes.parquet")
+    for job in (feed.feed_ingest, feed.limit_accepted_feed, feed.watermarked_sentiment_windows):
+        expected = job(spark, whole).collect()
+        assert expected and normalized(job(spark, scratch).collect()) == normalized(expected)
+
+
+def test_archive_folders_are_in_utc_in_any_session(spark, scratch):
+    from feedlens.streaming.runner import run_to_completion
+    from feedlens.streaming.sinks import archive_by_hour
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        # 02:30 UTC on a day when New York has no such hour.
+        rows = spark.range(1).select("id", F.timestamp_micros(F.lit(1772937000000000)).alias("created_at"))
+        rows.write.parquet(f"{scratch}/in")
+        posts = spark.readStream.schema(rows.schema).parquet(f"{scratch}/in")
+        run_to_completion(archive_by_hour(posts, f"{scratch}/out", f"{scratch}/ck"))
+        path = spark.read.json(f"{scratch}/out").select(F.input_file_name()).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert "/year=26/month=03/day=08/hour=02/" in path

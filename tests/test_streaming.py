@@ -157,19 +157,14 @@ def test_windowed_tags_drop_copies_across_batches_and_restarts(spark, scratch):
     assert (base + dt.timedelta(minutes=10), "#HOY", 1) in streamed
 
 
-def test_new_stateful_query_caps_its_state_width(spark, scratch):
-    from feedlens.streaming.runner import state_width
+def test_state_has_as_many_partitions_as_the_session_sets(spark, scratch):
     landing = f"{scratch}/in"
     write_lines(spark, landing, "a", ["x y", "y"])
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
     try:
-        width = state_width(spark)
         counts = W.word_counts(W.line_words(line_stream(spark, landing), "value"))
         query = run_to_completion(complete_table_sink(counts, f"{scratch}/out", f"{scratch}/ck"))
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
-    assert width == min(200, 2 * spark.sparkContext.defaultParallelism)
-    operators = query.lastProgress["stateOperators"]
-    assert operators and operators[0].get("numShufflePartitions", width) == width
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 40
