@@ -128,7 +128,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return pd.DataFrame({"indices": [model.indices.astype("<i8").tobytes()],
                              "weights": [model.weights.astype("<f4").tobytes()], "bias": [model.bias]})
 
-    fitted = (texts.join(chosen, "key").select("text", "label").mapInPandas(extract, "label int, found binary")
+    fitted = (texts.join(F.broadcast(chosen), "key").select("text", "label").mapInPandas(extract, "label int, found binary")
               .groupBy().applyInPandas(learn, "indices binary, weights binary, bias double").collect())
     if not fitted:
         return Model(np.zeros(0, np.int64), np.zeros(0, np.float32), 0.0)
