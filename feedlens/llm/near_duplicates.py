@@ -1,10 +1,14 @@
 """Near duplicates: an exact join of texts on the Jaccard similarity of their word shingles.
 
-Texts with equal sets are joined first and one stands for all. Of two similar sets, the
-starts (prefixes) share a shingle if both are ordered alike, here rare shingles first. A
-shared rare shingle makes two texts candidates. Where prefixes reach into the frequent
-shingles they are made longer, so that similar texts share many, and pairs of shingles are
-indexed: shingles are dealt into fewer buckets than are shared, so one bucket holds two.
+Texts with equal sets are joined first and one stands for all. Every set is ordered alike, rare
+shingles first, so the first shingle that two similar sets share lies in the starts (prefixes)
+of both. It is indexed alone if it is rare. Of frequent shingles, those that many texts hold,
+short texts index pairs instead: the first two that similar sets share lie in prefixes that are
+one longer. In long texts such pairs would be too many, and single shingles are enough.
+
+Each entry of the index tells how much of its set lies behind it. Two sets whose first common
+shingle this is can share no more than the smaller remainder, which rules out most texts that
+have but a passage in common.
 
 The members of a key are first compared with the smallest one only, which joins most copies
 in as many comparisons as there are members. Those that are then still in different components
@@ -29,13 +33,16 @@ from feedlens.operators.common import broadcast_if_small
 SIMILARITY = 75  # per cent
 # Shingles are counted in classes of about this many; the table of classes that every task
 # gets has at most 2**MAX_CLASS_BITS bytes.
-CLASS_SIZE = 16
-MAX_CLASS_BITS = 24
+CLASS_SIZE = 32
+MAX_CLASS_BITS = 22
 COUNTS_PER_ROW = 1 << 14
 # A class's level rises by two with each doubling above the average count. From FREQUENT on
 # its shingles are indexed in pairs, and their keys are spread over SALTS groups.
 FREQUENT = 8
 SALTS = 64
+# Sets up to this size are short. Similar sets can lie on both sides of the limit, so those near
+# it are indexed in both ways.
+SHORT = 128
 # Ids of candidates are sent to the scan of the texts up to this number, else joined.
 MAX_SENT_IDS = 1_000_000
 
@@ -51,31 +58,24 @@ def classes(shingles: np.ndarray, bits: int) -> np.ndarray:
     return (shingles >> U(64 - bits)).astype(np.int64)
 
 
-def index_keys(shingles: np.ndarray, levels: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of one set: single shingles below the frequent level, and pairs above it."""
-    prefix = len(shingles) - needed(len(shingles)) + 1
-    spare = min(prefix, len(shingles) - prefix)
+def index_keys(shingles: np.ndarray, levels: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(keys, often, left) of one set: its index keys, whether a key is made of frequent shingles,
+    and how many shingles the set can share with another if this is the first key of both."""
+    size = len(shingles)
+    prefix = size - needed(size) + 1
     level = levels[classes(shingles, bits)]
-    order = np.argsort(level, kind="stable")[:prefix + spare]
-    rare = int(np.searchsorted(level[order], FREQUENT))
-    if rare >= prefix or spare == 0:
-        return shingles[order[:prefix]], shingles[:0]
-    # Similar texts share over ``spare`` shingles of these prefixes. Their sizes, and so their
-    # numbers of buckets, differ by one power of two at most; half as many serve both.
-    return shingles[order[:rare]], pair_keys(shingles[order[rare:]], max(1, (1 << spare.bit_length()) // 4))
-
-
-def pair_keys(chosen: np.ndarray, buckets: int) -> np.ndarray:
-    """Hashes of all pairs of shingles that fall in the same bucket."""
-    at = (mixed(chosen) % U(buckets)).astype(np.int64)
-    order = np.argsort(at, kind="stable")
-    chosen, at = chosen[order], at[order]
-    keys = [chosen[:0]]
-    for gap in range(1, int(np.bincount(at, minlength=1).max())):
-        same = at[gap:] == at[:-gap]
-        one, other = chosen[:-gap][same], chosen[gap:][same]
-        keys.append(mixed(np.minimum(one, other) * U(0x9E3779B97F4A7C15) + np.maximum(one, other)))
-    return np.concatenate(keys)
+    order = np.argsort(level, kind="stable")[:prefix + 1]
+    rare = min(prefix, int(np.searchsorted(level[order], FREQUENT)))
+    alone = prefix if 100 * size > SIMILARITY * SHORT else rare
+    places = np.arange(alone)
+    keys, often, left = [shingles[order[:alone]]], [places >= rare], [size - places]
+    if SIMILARITY * size <= 100 * SHORT:
+        frequent = order[rare:]
+        one, other = np.triu_indices(len(frequent), 1)
+        keys.append(mixed(shingles[frequent[one]] * U(0x9E3779B97F4A7C15) + shingles[frequent[other]]))
+        often.append(np.ones(len(one), bool))
+        left.append(size - rare - other + 1)
+    return np.concatenate(keys), np.concatenate(often), np.concatenate(left)
 
 
 def similar(one: np.ndarray, other: np.ndarray) -> bool:
@@ -121,7 +121,7 @@ def set_sizes(measured: DataFrame) -> DataFrame:
         "id", "size", F.when(F.col("size") > 0, F.col("copy_of")).otherwise(F.col("id")).alias("copy_of"))
 
 
-def class_levels(texts: DataFrame, bits: int) -> np.ndarray:
+def class_levels(texts: DataFrame, bits: int, average: float) -> np.ndarray:
     """How frequent the shingles of each class are among all texts, as small numbers.
 
     A task reports 255 for larger counts of its own, which leaves such a class frequent.
@@ -137,7 +137,7 @@ def class_levels(texts: DataFrame, bits: int) -> np.ndarray:
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(x, np.uint8).astype(np.int64) for x in rows.counts)
-        level = np.floor(2 * np.log2(np.maximum(total / CLASS_SIZE, 1)))
+        level = np.floor(2 * np.log2(np.maximum(total / average, 1)))
         return pd.DataFrame({"at": [rows["at"][0]], "levels": [level.astype(np.uint8).tobytes()]})
 
     rows = (texts.mapInPandas(count, "at long, counts binary").groupBy("at")
@@ -147,25 +147,23 @@ def class_levels(texts: DataFrame, bits: int) -> np.ndarray:
 
 
 def index(texts: DataFrame, levels: np.ndarray, bits: int) -> DataFrame:
-    """(key, often, id): the index entries of every text."""
+    """(key, often, id, size, left): the index entries of every text, see :func:`index_keys`."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def entries(batches):
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.iloc[at:at + 100]
-                keys, often, ids = [], [], []
-                for name, own in zip(part.id, shingle_sets(part.text.tolist())):
-                    if len(own):
-                        single, paired = index_keys(own, shared.value, bits)
-                        keys += [single, paired]
-                        often += [np.zeros(len(single), bool), np.ones(len(paired), bool)]
-                        ids.append(np.full(len(single) + len(paired), name))
-                if keys:
+                found = [(name, len(own), *index_keys(own, shared.value, bits))
+                         for name, own in zip(part.id, shingle_sets(part.text.tolist())) if len(own)]
+                if found:
+                    ids, sizes, keys, often, left = zip(*found)
+                    counts = [len(x) for x in keys]
                     yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "often": np.concatenate(often),
-                                        "id": np.concatenate(ids)})
+                                        "id": np.repeat(ids, counts), "size": np.repeat(sizes, counts),
+                                        "left": np.concatenate(left)})
 
-    return texts.mapInPandas(entries, "key long, often boolean, id long")
+    return texts.mapInPandas(entries, "key long, often boolean, id long, size int, left int")
 
 
 def verified(texts: DataFrame, pairs: DataFrame, measured: DataFrame) -> DataFrame:
@@ -178,17 +176,19 @@ def verified(texts: DataFrame, pairs: DataFrame, measured: DataFrame) -> DataFra
         for batch in batches:
             yield batch.loc[list(map(may_be_similar, batch.one, batch.other, batch.size_a, batch.size_b)), ["a", "b"]]
 
-    bitmaps = measured.select("id", "size", "sketch").dropDuplicates(["id"])
+    def of_pairs(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        return rows.join(broadcast_if_small(ids, MAX_SENT_IDS), "id")
+
+    bitmaps = of_pairs(measured, pairs).select("id", "size", "sketch")
     pairs = stored(pairs.join(bitmaps.toDF("a", "size_a", "one"), "a").join(bitmaps.toDF("b", "size_b", "other"), "b")
-                   .mapInPandas(screen, "a long, b long"), "similar-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+                   .mapInPandas(screen, "a long, b long").distinct(), "similar-pairs")
 
     def to_sets(batches):
         for batch in batches:
             yield pd.DataFrame({"id": batch.id, "shingles": [x.tobytes() for x in shingle_sets(batch.text.tolist())]})
 
-    sets = texts.join(broadcast_if_small(ids, MAX_SENT_IDS), "id").select("id", "text").mapInPandas(
-        to_sets, "id long, shingles binary")
+    sets = of_pairs(texts, pairs).select("id", "text").mapInPandas(to_sets, "id long, shingles binary")
 
     def compare(batches):
         for batch in batches:
@@ -200,30 +200,44 @@ def verified(texts: DataFrame, pairs: DataFrame, measured: DataFrame) -> DataFra
     return stored(both.select("a", "b", "one", "other").mapInPandas(compare, "a long, b long"), "similar-texts")
 
 
-def fitting() -> Column:
-    """Whether two sizes can belong to similar sets."""
-    return 100 * F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
+def shareable(size_a: Column, left_a: Column, size_b: Column, left_b: Column) -> Column:
+    """Whether two sets can be similar if the key of these entries is the first that they share."""
+    shared = F.least(left_a, left_b)
+    return 100 * shared >= SIMILARITY * (size_a + size_b - shared)
 
 
-def open_members(members: DataFrame, grouped: DataFrame) -> DataFrame:
-    """(key, id, size, component) of the members of keys that reach into several components.
+def first_pairs(members: DataFrame) -> DataFrame:
+    """(a, b) pairs of each member of a key with the member that leads its part of the key, and
+    of these leaders with the first of them."""
+    leaders = members.where("often").select("key", "head").distinct()
+    tops = leaders.groupBy("key").agg(F.min("head").alias("top"))
+    return (members.select("head", F.struct("id", "size", "left").alias("other"))
+            .union(leaders.join(tops, "key").select("top", "head")).where("head.id <> other.id")
+            .where(shareable(F.col("head.size"), F.col("head.left"), F.col("other.size"), F.col("other.left")))
+            .select(F.least("head.id", "other.id").alias("a"), F.greatest("head.id", "other.id").alias("b")).distinct())
 
-    Of keys with the same members, such as the shingles of one passage, one is kept.
-    """
-    placed = (members.select("key", "id", "size").distinct().join(grouped.withColumnRenamed("node", "id"), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")))
-    keys = placed.groupBy("key").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("count"),
-        F.bit_xor(F.xxhash64("id")).alias("one"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("other"))
-    chosen = keys.where("low < high").groupBy("count", "one", "other").agg(F.min("key").alias("key"))
-    return stored(placed.join(chosen.select("key"), "key").select("key", "id", "size", "component"), "open-keys")
 
+def cross_pairs(members: DataFrame, grouped: DataFrame, compared: DataFrame) -> DataFrame:
+    """The new (a, b) pairs of members of the same key that lie in different components.
 
-def cross_pairs(members: DataFrame, compared: DataFrame) -> DataFrame:
-    """The new (a, b) pairs of members of the same key that lie in different components."""
-    one, other = (members.toDF("key", f"{n}", f"size_{n}", f"component_{n}") for n in "ab")
-    return (one.join(other, "key").where("a < b and component_a <> component_b").where(fitting())
-            .select("a", "b").distinct().join(compared, ["a", "b"], "left_anti"))
+    One of the two is always outside the component that most members of the key belong to, and
+    the smaller set has enough of its shingles left to be similar to one of its own size.
+    """
+    placed = (members.join(grouped.withColumnRenamed("node", "id"), "id", "left")
+              .select("key", "id", "size", "left", F.coalesce("component", "id").alias("component"),
+                      ((100 + SIMILARITY) * F.col("left") >= 2 * SIMILARITY * F.col("size")).alias("starts")))
+    parts = placed.groupBy("key", "component").agg(F.count("*").alias("count"), F.max("starts").alias("starts"))
+    keys = parts.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"),
+                                    F.max("starts").alias("used")).where("parts > 1 and used")
+    placed = stored(placed.join(keys.select("key", "main"), "key")
+                    .withColumn("outside", F.col("component") != F.col("main")).drop("main"), "open-keys")
+    smaller = placed.where("starts")
+    pairs = [one.alias("x").join(other.alias("y"), "key")
+             .where("x.size <= y.size and x.component <> y.component")
+             .where(shareable(F.col("x.size"), F.col("x.left"), F.col("y.size"), F.col("y.left")))
+             .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
+             for one, other in [(smaller.where("outside"), placed), (smaller.where("not outside"), placed.where("outside"))]]
+    return pairs[0].union(pairs[1]).distinct().join(compared, ["a", "b"], "left_anti")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -239,31 +253,23 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = docs.select(F.col(key).cast("long").alias("id"), text_or_empty(text).alias("text"))
     measured = stored(measured_sets(texts), "shingle-sets")
     sizes = stored(set_sizes(measured), "set-sizes")
+    copies = sizes.groupBy("id").agg(F.max("copy_of").alias("copy_of")).where("copy_of < id").select("id")
+    originals = texts.where("id is not null").join(broadcast_if_small(copies, MAX_SENT_IDS), "id", "left_anti")
     total = sizes.agg(F.sum("size")).first()[0] or 0
     bits = min(MAX_CLASS_BITS, max(10, math.ceil(math.log2(max(1, total / CLASS_SIZE)))))
 
-    entries = index(texts, class_levels(texts, bits), bits)
-    salted = entries.withColumn("salt", F.when(F.col("often"), F.pmod(F.hash("id"), F.lit(SALTS))).otherwise(-1))
+    entries = index(originals, class_levels(originals, bits, max(1, total / (1 << bits))), bits)
+    salt = F.when(F.col("often"), F.pmod(F.hash("id"), F.lit(SALTS))).otherwise(-1)
     group = Window.partitionBy("key", "salt")
-    members = salted.withColumns({"least": F.min("id").over(group), "most": F.max("id").over(group)})
-    members = members.where("often or least < most").select("key", "often", "id", "least")
-    originals = sizes.where("size > 0").select("id", "size", "copy_of")
-    least = originals.select(F.col("id").alias("least"), F.col("copy_of").alias("head"))
-    members = stored(members.join(originals, "id").join(least, "least").select(
-        "key", "often", F.col("copy_of").alias("id"), "size", "head").distinct(), "shared-shingles")
-
-    size_of = originals.select("id", "size")
-    heads = members.where("often").select("key", "head").distinct()
-    tops = heads.groupBy("key").agg(F.min("head").alias("top"))
-    first = (members.select("head", "id")
-             .union(heads.join(tops, "key").select("top", "head")).toDF("a", "b").where("a <> b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-             .join(size_of.toDF("a", "size_a"), "a").join(size_of.toDF("b", "size_b"), "b").where(fitting()))
-    first = stored(first.select("a", "b"), "first-pairs")
+    members = stored(entries.withColumn("salt", salt)
+                     .withColumns({"head": F.min(F.struct("id", "size", "left")).over(group), "most": F.max("id").over(group)})
+                     .where("often or head.id < most").drop("salt", "most"), "shared-shingles")
+
+    first = stored(first_pairs(members), "first-pairs")
     links = verified(texts, first, measured)
     grouped = components(links)
 
-    rest = cross_pairs(open_members(members, grouped), first)
+    rest = cross_pairs(members, grouped, first)
     more = verified(texts, rest, measured)
     if not more.isEmpty():
         grouped = components(links.union(more))

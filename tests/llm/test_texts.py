@@ -68,6 +68,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.near_duplicates(docs_of(spark, [])).count() == 0
 
 
+def test_near_duplicates_stay_exact_when_all_shingles_count_as_frequent(spark, monkeypatch):
+    rows = copies(random.Random(5), groups=30)
+    monkeypatch.setattr(near_duplicates, "FREQUENT", 0)
+    monkeypatch.setattr(near_duplicates, "SHORT", 40)
+    found = near_duplicates.near_duplicates(docs_of(spark, rows)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(rows)
+
+
 def test_similar_sets_share_a_key_at_any_level_of_frequency():
     pick = np.random.default_rng(3)
     for _ in range(400):
@@ -78,8 +86,13 @@ def test_similar_sets_share_a_key_at_any_level_of_frequency():
         if not near_duplicates.similar(np.sort(one), np.sort(other)):
             continue
         levels = pick.integers(0, 16, 1 << 10).astype(np.uint8) if size % 2 else np.full(1 << 10, 12, np.uint8)
-        keys = [set(np.concatenate(near_duplicates.index_keys(np.sort(x), levels, 10)).tolist()) for x in (one, other)]
-        assert keys[0] & keys[1] or set(one.tolist()) == set(other.tolist())
+        left = []
+        for own in (one, other):
+            keys, _, behind = near_duplicates.index_keys(np.sort(own), levels, 10)
+            left.append(dict(zip(keys.tolist(), behind.tolist())))
+        both = len(set(one.tolist()) & set(other.tolist()))
+        assert (any(min(left[0][key], left[1][key]) >= both for key in left[0].keys() & left[1].keys())
+                or set(one.tolist()) == set(other.tolist()))
         bitmaps = [near_duplicates.sketch(x) for x in (one, other)]
         assert near_duplicates.may_be_similar(*bitmaps, len(one), len(other))
 
