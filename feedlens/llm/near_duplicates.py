@@ -269,7 +269,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = verified(texts, first, measured)
     grouped = components(links)
 
-    rest = cross_pairs(members, grouped, first)
+    rest = stored(cross_pairs(members, grouped, first), "cross-pairs")
     more = verified(texts, rest, measured)
     if not more.isEmpty():
         grouped = components(links.union(more))
