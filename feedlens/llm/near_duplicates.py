@@ -10,9 +10,10 @@ Each entry of the index tells how much of its set lies behind it. Two sets whose
 shingle this is can share no more than the smaller remainder, which rules out most texts that
 have but a passage in common.
 
-The members of a key are first compared with the smallest one only, which joins most copies
-in as many comparisons as there are members. Those that are then still in different components
-are compared with each other, so no link between components is lost.
+The members of a key are first compared with one of them only. A frequent key is split into
+groups for this, differently from key to key, so that a text meets several others and a large
+group of copies joins up in a few comparisons for each. Those that are then still in different
+components are compared with each other, so no link between components is lost.
 """
 
 from __future__ import annotations
@@ -37,12 +38,18 @@ CLASS_SIZE = 32
 MAX_CLASS_BITS = 22
 COUNTS_PER_ROW = 1 << 14
 # A class's level rises by two with each doubling above the average count. From FREQUENT on
-# its shingles are indexed in pairs, and their keys are spread over SALTS groups.
+# its shingles are indexed in pairs, and their keys are spread over SALTS groups in one of
+# SPREADS ways.
 FREQUENT = 8
 SALTS = 64
+SPREADS = 8
+# So many earlier keys of a set are looked at to tell whether two sets have met before.
+EARLIER_KEYS = 8
 # Sets up to this size are short. Similar sets can lie on both sides of the limit, so those near
 # it are indexed in both ways.
 SHORT = 128
+# A set's parities: for each of 512 groups of shingles, whether the set has an odd number of them.
+PARITIES = [f"parities{n}" for n in range(8)]
 # Ids of candidates are sent to the scan of the texts up to this number, else joined.
 MAX_SENT_IDS = 1_000_000
 
@@ -102,16 +109,28 @@ def may_be_similar(one: bytes, other: bytes, size_one: int, size_other: int) ->
     return 100 * shared >= SIMILARITY * (size_one + size_other - shared)
 
 
+def mark(shingles: np.ndarray) -> int:
+    """Tells apart the sets of texts that have the same id."""
+    return int(shingles.sum().astype(np.uint32).view(np.int32))
+
+
+def parities(shingles: np.ndarray) -> np.ndarray:
+    odd = np.bincount((shingles & U(64 * len(PARITIES) - 1)).astype(np.int64), minlength=64 * len(PARITIES)) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def measured_sets(texts: DataFrame) -> DataFrame:
-    """(id, size, digest, sketch) of each text's set."""
+    """(id, size, digest, sketch, mark) and the parities of each text's set."""
     def measure(batches):
         for batch in batches:
             sets = shingle_sets(batch.text.tolist())
             yield pd.DataFrame({"id": batch.id, "size": [len(x) for x in sets],
                                 "digest": [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets],
-                               "sketch": [sketch(x) for x in sets]})
+                               "sketch": [sketch(x) for x in sets], "mark": [mark(x) for x in sets],
+                               **dict(zip(PARITIES, np.array([parities(x) for x in sets]).reshape(-1, len(PARITIES)).T))})
 
-    return texts.mapInPandas(measure, "id long, size long, digest binary, sketch binary")
+    return texts.mapInPandas(measure, "id long, size long, digest binary, sketch binary, mark int, "
+                             + ", ".join(f"{name} long" for name in PARITIES))
 
 
 def set_sizes(measured: DataFrame) -> DataFrame:
@@ -147,23 +166,24 @@ def class_levels(texts: DataFrame, bits: int, average: float) -> np.ndarray:
 
 
 def index(texts: DataFrame, levels: np.ndarray, bits: int) -> DataFrame:
-    """(key, often, id, size, left): the index entries of every text, see :func:`index_keys`."""
+    """(key, often, id, size, left, mark): the index entries of every text, see :func:`index_keys`."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
     def entries(batches):
         for batch in batches:
             for at in range(0, len(batch), 100):
                 part = batch.iloc[at:at + 100]
-                found = [(name, len(own), *index_keys(own, shared.value, bits))
+                found = [(name, len(own), mark(own), *index_keys(own, shared.value, bits))
                          for name, own in zip(part.id, shingle_sets(part.text.tolist())) if len(own)]
                 if found:
-                    ids, sizes, keys, often, left = zip(*found)
+                    ids, sizes, marks, keys, often, left = zip(*found)
                     counts = [len(x) for x in keys]
                     yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "often": np.concatenate(often),
                                         "id": np.repeat(ids, counts), "size": np.repeat(sizes, counts),
-                                        "left": np.concatenate(left)})
+                                        "left": np.concatenate(left),
+                                        "mark": np.repeat(marks, counts)})
 
-    return texts.mapInPandas(entries, "key long, often boolean, id long, size int, left int")
+    return texts.mapInPandas(entries, "key long, often boolean, id long, size int, left int, mark int")
 
 
 def verified(texts: DataFrame, pairs: DataFrame, measured: DataFrame) -> DataFrame:
@@ -206,6 +226,14 @@ def shareable(size_a: Column, left_a: Column, size_b: Column, left_b: Column) ->
     return 100 * shared >= SIMILARITY * (size_a + size_b - shared)
 
 
+def close(one: str, other: str) -> Column:
+    """Whether two sets can be similar by their parities: where these differ, one of the sets has
+    a shingle that the other lacks."""
+    apart = sum((F.bit_count(F.col(f"{one}.{name}").bitwiseXOR(F.col(f"{other}.{name}"))) for name in PARITIES), F.lit(0))
+    sizes = F.col(f"{one}.size") + F.col(f"{other}.size")
+    return (100 + SIMILARITY) * (sizes - apart) >= 2 * SIMILARITY * sizes
+
+
 def first_pairs(members: DataFrame) -> DataFrame:
     """(a, b) pairs of each member of a key with the member that leads its part of the key, and
     of these leaders with the first of them."""
@@ -217,24 +245,30 @@ def first_pairs(members: DataFrame) -> DataFrame:
             .select(F.least("head.id", "other.id").alias("a"), F.greatest("head.id", "other.id").alias("b")).distinct())
 
 
-def cross_pairs(members: DataFrame, grouped: DataFrame, compared: DataFrame) -> DataFrame:
+def cross_pairs(members: DataFrame, grouped: DataFrame, compared: DataFrame, measured: DataFrame) -> DataFrame:
     """The new (a, b) pairs of members of the same key that lie in different components.
 
     One of the two is always outside the component that most members of the key belong to, and
-    the smaller set has enough of its shingles left to be similar to one of its own size.
+    the smaller set has enough of its shingles left to be similar to one of its own size. Copies
+    share many keys. A pair counts at the first of them alone, where the bounds hold: it is left
+    out where both sets have a common key among those just before.
     """
     placed = (members.join(grouped.withColumnRenamed("node", "id"), "id", "left")
-              .select("key", "id", "size", "left", F.coalesce("component", "id").alias("component"),
+              .select("key", "id", "mark", "size", "left", F.coalesce("component", "id").alias("component"),
                       ((100 + SIMILARITY) * F.col("left") >= 2 * SIMILARITY * F.col("size")).alias("starts")))
     parts = placed.groupBy("key", "component").agg(F.count("*").alias("count"), F.max("starts").alias("starts"))
     keys = parts.groupBy("key").agg(F.max_by("component", "count").alias("main"), F.count("*").alias("parts"),
                                     F.max("starts").alias("used")).where("parts > 1 and used")
     placed = stored(placed.join(keys.select("key", "main"), "key")
                     .withColumn("outside", F.col("component") != F.col("main")).drop("main"), "open-keys")
+    before = Window.partitionBy("id", "mark").orderBy(F.desc("left"), "key").rowsBetween(-EARLIER_KEYS, -1)
+    told = measured.select("id", "mark", *PARITIES).dropDuplicates(["id", "mark"])
+    placed = stored(placed.join(told, ["id", "mark"]).withColumn("earlier", F.collect_list("key").over(before)), "ordered-keys")
     smaller = placed.where("starts")
     pairs = [one.alias("x").join(other.alias("y"), "key")
              .where("x.size <= y.size and x.component <> y.component")
              .where(shareable(F.col("x.size"), F.col("x.left"), F.col("y.size"), F.col("y.left")))
+             .where(close("x", "y") & ~F.arrays_overlap("x.earlier", "y.earlier"))
              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b"))
              for one, other in [(smaller.where("outside"), placed), (smaller.where("not outside"), placed.where("outside"))]]
     return pairs[0].union(pairs[1]).distinct().join(compared, ["a", "b"], "left_anti")
@@ -259,7 +293,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     bits = min(MAX_CLASS_BITS, max(10, math.ceil(math.log2(max(1, total / CLASS_SIZE)))))
 
     entries = index(originals, class_levels(originals, bits, max(1, total / (1 << bits))), bits)
-    salt = F.when(F.col("often"), F.pmod(F.hash("id"), F.lit(SALTS))).otherwise(-1)
+    salt = F.when(F.col("often"), F.pmod(F.hash("id", F.pmod("key", F.lit(SPREADS))), F.lit(SALTS))).otherwise(-1)
     group = Window.partitionBy("key", "salt")
     members = stored(entries.withColumn("salt", salt)
                      .withColumns({"head": F.min(F.struct("id", "size", "left")).over(group), "most": F.max("id").over(group)})
@@ -269,7 +303,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     links = verified(texts, first, measured)
     grouped = components(links)
 
-    rest = stored(cross_pairs(members, grouped, first), "cross-pairs")
+    rest = stored(cross_pairs(members, grouped, first, measured), "cross-pairs")
     more = verified(texts, rest, measured)
     if not more.isEmpty():
         grouped = components(links.union(more))
