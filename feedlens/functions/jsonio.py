@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,9 +19,13 @@ def encode_json(record) -> Column:
 
 def is_complete_json(text) -> Column:
     """True when the whole text is one valid JSON value. The JSON decoder alone keeps
-    fields it read before a cut-off (partial results), so decoders check this first."""
+    fields it read before a cut-off (partial results), so decoders check this first. An
+    object may repeat a key, which this session's JSON values must then allow too. Text
+    after the value is found by making it the first of an array's two items."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col(text) if isinstance(text, str) else text
-    return F.try_parse_json(text).isNotNull()
+    pair = F.concat(F.lit("["), text, F.lit(",0]"))
+    return F.try_parse_json(text).isNotNull() & F.coalesce(F.json_array_length(pair) == 2, F.lit(False))
 
 
 def decode_json(payload, schema: StructType) -> Column:

@@ -84,7 +84,7 @@ def quarantine_reasons(decoded: DataFrame) -> DataFrame:
     most common first. Reasons: 'not_json', 'not_object', 'no_data', 'no_id',
     'bad_created_at'."""
     parsed = F.try_parse_json(F.col("body"))
-    reason = (F.when(parsed.isNull(), F.lit("not_json"))
+    reason = (F.when(~is_complete_json("body"), F.lit("not_json"))
               .when(~F.schema_of_variant(parsed).startswith("OBJECT"), F.lit("not_object"))
               .when(~F.col("has_data"), F.lit("no_data"))
               .when(F.col("id").isNull(), F.lit("no_id"))

@@ -20,8 +20,10 @@ GEO_SQL = "place.name IS NOT NULL AND place.name <> 'null'"
 
 def post_corpus_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Posts read with the declared nested schema (absent fields null), registered as
-    the SQL view ``posts``, and their global counts computed in SQL over that view."""
+    the SQL view ``posts``, and their global counts computed in SQL over that view. The
+    views and their columns are listed in the view ``registered_columns``."""
     register_tables(spark, tables_dir, ["posts"])
+    describe_tables(spark, ["posts"]).createOrReplaceTempView("registered_columns")
     return spark.sql("""
         WITH p AS (SELECT DISTINCT _id, retweeted_status IS NULL AS original,
                           place.name AS place_name

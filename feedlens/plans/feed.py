@@ -12,9 +12,9 @@ from feedlens.operators.words import token_counts
 from feedlens.sources.streams import table_stream
 from feedlens.sources.tables import read_table
 from feedlens.streaming.feed import FeedIngest, accepted_stream, read_accepted
-from feedlens.streaming.results import StreamRun, run_complete, run_upsert
+from feedlens.streaming.results import StreamRun, run_closed_windows, run_complete
 from feedlens.streaming.runner import run_to_completion
-from feedlens.streaming.sinks import archive_by_hour
+from feedlens.streaming.sinks import archive_by_hour, read_complete, running_totals
 
 
 def feed_created_at_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,15 +174,26 @@ def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One replayable source (the accepted table) feeding two sinks, each with its own
     checkpoint: the hourly archive and the trending-words analysis. Reports what
     each sink received."""
-    from feedlens.streaming.runner import fan_out
     run = run_ingest(spark, tables_dir)
+    return deliver_posts(spark, run)
+
+
+def analysed_trends(spark: SparkSession, run: StreamRun) -> DataFrame | None:
+    """The ranking that the analysis sink of :func:`deliver_posts` stored last."""
+    return read_complete(spark, f"{run.folder}/analysis_ranking")
+
+
+def deliver_posts(spark: SparkSession, run: StreamRun, k: int = 10) -> DataFrame:
+    """Deliver what an intake accepted since the last call to the archive and to the analysis,
+    which adds each batch to its stored token totals and ranks them anew."""
+    from feedlens.streaming.runner import fan_out
     accepted = f"{run.folder}/accepted"
     archive, receipts = f"{run.folder}/archive", f"{run.folder}/analysis_receipts"
 
     def analyse(batch: DataFrame, batch_id: int) -> None:
         batch.select("id").write.mode("overwrite").parquet(f"{receipts}/batch_id={batch_id}")
-        (token_counts(batch).write.mode("overwrite")
-         .parquet(f"{run.folder}/analysis_counts/batch_id={batch_id}"))
+        totals = running_totals(token_counts(batch), batch_id, f"{run.folder}/analysis_totals", "token")
+        _rank_tokens(k)(totals).write.mode("overwrite").parquet(f"{run.folder}/analysis_ranking/batch_id={batch_id}")
 
     sinks = {
         "archive": lambda stream, ck: archive_by_hour(stream, archive, ck),
@@ -216,9 +227,14 @@ SELECT 'analysis', count(*), 0::BIGINT FROM ({_ACCEPTED_SQL}) b
 
 
 def _labelled_stream(spark: SparkSession, tables_dir: str, run: StreamRun) -> DataFrame:
-    posts = accepted_stream(spark, f"{run.folder}/accepted").select("id", "created_at", "text")
-    return cleaning.label_sentiment(posts, read_table(spark, tables_dir, "lexicon"),
-                                    read_table(spark, tables_dir, "stop_words"), key="id")
+    """The accepted posts with their labels as a stream. They are labelled and stored first, so
+    the lexicon and the stop words may be of any size, which takes joins that streams lack."""
+    posts = read_accepted(spark, f"{run.folder}/accepted").select("id", "created_at", "text")
+    labelled = cleaning.label_sentiment(posts, read_table(spark, tables_dir, "lexicon"),
+                                        read_table(spark, tables_dir, "stop_words"), key="id")
+    labelled = labelled.select("id", "created_at", "label")
+    labelled.write.parquet(f"{run.folder}/labelled")
+    return spark.readStream.schema(labelled.schema).parquet(f"{run.folder}/labelled")
 
 
 def _window_rows(counts: DataFrame) -> DataFrame:
@@ -239,13 +255,12 @@ def sentiment_windows(spark: SparkSession, tables_dir: str, size: str = "90 seco
 def watermarked_sentiment_windows(spark: SparkSession, tables_dir: str, size: str = "90 seconds",
                                   slide: str = "5 seconds", delay: str = "60 seconds") -> DataFrame:
     """Label counts per window with bounded state: the watermark closes windows and
-    releases their state; posts later than the watermark are dropped. Each batch's
-    changed windows are upserted into a stored table (update mode)."""
+    releases their state; posts later than the watermark are dropped. Each window is
+    stored once, when it has closed; those still open at the end of input follow then."""
     run = run_ingest(spark, tables_dir)
     labelled = _labelled_stream(spark, tables_dir, run).withWatermark("created_at", delay)
     counts = labelled.groupBy(F.window("created_at", size, slide).alias("w"), "label").count()
-    stored = run_upsert(spark, _window_rows(counts), "watermarked_sentiment_windows",
-                        ["window_start", "window_end", "label"])
+    stored = _window_rows(run_closed_windows(spark, counts, "watermarked_sentiment_windows"))
     return stored.orderBy(F.col("window_start"), F.col("count").desc(), F.col("label"))
 
 

@@ -45,6 +45,26 @@ def run_append(spark: SparkSession, stream: DataFrame, purpose: str,
     return spark.read.schema(stream.schema).parquet(run.out)
 
 
+def run_closed_windows(spark: SparkSession, counts: DataFrame, purpose: str,
+                       run: StreamRun | None = None) -> DataFrame:
+    """Run a watermarked aggregate that stores each window once it has closed, and return these
+    and the windows still open at the end of input, which are read from the query's state. A
+    later run of the same query goes on with the open ones."""
+    run = run or StreamRun(spark, purpose)
+    closed = run_append(spark, counts, purpose, run)
+    if not has_state(spark, run.checkpoint):
+        return closed
+    state = spark.read.format("statestore").load(run.checkpoint).select("key.*", "value.*")
+    return closed.union(state.toDF(*counts.columns))
+
+
+def has_state(spark: SparkSession, checkpoint: str) -> bool:
+    """Whether a stateful query with this checkpoint has finished a batch."""
+    jvm = spark.sparkContext._jvm
+    commits = jvm.org.apache.hadoop.fs.Path(f"{checkpoint}/commits/0")
+    return commits.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(commits)
+
+
 def run_complete(spark: SparkSession, stream: DataFrame, purpose: str, transform=None,
                  run: StreamRun | None = None, schema=None) -> DataFrame:
     """Run an aggregate in complete mode and return the final result table."""

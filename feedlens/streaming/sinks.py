@@ -63,6 +63,19 @@ def complete_table_sink(stream: DataFrame, path: str, checkpoint: str,
             .foreachBatch(write))
 
 
+def running_totals(counts: DataFrame, batch_id: int, path: str, key: str) -> DataFrame:
+    """Add one micro-batch's ``count`` of each ``key`` to the totals after the batch before it,
+    store them in the batch's own folder of ``path`` and return them. A replayed batch starts
+    from the same totals again."""
+    spark = counts.sparkSession
+    counts = counts.select(key, "count")
+    if batch_id > 0:
+        earlier = spark.read.schema(counts.schema).parquet(f"{path}/batch_id={batch_id - 1}")
+        counts = counts.union(earlier).groupBy(key).agg(F.sum("count").alias("count"))
+    counts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    return spark.read.schema(counts.schema).parquet(f"{path}/batch_id={batch_id}")
+
+
 def latest_batch_folder(spark: SparkSession, path: str) -> str | None:
     """The ``batch_id=`` folder of ``path`` with the highest id whose write completed."""
     jvm = spark.sparkContext._jvm

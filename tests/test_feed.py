@@ -152,3 +152,52 @@ def test_archive_folders_are_in_utc_in_any_session(spark, scratch):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert "/year=26/month=03/day=08/hour=02/" in path
+
+
+def test_body_that_repeats_a_key_is_accepted(spark):
+    # A made-up record; JSON allows an object to repeat a key.
+    repeated = body("1").replace('"lang": "en"', '"lang": "en", "lang": "en"')
+    assert [r.id for r in feed.ingest_batch(records(spark, [repeated])).collect()] == ["1"]
+    assert feed.quarantine_reasons(feed.decode_envelopes(records(spark, [repeated, '{"a": 1} x', '{"a": 1, "a"']))
+                                   ).first().records == 2
+
+
+def test_each_sink_goes_on_where_it_stopped_and_ranks_all_posts(spark, scratch):
+    from feedlens.plans.feed import analysed_trends, deliver_posts
+    from feedlens.streaming.results import StreamRun
+    run = StreamRun(spark, "fan-out", f"{scratch}/run")
+    landing = f"{scratch}/landing"
+    batches = [[body("1", text="red blue"), body("2", text="red")], [body("3", text="blue blue"), body("4", text="green")]]
+    for n, bodies in enumerate(batches):
+        _write_batch(spark, landing, str(n), bodies, 2 * n)
+        stream = file_stream(spark, landing, FEED_ENVELOPE_RECORD, "parquet", recursiveFileLookup="true")
+        FeedIngest(spark, f"{run.folder}/accepted", f"{run.folder}/quarantine").run(stream, run.checkpoint)
+        for _ in range(2):
+            report = {tuple(r) for r in deliver_posts(spark, run).collect()}
+            assert report == {("archive", 2 * n + 2, 0), ("analysis", 2 * n + 2, 0)}
+    assert [tuple(r) for r in analysed_trends(spark, run).orderBy("rank").collect()] == [
+        (1, "BLUE", 3), (2, "RED", 2), (3, "GREEN", 1)]
+
+
+def test_windows_are_stored_once_and_only_when_closed(spark, scratch):
+    from feedlens.streaming.results import StreamRun, run_closed_windows
+    run = StreamRun(spark, "windows", f"{scratch}/run")
+    seen = []
+    for n, seconds in enumerate([[0, 5, 30], [100, 101], [1000]]):
+        rows = spark.createDataFrame([(x,) for x in seconds], "s long")
+        rows.select(F.timestamp_seconds("s").alias("t")).coalesce(1).write.parquet(f"{scratch}/in/{n}")
+        posts = spark.readStream.schema("t timestamp").option("recursiveFileLookup", "true").parquet(f"{scratch}/in")
+        counts = posts.withWatermark("t", "10 seconds").groupBy(F.window("t", "20 seconds").alias("w")).count()
+        every = run_closed_windows(spark, counts, "windows", run)
+        seen.append((sorted(r[0] for r in every.select(F.unix_seconds("w.start")).collect()),
+                     sorted(r[0] for r in spark.read.parquet(run.out).select(F.unix_seconds("w.start")).collect())))
+    assert seen == [([0, 20], [0]), ([0, 20, 100], [0, 20]), ([0, 20, 100, 1000 // 20 * 20], [0, 20, 100])]
+
+
+def test_sentiment_windows_take_word_lists_of_any_size(spark, monkeypatch):
+    from feedlens.operators import cleaning
+    from feedlens.plans.feed import sentiment_windows
+    from tests.conftest import data_dir
+    inline = sentiment_windows(spark, data_dir("sf0.001")).collect()
+    monkeypatch.setattr(cleaning, "MAX_INLINE_WORDS", 1)
+    assert inline and sentiment_windows(spark, data_dir("sf0.001")).collect() == inline
