@@ -2,7 +2,8 @@
 
 The items form an inverted index whose postings lie in blocks with a largest impact each.
 Every passage of every text is a query, and block-max WAND returns all items that score at
-least ``MIN_SCORE`` of what an item scores against itself. Terms are pairs of neighbouring
+least ``MIN_SCORE`` of what an item scores against itself. An item longer than a passage is indexed
+in overlapping parts, each of which fits into a passage, and is found by any of them. Terms are pairs of neighbouring
 words: single words are shared by all texts of a language. Most passages are settled before
 the search: the sum of the largest impacts of their distinct terms, the same bound WAND starts
 from, is computed for all passages of a batch at once. Retrieved items count as leaked if the
@@ -25,6 +26,8 @@ from feedlens.sources.tables import read_table
 TERM_WORDS = 2
 # Passages of PASSAGE terms start every STEP terms.
 PASSAGE, STEP = 96, 48
+# Parts of longer items: any PART terms in a row lie within one passage.
+PART = PASSAGE - STEP
 MIN_SCORE = 0.5
 MIN_OVERLAP = 0.5
 K1, B = 1.2, 0.75
@@ -32,6 +35,18 @@ BLOCK = 64
 # Items in one index, which every task gets; more items are searched with several indexes.
 INDEX_ITEMS = 20_000
 
+
+def parts_of(counts: np.ndarray) -> list[tuple[int, int, int]]:
+    """(item, start, end) of the parts to index, for items with ``counts`` terms end to end."""
+    out = []
+    for item, (count, end) in enumerate(zip(counts.tolist(), np.cumsum(counts).tolist())):
+        if count <= PASSAGE:
+            out.append((item, end - count, end))
+        else:
+            out += [(item, at, at + PART) for at in [*range(end - count, end - PART, PART // 2), end - PART]]
+    return out
+
+
 LEAKS = "array<struct<item_id:long,score:double,question:double,answer:double>>"
 
 
@@ -43,6 +58,10 @@ class ItemIndex:
         self.ids = list(ids)
         self.shingles = np.split(*self.cut(shingles(words, counts)))
         words, counts = shingles(words, counts, TERM_WORDS)
+        parts = parts_of(counts)
+        self.owners = [item for item, _, _ in parts]
+        words = np.concatenate([words[:0], *[words[start:end] for _, start, end in parts]])
+        counts = np.array([end - start for _, start, end in parts], np.int64)
         owner = np.repeat(np.arange(len(counts)), counts)
         pairs = pd.DataFrame({"word": words, "item": owner}).value_counts(sort=False).reset_index(name="times")
         pairs = pairs.sort_values(["word", "item"])
@@ -71,7 +90,7 @@ class ItemIndex:
         return np.where(known, at, len(self.words))
 
     def search(self, terms: Sequence[int]) -> Iterator[tuple[int, float]]:
-        """Block-max WAND: all (item, score) with a score of ``MIN_SCORE`` or more."""
+        """Block-max WAND: all (indexed part, score) with a score of ``MIN_SCORE`` or more."""
         cursors = [[self.postings[t][0][0], 0, t] for t in terms]
         while cursors:
             cursors.sort()
@@ -111,7 +130,7 @@ class ItemIndex:
 
     @property
     def past(self) -> int:
-        return len(self.ids)
+        return len(self.owners)
 
     def advance(self, cursor: list, item: int) -> None:
         """Move to the first posting at or after ``item``; the place is None behind the last."""
@@ -148,7 +167,8 @@ class ItemIndex:
         words, counts = shingles(*hash_words(texts), TERM_WORDS)
         scores: list[dict[int, float]] = [{} for _ in texts]
         for text, terms in self.passages(self.terms(words), counts):
-            for item, score in self.search(terms.tolist()):
+            for part, score in self.search(terms.tolist()):
+                item = self.owners[part]
                 scores[text][item] = max(score, scores[text].get(item, 0.0))
         out = []
         hits = [n for n, found in enumerate(scores) if found]
@@ -192,7 +212,8 @@ def leaked(text: Column, index: ItemIndex, spark: SparkSession) -> Column:
 def mark_leaks(docs: DataFrame, items: DataFrame, text: str = "text", into: str = "leaks") -> DataFrame:
     """``docs`` with the array ``into`` of (item_id, score, question, answer), in place of any
     column of that name. ``question`` and ``answer`` are the shares of the item's first and
-    last half that the text holds. Every row is kept; without items all arrays are empty."""
+    last half that the text holds; ``score`` is that of the best passage, for a long item against
+    one part of it. Every row is kept; without items all arrays are empty."""
     bound_batches(docs.sparkSession)
     found = [leaked(F.col(text), index, docs.sparkSession) for index in indexes(items)]
     return docs.withColumn(into, F.concat(F.array().cast(LEAKS), *found))

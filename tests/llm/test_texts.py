@@ -157,6 +157,17 @@ def test_leaks_are_found_in_long_texts_and_clean_texts_are_not(spark):
     assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {1: [7], 2: [], 3: [], 4: [], 5: [8]}
 
 
+def test_items_longer_than_a_passage_are_found(spark):
+    pick = random.Random(9)
+    text = lambda size: " ".join(pick.choices([f"w{i}" for i in range(500)], k=size))
+    items = [(1, text(400)), (2, text(97)), (3, text(98)), (4, text(2000))]
+    rows = [(key, f"{text(130 + key)} {item} {text(90)}") for key, item in items]
+    rows += [(5, text(3000)), (6, " ".join(items[0][1].split()[:150]))]
+    found = benchmark_leaks.mark_leaks(docs_of(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: [(x.item_id, x.question, x.answer) for x in r.leaks] for r in found.collect()} == {
+        **{key: [(key, 1.0, 1.0)] for key, _ in items}, 5: [], 6: []}
+
+
 def test_toxicity_separates_held_out_texts(spark):
     # Made-up texts; the insults are the signal to learn.
     pick = random.Random(7)
