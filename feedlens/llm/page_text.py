@@ -3,7 +3,10 @@
 Blocks of a page that have the same path of tags from the root are one kind of content: all
 paragraphs of an article, all entries of a menu. For each path the text length and the number
 of punctuation marks per block are taken, smoothed with those of the paths in the same
-container, and fused into one score; paths below a share of the best score are left out.
+container, and fused into one score. The scores choose where the main text is: the article or
+main elements with a path that reaches a share of the best score. All they hold is kept, also
+lists, tables and quotes, whose blocks are short. On a page without such elements the container
+of the best path takes their place, and paths elsewhere are kept by their score.
 Paths through elements that never hold main text count as zero.
 """
 
@@ -131,6 +134,12 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def article_of(path: tuple[str, ...]) -> tuple[str, ...]:
+    """The path down to the innermost article or main element; empty outside of these."""
+    ends = [n for n, label in enumerate(path, 1) if label.partition(".")[0] in ("article", "main")]
+    return path[:ends[-1]] if ends else ()
+
+
 def main_text(page: str) -> str:
     """The main text of one page, its blocks joined by line breaks; empty if there is none."""
     found = [x for x in blocks(page) if not x.boilerplate]
@@ -149,9 +158,14 @@ def main_text(page: str) -> str:
     for path, of in paths.items():
         links = sum(x.linked for x in of) / sum(len(x.text) for x in of)
         scores[path] = 0.0 if links > MOST_LINKS else (1 - SMOOTHING) * ratio(of) + SMOOTHING * around[path[:-1]]
-    main = {path for path in scores if any(x.partition(".")[0] in ("article", "main") for x in path)}
-    best = max((scores[path] for path in main or scores), default=0.0)
-    kept = {path for path in main or scores if scores[path] > 0 and scores[path] >= THRESHOLD * best}
+    main = {path for path in scores if article_of(path)}
+    best = max(main or scores, key=scores.get, default=())
+    kept = {path for path in main or scores if scores[path] > 0 and scores[path] >= THRESHOLD * scores[best]}
+    if main:
+        articles = {article_of(path) for path in kept}
+        kept = {path for path in main if article_of(path) in articles}
+    elif any(label.partition(".")[0] not in ("html", "body") for label in best[:-1]):
+        kept |= {path for path in scores if scores[path] > 0 and path[:len(best) - 1] == best[:-1]}
     return "\n".join(x.text for x in found if x.path in kept)
 
 

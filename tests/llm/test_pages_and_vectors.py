@@ -19,6 +19,17 @@ def test_main_text_leaves_out_everything_around_the_article():
     assert [page_text.main_text(x) for x in ("", "<p>", "plain < text", "<nav>menu</nav>")] == ["", "", "plain < text", ""]
 
 
+@pytest.mark.parametrize("around", ["article", "main", "div"])
+def test_short_blocks_of_an_article_stay_beside_long_paragraphs(around):
+    long = "A sentence of some length, with marks, that goes on for a while. " * 8
+    short = ["Flour and water", "Salt", "Oven", "220 degrees", "Bread is life", "A loaf"]
+    page = f"""<body><nav>Menu</nav><{around}><p>{long}<ul><li>{short[0]}<li>{short[1]}</ul>
+      <table><tr><td>{short[2]}<td>{short[3]}</table><blockquote><p>{short[4]}</p></blockquote>
+      <figure><figcaption>{short[5]}</figcaption></figure><div class="share">Share this</div><p>{long}</{around}>
+      <section><p>Elsewhere</p></section>"""
+    assert page_text.main_text(page).split("\n") == [long.strip(), *short, long.strip()]
+
+
 def test_pages_keep_null_rows_and_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "a"), (2, "<p>x, y.", "b")], "page_id long, html string, text string")
     assert {tuple(r) for r in page_text.extract_pages(pages).select("page_id", "text").collect()} == {(1, ""), (2, "x, y.")}
