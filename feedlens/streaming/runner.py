@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import json
+import threading
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery, StreamingQueryListener
 
 
 def run_stream(writer: DataStreamWriter, trigger: str | None = None,
@@ -54,22 +59,71 @@ _PROGRESS = T.StructType([
 ])
 
 
-def progress_table(spark: SparkSession, query: StreamingQuery) -> DataFrame:
-    """Status and per-batch progress metrics of a query, one row per reported batch.
-    The metrics are the driver's own bookkeeping (bounded by the progress retention),
-    not table data."""
+_STORED_PROGRESS = T.StructType(_PROGRESS.fields[:-2])
+
+
+class ProgressLog(StreamingQueryListener):
+    """Stores the progress of every batch below ``folder``, a file for each, as a query itself
+    remembers only its latest batches. Use it as a context around the start of queries."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
+        self.error: Exception | None = None
+
+    def __enter__(self) -> ProgressLog:
+        self.spark.streams.addListener(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.spark.streams.removeListener(self)
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        try:
+            self._store(json.loads(event.progress.json))
+        except Exception as error:
+            self.error = error
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        self.ended[str(event.runId)].set()
+
+    def _store(self, p: dict) -> None:
+        durations = p.get("durationMs") or {}
+        row = (p["batchId"], p["timestamp"], p.get("numInputRows") or 0, p.get("inputRowsPerSecond") or 0.0,
+               p.get("processedRowsPerSecond") or 0.0, durations.get("triggerExecution") or 0,
+               durations.get("addBatch") or 0, sum(s.get("numRowsTotal") or 0 for s in p.get("stateOperators") or []),
+               (p.get("sink") or {}).get("description"))
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+            f"{self.folder}/{p['runId']}/{p['timestamp'].replace(':', '-')}-{p['batchId']}.json")
+        out = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path)
+        try:
+            out.write(json.dumps(dict(zip(_STORED_PROGRESS.names, row))).encode())
+        finally:
+            out.close()
+
+    def table(self, query: StreamingQuery, timeout: float = 60.0) -> DataFrame:
+        """All stored batches of a query; of one that has stopped, its last batch is awaited."""
+        run = str(query.runId)
+        if not query.isActive and not self.ended[run].wait(timeout):
+            raise RuntimeError("the end of the streaming query was not reported")
+        if self.error is not None:
+            raise RuntimeError("progress of a streaming query was not stored") from self.error
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{run}")
+        if not path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+            return self.spark.createDataFrame([], _STORED_PROGRESS)
+        return self.spark.read.schema(_STORED_PROGRESS).json(f"{self.folder}/{run}")
+
+
+def progress_table(query: StreamingQuery, log: ProgressLog) -> DataFrame:
+    """Status and progress metrics of a query, one row for each batch since it started."""
     status = query.status.get("message", "") if query.status else ""
-    rows = []
-    for p in query.recentProgress:
-        durations = p.get("durationMs", {}) or {}
-        state_rows = sum(int(s.get("numRowsTotal", 0) or 0) for s in p.get("stateOperators", []) or [])
-        rows.append((int(p.get("batchId", -1)), p.get("timestamp"), int(p.get("numInputRows", 0) or 0),
-                     float(p.get("inputRowsPerSecond", 0.0) or 0.0),
-                     float(p.get("processedRowsPerSecond", 0.0) or 0.0),
-                     int(durations.get("triggerExecution", 0) or 0),
-                     int(durations.get("addBatch", 0) or 0), state_rows,
-                     (p.get("sink") or {}).get("description"), bool(query.isActive), status))
-    return spark.createDataFrame(rows, _PROGRESS)
+    return log.table(query).select("*", F.lit(bool(query.isActive)).alias("is_active"), F.lit(status).alias("status"))
 
 
 def fan_out(source, sinks: dict, checkpoint_root: str, available_now: bool = False,

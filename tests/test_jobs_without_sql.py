@@ -47,6 +47,19 @@ def test_stream_progress_reports_batches(spark):
     assert out and sum(r.num_input_rows for r in out) == 200
 
 
+def test_stream_progress_has_batches_that_the_query_no_longer_remembers(spark, scratch):
+    for n in range(5):
+        (spark.read.parquet(f"{data_dir('sf0.001')}/text_lines.parquet").limit(n + 1).coalesce(1)
+         .write.mode("append").parquet(f"{scratch}/text_lines.parquet"))
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "2")
+    try:
+        out = lines.stream_progress(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert sorted(r.batch_id for r in out if r.num_input_rows) == [0, 1, 2, 3, 4]
+    assert sum(r.num_input_rows for r in out) == 15
+
+
 def test_sql_view_query_replaces_views(spark):
     first = corpus.sql_view_query(spark, data_dir("sf0.001"), "SELECT count(*) AS n FROM posts").first().n
     again = corpus.sql_view_query(spark, data_dir("sf0.01"), "SELECT count(*) AS n FROM posts").first().n
