@@ -1,95 +1,148 @@
-"""Log-probabilities of texts under a hierarchical Pitman-Yor word model.
-
-Each word is drawn in the restaurant of its context, here the way the word before it ends
-(sentence mark, comma, one of several letter groups, or no word at all). All context restaurants
-share one parent, the restaurant of words without context, whose parent is uniform over the
-vocabulary. A table of a context restaurant is a customer of the parent.
-
-Seating is sampled by Gibbs sweeps. Given the totals of the last sweep, words do not depend on
-each other, so every task seats the customers of its own words; only totals, a few numbers for
-each restaurant, meet between sweeps. Random numbers are hashes of the word, so a task that
-runs again seats alike. Predictive probabilities are averaged over the last sweeps.
-
-The most frequent words' probabilities are sent to every task, up to ``SENT_WORDS`` of them.
-All other words of the texts are joined with the model.
+"""Log-probabilities of texts under a hierarchical Pitman-Yor model of word pairs.
+
+Each word is drawn in the restaurant of the word before it; the first word of a text and its end
+share a restaurant of their own. The parent of all these restaurants holds words without context,
+and its own parent is uniform over the vocabulary. A table of a context is a customer of the parent.
+
+Counts of pairs are dealt into parts, packed as arrays. The pairs of a context lie close together,
+but a frequent context is spread over several parts. Seating is sampled by Gibbs sweeps: a part
+seats the customers of its pairs, sends the tables of each word to the word's own place, as context
+and as customers of the parent, and gets back the totals, with which it goes on. Random numbers are
+hashes, so a task that runs again seats alike. Restaurants are averaged over the last sweeps.
+
+The probability of a pair that training did not have is a product of a number of the context and
+one of the word. So a text's score is a sum over its words, and over its known pairs of what they
+add. The most frequent words and pairs are sent to every task, up to ``SENT_WORDS`` and
+``SENT_PAIRS``; all others of the texts are looked up where the model has them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.batches import bound_batches, in_part, read_documents, stored, text_or_empty
-from feedlens.llm.word_hashes import hash_words_and_ends, in_groups, mixed
+from feedlens.llm.word_hashes import hash_words, in_groups, mixed
+from feedlens.session import new_work_dir
 
-SENT_WORDS = 1 << 17
+SENT_WORDS, SENT_PAIRS = 1 << 17, 1 << 19
 SWEEPS, AVERAGED = 4, 2
+LAST = range(SWEEPS + 1 - AVERAGED, SWEEPS + 1)
 STRENGTH = 1.0
 # Customers of a word are seated one by one up to this many, then in blocks.
 SINGLE_SEATS = 32
-HELD_COUNTS = 1 << 21
+HELD_COUNTS = 1 << 20
+# Bytes of text whose pairs make up one part, and the parts for which a context has one.
+PART_BYTES, SPREAD = 1 << 23, 64
+
+# Shuffle files of a finished write go at once; every sweep would leave some otherwise.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 U = np.uint64
-END = np.int64(0)  # the hash of the token that ends every text
-ENDINGS = (".!?", ",;:", "a", "e", "i", "o", "u", "y", "n", "s", "t", "r", "d", "lh", "0123456789")
-CONTEXTS = len(ENDINGS) + 2
+END = np.int64(0)  # the hash of the token that ends every text, and stands before its first word
+
 
+class Scratch:
+    """Tables in a new folder of their own, which can go before the scores are read."""
 
-def context_of_ending() -> np.ndarray:
-    """The context that each last byte gives; 0 is the start of a text, and 1 any other byte."""
-    out = np.ones(256, np.int64)
-    for n, group in enumerate(ENDINGS):
-        for letter in group + group.upper():
-            out[ord(letter)] = n + 2
-    return out
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folder = spark, new_work_dir(spark, "word-model")
 
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{self.folder}/{name}")
+        return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
-CONTEXT = context_of_ending()
+    def remove(self) -> None:
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text number, word, context) of every token; the last of each text is ``END``."""
-    hashes, counts, last = hash_words_and_ends(texts)
-    ends = np.cumsum(counts)
-    words = np.insert(hashes.view(np.int64), ends, END)
-    after = CONTEXT[np.insert(last, ends, 0)]
-    contexts = np.concatenate([[0], after[:-1]])
-    contexts[(ends + np.arange(len(ends)) + 1)[:-1]] = 0
-    return np.repeat(np.arange(len(texts)), counts + 1), words, contexts
-
-
-def summed(words: np.ndarray, contexts: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Counts of equal (word, context) pairs added up."""
-    order = np.lexsort((contexts, words))
-    words, contexts, times = words[order], contexts[order], times[order]
-    first = np.flatnonzero(np.concatenate([[True], (words[1:] != words[:-1]) | (contexts[1:] != contexts[:-1])]))
-    return words[first], contexts[first], np.add.reduceat(times, first)
-
-
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, counts): how often each word stands in each context, over all texts."""
+    """(text number, word, word before) of every token; the last of each text is ``END``."""
+    hashes, counts = hash_words(texts)
+    words = np.insert(hashes.view(np.int64), np.cumsum(counts), END)
+    return np.repeat(np.arange(len(texts)), counts + 1), words, np.concatenate([[END], words[:-1]])
+
+
+def place(words: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each word; larger hashes have later parts."""
+    return ((words.view(U) >> U(32)) * U(parts) >> U(32)).astype(np.int64)
+
+
+def pair_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    return mixed(contexts.view(U) * U(0x9E3779B97F4A7C15) + words.view(U))
+
+
+def pair_place(contexts: np.ndarray, words: np.ndarray, parts: int) -> np.ndarray:
+    """The part of each pair: near that of its context, as far off as the word says."""
+    spread = U(1 + parts // SPREAD)
+    return (place(contexts, parts) + (words.view(U) % spread).astype(np.int64)) % parts
+
+
+def summed(keys: np.ndarray, contexts: np.ndarray, words: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Counts of equal pairs added up, by key."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return keys[first], contexts[order[first]], words[order[first]], np.add.reduceat(times[order], first)
+
+
+def dealt(parts: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """(part, packed columns) for each part that occurs."""
+    order = np.argsort(parts.astype(np.uint16) if parts.max(initial=0) < 1 << 16 else parts, kind="stable")
+    at = parts[order]
+    starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else []
+    columns = [c[order] for c in columns]
+    for start, end in zip(starts, [*starts[1:], len(at)]):
+        yield int(at[start]), *[c[start:end].tobytes() for c in columns]
+
+
+def unpacked(column: pd.Series, kind: str) -> np.ndarray:
+    return np.frombuffer(b"".join(column), kind)
+
+
+def pair_counts(texts: DataFrame, parts: int) -> DataFrame:
+    """One row for each part of the pairs: its words by hash, and for each pair the numbers of the
+    context and the word among them and how often it occurs."""
     def count(batches):
         held, size = [], 0
+
+        def rows():
+            _, contexts, words, times = summed(*map(np.concatenate, zip(*held)))
+            order = np.argsort(contexts, kind="stable")
+            contexts, words, times = contexts[order], words[order], times[order].astype("<i4")
+            return pd.DataFrame(dealt(pair_place(contexts, words, parts), contexts, words, times),
+                                columns=["part", "contexts", "words", "times"])
+
         for batch in batches:
             column = batch.text.tolist()
             for part in in_groups(column):
                 _, words, contexts = tokens(column[part])
-                held.append(summed(words, contexts, np.ones(len(words), np.int64)))
-                size += len(held[-1][0])
+                held.append(summed(pair_keys(contexts, words), contexts, words, np.ones(len(words), np.int64)))
+                size += len(words)
                 if size > HELD_COUNTS:
-                    held = [summed(*map(np.concatenate, zip(*held)))]
-                    size = len(held[0][0])
-                    if size > HELD_COUNTS // 2:
-                        yield pd.DataFrame(dict(zip(("word", "context", "times"), held[0])))
-                        held, size = [], 0
+                    yield rows()
+                    held, size = [], 0
         if held:
-            yield pd.DataFrame(dict(zip(("word", "context", "times"), summed(*map(np.concatenate, zip(*held))))))
+            yield rows()
+
+    def join(key, rows):
+        contexts, words = unpacked(rows.contexts, "<i8"), unpacked(rows.words, "<i8")
+        _, contexts, words, times = summed(pair_keys(contexts, words), contexts, words, unpacked(rows.times, "<i4").astype(np.int64))
+        order = np.argsort(contexts.view(U), kind="stable")
+        nodes, at = np.unique(np.concatenate([contexts[order], words[order]]).view(U), return_inverse=True)
+        at = at.astype("<i4")
+        return pd.DataFrame([[key[0], nodes.tobytes(), at[:len(order)].tobytes(), at[len(order):].tobytes(),
+                              times[order].astype("<i4").tobytes(), int((times == 1).sum()), int((times == 2).sum())]],
+                            columns=["part", "nodes", "contexts", "words", "times", "once", "twice"])
 
-    pairs = texts.mapInPandas(count, "word long, context int, times long")
-    return pairs.groupBy("word").agg(*[
-        F.sum(F.when(F.col("context") == n, F.col("times")).otherwise(0)).alias(f"c{n}") for n in range(CONTEXTS)])
+    packed = texts.mapInPandas(count, "part int, contexts binary, words binary, times binary")
+    return packed.groupBy("part").applyInPandas(
+        join, "part int, nodes binary, contexts binary, words binary, times binary, once long, twice long")
 
 
 def chance(words: np.ndarray, step: int) -> np.ndarray:
@@ -116,97 +169,200 @@ def seat(words: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount
     return np.minimum(tables, customers)
 
 
+
+def discount_of(once: int, twice: int) -> float:
+    return min(0.95, max(0.1, once / max(1, once + 2 * twice)))
+
+
 class Totals:
-    """Customers and tables of each context restaurant and of their parent after one sweep."""
+    """What all words share after one sweep: customers and tables of the parent."""
 
-    def __init__(self, tables: np.ndarray, parent_tables: float):
-        self.tables, self.parent_tables = tables, parent_tables
+    def __init__(self, customers: float, tables: float):
+        self.customers, self.tables = customers, tables
 
 
 class Model:
-    """The sizes that all words share; ``sweeps`` has the totals after each sweep so far."""
-
-    def __init__(self, customers: np.ndarray, vocabulary: int, discount: float, sweeps: list[Totals]):
-        self.customers, self.vocabulary, self.discount, self.sweeps = customers, vocabulary, discount, sweeps
-
-    def parent(self, customers: np.ndarray, tables: np.ndarray, totals: Totals) -> np.ndarray:
-        everyone = totals.tables.sum()
-        rest = STRENGTH + self.discount * totals.parent_tables
-        return (customers - self.discount * tables + rest / (self.vocabulary + 1)) / (STRENGTH + everyone)
-
-    def replay(self, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Run one sweep more than there are totals, for some words: their tables in each context
-        and in the parent, and their probabilities averaged over the last sweeps with totals."""
-        around = np.full(len(words), 1 / (self.vocabulary + 1))
-        known = [Totals((self.customers > 0) * 1.0, 1.0), *self.sweeps]
-        averaged = np.zeros(counts.shape)
-        for sweep, totals in enumerate(known):
-            tables = np.stack([
-                seat(words, counts[:, n], (STRENGTH + self.discount * totals.tables[n]) * around, self.discount,
-                     sweep * 32 + n) for n in range(CONTEXTS)], axis=1)
-            rest = (STRENGTH + self.discount * totals.parent_tables) / (self.vocabulary + 1)
-            own = tables.sum(axis=1)
-            parent_tables = seat(words, own, np.full(len(words), rest), self.discount, sweep * 32 + 31)
-            if sweep < len(self.sweeps):
-                after = self.sweeps[sweep]
-                around = self.parent(own, parent_tables, after)
-                if sweep >= len(self.sweeps) - AVERAGED:
-                    averaged += self.predictive(counts, tables, around, after)
-        return tables, parent_tables, averaged / min(AVERAGED, max(1, len(self.sweeps)))
-
-    def predictive(self, counts: np.ndarray, tables: np.ndarray, around: np.ndarray, totals: Totals) -> np.ndarray:
-        """The probability of each word in each context."""
-        new = (STRENGTH + self.discount * totals.tables) * around[:, None]
-        return (np.maximum(counts - self.discount * tables, 0) + new) / (STRENGTH + self.customers)
-
-    def unseen(self) -> np.ndarray:
-        """The probability of a word that no training text has, in each context."""
-        none = np.zeros((1, CONTEXTS))
-        return np.mean([self.predictive(none, none, self.parent(np.zeros(1), np.zeros(1), totals), totals)[0]
-                        for totals in self.sweeps[-AVERAGED:]], axis=0)
-
-
-COUNT_COLUMNS = [f"c{n}" for n in range(CONTEXTS)]
-
-
-def fit(counts: DataFrame) -> Model:
-    """Sample the seating of all words in ``counts``. The discount follows from how many words
-    occur once and twice."""
-    total = sum(F.col(c) for c in COUNT_COLUMNS)
-    row = counts.agg(F.count("*").alias("words"), F.count_if(total == 1).alias("once"),
-                     F.count_if(total == 2).alias("twice"), *[F.sum(c).alias(c) for c in COUNT_COLUMNS]).first()
-    customers = np.array([row[c] or 0 for c in COUNT_COLUMNS], float)
-    discount = min(0.95, max(0.1, row.once / max(1, row.once + 2 * row.twice)))
-    model = Model(customers, row.words, discount, [])
-    for _ in range(SWEEPS):
-        def sweep(batches, model=model):
-            for batch in batches:
-                tables, parent, _ = model.replay(batch.word.to_numpy(), batch[COUNT_COLUMNS].to_numpy(float))
-                yield pd.DataFrame([[*tables.sum(axis=0), parent.sum()]], columns=[*COUNT_COLUMNS, "parent"])
-
-        sums = counts.mapInPandas(sweep, ", ".join(f"{c} double" for c in [*COUNT_COLUMNS, "parent"]))
-        found = sums.agg(*[F.sum(F.round(c)).alias(c) for c in sums.columns]).first()
-        totals = Totals(np.array([found[c] or 0.0 for c in COUNT_COLUMNS]), found.parent or 0.0)
-        model = Model(customers, row.words, discount, [*model.sweeps, totals])
-    return model
-
-
-def frequent_words(words: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes, counts and scores of the most frequent words, by hash; ``SENT_WORDS`` at most."""
-    step = F.floor(8 * F.log2("times")).alias("step")
-    sizes = sorted(words.groupBy(step).count().collect(), reverse=True)
-    fitting = [row.step for row, total in zip(sizes, np.cumsum([row["count"] for row in sizes])) if total <= SENT_WORDS]
-
-    def pack(batches):
+    """Sizes and discounts; ``sweeps`` has the totals of the first seating and of each sweep."""
+
+    def __init__(self, parts: int, discount: float):
+        self.parts, self.discount = parts, discount
+        self.vocabulary, self.customers, self.parent_discount = 0, 0, 0.0
+        self.sweeps: list[Totals] = []
+
+    def new_word(self, totals: Totals) -> float:
+        """The weight of a new table of the parent, for each word."""
+        return (STRENGTH + self.parent_discount * totals.tables) / (self.vocabulary + 1)
+
+    def around(self, customers: np.ndarray, tables: np.ndarray, sweep: int) -> np.ndarray:
+        """The probability of words without context."""
+        totals = self.sweeps[sweep]
+        return (customers - self.parent_discount * tables + self.new_word(totals)) / (STRENGTH + totals.customers)
+
+    def opening(self, tables: np.ndarray) -> np.ndarray:
+        """The weight of a new table in contexts with these tables."""
+        return STRENGTH + self.discount * tables
+
+    def seated(self, part: pd.Series, totals: dict[int, np.ndarray], sweep: int) -> np.ndarray:
+        """The tables of each pair of a part in a sweep, from the totals of the sweep before."""
+        nodes, contexts, words, times = pairs_of(part)
+        tables = np.ones(len(times))
+        if sweep:
+            as_context, customers, parents = totals[sweep - 1]
+            more = np.flatnonzero(times > 1)
+            c, w = contexts[more], words[more]
+            weight = self.opening(as_context)[c] * self.around(customers, parents, sweep - 1)[w]
+            tables[more] = seat(pair_keys(nodes[c], nodes[w]).view(np.int64), times[more], weight, self.discount, sweep)
+        return tables
+
+
+def pairs_of(part: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    return (np.frombuffer(part.nodes, "<u8"), np.frombuffer(part.contexts, "<i4"), np.frombuffer(part.words, "<i4"),
+            np.frombuffer(part.times, "<i4"))
+
+
+def totals_of(rows: pd.DataFrame) -> dict[int, np.ndarray]:
+    """For each sweep, three totals of the words of a part, in their order: tables as context,
+    customers of the parent and tables there."""
+    return {sweep: np.concatenate([np.frombuffer(x, "<f4").reshape(3, -1) for x in own.sort_values("place").totals], axis=1).astype(float)
+            for sweep, own in rows.groupby("sweep")}
+
+
+TOTALS = ("part int, place int, sweep int, nodes binary, times binary, totals binary, words long, occurrences long, "
+          "customers double, tables double, once long, twice long")
+
+
+def sweep_once(pairs: DataFrame, before: DataFrame | None, model: Model, sweep: int, scratch: Scratch) -> DataFrame:
+    """Seat all customers once. Each part gets the totals of its words, and a row without a part
+    holds those of all words of a place."""
+    def send(part, totals):
+        nodes, contexts, words, times = pairs_of(part)
+        tables = model.seated(part, totals, sweep)
+        sums = [np.bincount(at, of, len(nodes)).astype("<i8") for at, of in ((contexts, tables), (words, tables), (words, times))]
+        return pd.DataFrame([(part.part, *x) for x in dealt(place(nodes, model.parts), nodes, *sums)],
+                            columns=["part", "place", "nodes", "as_context", "as_word", "times"])
+
+    def first(batches):
+        for batch in batches:
+            for _, part in batch.iterrows():
+                yield send(part, {})
+
+    def add(key, rows):
+        rows = rows.reset_index(drop=True)
+        nodes, at = np.unique(unpacked(rows.nodes, "<u8"), return_inverse=True)
+        as_context, customers, times = (np.bincount(at, unpacked(rows[c], "<i8"), len(nodes)) for c in ("as_context", "as_word", "times"))
+        tables = np.minimum(customers, 1.0)
+        if sweep:
+            tables = seat(nodes.view(np.int64), customers, np.full(len(nodes), model.new_word(model.sweeps[-1])),
+                          model.parent_discount, sweep + 512)
+        totals = np.stack([as_context, customers, tables]).astype("<f4")
+        ends = np.cumsum([len(x) // 8 for x in rows.nodes])[:-1]
+        out = [(part, key[0], sweep, None, None, totals[:, own].tobytes(), 0, 0, 0.0, 0.0, 0, 0)
+               for part, own in zip(rows.part, np.split(at, ends))]
+        whole = (nodes.tobytes(), times.astype("<i8").tobytes(), totals.tobytes()) if sweep in LAST else (None,) * 3
+        out.append((None, key[0], sweep, *whole, int((times > 0).sum()),
+                    int(times.sum()), customers.sum(), tables.sum(), int((customers == 1).sum()), int((customers == 2).sum())))
+        return pd.DataFrame(out, columns=[x.split()[0] for x in TOTALS.split(", ")]).astype({"part": "Int32"})
+
+    kind = "part int, place int, nodes binary, as_context binary, as_word binary, times binary"
+    if before is None:
+        sent = pairs.mapInPandas(first, kind)
+    else:
+        sent = pairs.groupBy("part").cogroup(before.where("part is not null").groupBy("part")).applyInPandas(
+            lambda part, rows: send(part.iloc[0], totals_of(rows)), kind)
+    return scratch.stored(sent.groupBy("place").applyInPandas(add, TOTALS), f"totals-{sweep}")
+
+
+def fit(pairs: DataFrame, parts: int, scratch: Scratch) -> tuple[Model, list[DataFrame]]:
+    """Sample the seating of all pairs; the totals of each sweep. Discounts follow from how many
+    pairs, and customers of the parent, occur once and twice."""
+    row = pairs.agg(F.sum("once").alias("once"), F.sum("twice").alias("twice")).first()
+    model, sweeps = Model(parts, discount_of(row.once or 0, row.twice or 0)), []
+    for sweep in range(SWEEPS + 1):
+        sweeps.append(sweep_once(pairs, sweeps[-1] if sweeps else None, model, sweep, scratch))
+        names = ("words", "occurrences", "customers", "tables", "once", "twice")
+        found = sweeps[-1].agg(*[F.sum(c).alias(c) for c in names]).first()
+        if not sweep:
+            model.vocabulary, model.customers = found.words or 0, found.occurrences or 0
+            model.parent_discount = discount_of(found.once or 0, found.twice or 0)
+        model.sweeps.append(Totals(found.customers or 0.0, found.tables or 0.0))
+    return model, sweeps
+
+
+LOOKUP = "part int, keys binary, times binary, logs binary"
+
+
+def averages(model: Model, totals: dict[int, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of new tables in contexts, and probabilities without context, over the last sweeps."""
+    return (np.mean([model.opening(totals[s][0]) for s in LAST], axis=0),
+            np.mean([model.around(*totals[s][1:], s) for s in LAST], axis=0))
+
+
+def word_scores(model: Model, sweeps: list[DataFrame]) -> DataFrame:
+    """What each word adds to a text: as a word without context, and as context of a new pair."""
+    def score(key, rows):
+        opening, around = averages(model, totals_of(rows))
+        times = np.frombuffer(rows.times.iloc[0], "<i8")
+        logs = np.log10(around) + np.log10(opening / (STRENGTH + times))
+        return pd.DataFrame([[model.parts + key[0], rows.nodes.iloc[0], rows.times.iloc[0], logs.astype("<f4").tobytes()]],
+                            columns=["part", "keys", "times", "logs"])
+
+    rows = sweeps[LAST[0]]
+    for sweep in LAST[1:]:
+        rows = rows.union(sweeps[sweep])
+    return rows.where("part is null").groupBy("place").applyInPandas(score, LOOKUP)
+
+
+def pair_scores(model: Model, pairs: DataFrame, sweeps: list[DataFrame]) -> DataFrame:
+    """What each pair adds to the scores of its two words."""
+    def score(part, rows):
+        part, totals = part.iloc[0], totals_of(rows)
+        nodes, contexts, words, times = pairs_of(part)
+        opening, around = averages(model, totals)
+        new = opening[contexts] * around[words]
+        seen = np.mean([times - model.discount * model.seated(part, totals, s)
+                        + model.opening(totals[s][0])[contexts] * model.around(*totals[s][1:], s)[words] for s in LAST], axis=0)
+        keys = pair_keys(nodes[contexts], nodes[words])
+        order = np.argsort(keys)
+        return pd.DataFrame([[part.part, keys[order].tobytes(), times[order].astype("<i8").tobytes(), np.log10(seen / new)[order].astype("<f4").tobytes()]],
+                            columns=["part", "keys", "times", "logs"])
+
+    rows = sweeps[LAST[0] - 1]
+    for sweep in LAST:
+        rows = rows.union(sweeps[sweep])
+    return pairs.groupBy("part").cogroup(rows.where("part is not null").groupBy("part")).applyInPandas(score, LOOKUP)
+
+
+def most_frequent(scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes, counts and scores of the most frequent words or pairs, by hash; ``most`` at most."""
+    def steps(times: bytes) -> np.ndarray:
+        return np.floor(8 * np.log2(np.maximum(np.frombuffer(times, "<i8"), 1))).astype(int)
+
+    def count(batches):
+        for batch in batches:
+            for times in batch.times:
+                yield pd.DataFrame(dict(zip(("step", "size"), np.unique(steps(times), return_counts=True))))
+
+    sizes = sorted(scores.select("times").mapInPandas(count, "step long, size long").groupBy("step").agg(F.sum("size")).collect(),
+                   reverse=True)
+    fitting = [row[0] for row, total in zip(sizes, np.cumsum([row[1] for row in sizes])) if total <= most]
+
+    def pick(batches):
         for batch in batches:
-            yield pd.DataFrame({"word": [batch.word.to_numpy("<i8").tobytes()], "times": [batch.times.to_numpy("<i8").tobytes()],
-                                "logs": [np.stack(batch.logs.to_numpy()).astype("<f4").tobytes()]})
+            for row in batch.itertuples():
+                kept = steps(row.times) >= min(fitting)
+                yield pd.DataFrame([[np.frombuffer(x, kind)[kept].tobytes() for x, kind in (
+                    (row.keys, "<u8"), (row.times, "<i8"), (row.logs, "<f4"))]], columns=["keys", "times", "logs"])
+
+    rows = scores.select("keys", "times", "logs").mapInPandas(pick, "keys binary, times binary, logs binary").collect() if fitting else []
+    keys, times, logs = (np.frombuffer(b"".join(row[n] for row in rows), kind) for n, kind in enumerate(("<u8", "<i8", "<f4")))
+    order = np.argsort(keys)
+    return keys[order], times[order], logs[order]
+
 
-    rows = words.where(step >= min(fitting)).mapInPandas(
-        pack, "word binary, times binary, logs binary").collect() if fitting else []
-    word, times = (np.frombuffer(b"".join(row[n] for row in rows), "<i8") for n in (0, 1))
-    order = np.argsort(word)
-    return word[order], times[order], np.frombuffer(b"".join(row[2] for row in rows), "<f4").reshape(-1, CONTEXTS)[order]
+def found_in(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in the sorted ``keys``, and which of them do."""
+    at = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
+    return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
 
 def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -220,63 +376,95 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     """
     spark = docs.sparkSession
     bound_batches(spark)
-    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(key).cast("string").alias("key"),
                         text_or_empty(text).alias("text"), training.alias("training"))
-    counts = stored(word_counts(texts.where("training").select("text")), "word-counts")
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50_000)
-    model = fit(counts)
-    train_tokens = int(model.customers.sum())
-
-    def predict(batches):
-        for batch in batches:
-            each = batch[COUNT_COLUMNS].to_numpy(float)
-            _, _, found = model.replay(batch.word.to_numpy(), each)
-            yield pd.DataFrame({"word": batch.word, "times": each.sum(axis=1).astype(np.int64),
-                                "logs": list(np.log10(found).astype(np.float32))})
+    parts = 1 + (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    scratch, kept = Scratch(spark), spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        pairs = scratch.stored(pair_counts(texts.where("training").select("text"), parts), "pairs")
+        model, sweeps = fit(pairs, parts, scratch)
+        words = stored(word_scores(model, sweeps), "word-scores")
+        known_pairs = stored(pair_scores(model, pairs, sweeps), "pair-scores")
+    finally:
+        spark.conf.set(CLEANUP, kept)
+        scratch.remove()
+    shared = spark.sparkContext.broadcast((most_frequent(words, SENT_WORDS), most_frequent(known_pairs, SENT_PAIRS)))
+    smooth = float(np.log10(model.customers + model.vocabulary + 1))
+    unseen = float(np.log10(np.mean([model.around(np.zeros(1), np.zeros(1), s) for s in LAST])))
+
+    def send(batches):
+        """Sums over the words at hand of a block of texts, and what is to be looked up elsewhere."""
+        (frequent, times, logs), (frequent_pairs, _, more) = shared.value
+        base = np.log10(times + 1.0) - smooth
+        block, names, sums, asked, size = None, [], [], [], 0
 
-    words = stored(counts.mapInPandas(predict, "word long, times long, logs array<float>"), "word-scores")
-    bound_batches(spark)
-    shared = spark.sparkContext.broadcast(frequent_words(words))
-    smooth = float(np.log10(train_tokens + model.vocabulary + 1))
+        def rows():
+            own = int(mixed(np.array([block], U))[0] >> U(44))
+            out = [(-1 - own, block, None, None, np.concatenate(sums, axis=1).tobytes(), names)]
+            out += [(part, block, keys, at, None, None) for part, keys, at in dealt(*map(np.concatenate, zip(*asked)))]
+            return pd.DataFrame(out, columns=["part", "block", "keys", "at", "sums", "names"])
 
-    def score(batches):
-        frequent, times, logs = shared.value
-        base = np.log10(times + 1.0) - smooth
         for batch in batches:
             column = batch.text.tolist()
-            for part in in_groups(column, 1 << 19):
+            for part in in_groups(column):
+                block = int(batch.row.iloc[part.start]) if block is None else block
                 owner, found, contexts = tokens(column[part])
-                at = np.minimum(np.searchsorted(frequent, found), max(0, len(frequent) - 1))
-                known = frequent[at] == found if len(frequent) else np.zeros(len(found), bool)
-                o, at, c = owner[known], at[known], contexts[known]
-                size, rows = part.stop - part.start, batch.row.to_numpy()[part]
-                yield pd.DataFrame({
-                    "row": rows, "key": batch.key.iloc[part], "word": mixed(rows.view(U)).view(np.int64), "context": None,
-                    "n_tokens": np.bincount(owner, minlength=size), "n_known": np.bincount(o, minlength=size),
-                    "base_score": np.bincount(o, base[at], size),
-                    "score": np.bincount(o, logs[at, c].astype(float), size)})
-                if not known.all():
-                    yield pd.DataFrame({"row": rows[owner[~known]], "key": None, "word": found[~known],
-                                        "context": contexts[~known], "n_tokens": 0, "n_known": 0, "base_score": 0.0,
-                                        "score": 0.0})
-
-    kind = docs.schema[key].dataType.simpleString()
-    scored = texts.select("row", "key", "text").mapInPandas(
-        score, f"row long, key {kind}, word long, context int, n_tokens long, n_known long, base_score double, "
-               "score double")
-    # A row without a context has a text's sums over the words sent, and a made-up word that
-    # spreads these rows over the join.
-    unseen = F.element_at(F.array(*[F.lit(float(np.log10(x))) for x in model.unseen()]), F.col("context") + 1)
-    word, seen = F.col("context").isNotNull(), F.col("times").isNotNull()
-    joined = scored.join(words, "word", "left").select(
-        "row", "key", "n_tokens",
-        F.when(word & seen, 1).otherwise(F.col("n_known")).alias("n_known"),
-        F.when(word, F.log10(F.coalesce("times", F.lit(0)) + 1) - smooth).otherwise(F.col("base_score")).alias("base_score"),
-        F.when(word, F.coalesce(F.get("logs", F.col("context")).cast("double"), unseen))
-        .otherwise(F.col("score")).alias("score"))
-    return (joined.groupBy("row").agg(F.max("key").alias(key), *[
-        F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base_score", "score")])
-        .withColumn("train_tokens", F.lit(train_tokens).cast("long")).drop("row"))
+                at, known = found_in(frequent, found.view(U))
+                o, at, many = owner[known], at[known], part.stop - part.start
+                sums.append(np.stack([np.bincount(owner, minlength=many), np.bincount(o, minlength=many),
+                                      np.bincount(o, base[at], many), np.bincount(o, logs[at].astype(float), many)]))
+                keys = pair_keys(contexts, found)
+                at, sent = found_in(frequent_pairs, keys)
+                sums[-1][3] += np.bincount(owner[sent], more[at[sent]], many)
+                owner = (owner + len(names)).astype("<i4")
+                rare = found[~known]
+                asked.append((pair_place(contexts[~sent], found[~sent], parts), keys[~sent], owner[~sent]))
+                asked.append((parts + place(rare, parts), rare.view(U), owner[~known]))
+                names += batch.key.iloc[part].tolist()
+                size += len(found)
+                if size > HELD_COUNTS:
+                    yield rows()
+                    block, names, sums, asked, size = None, [], [], [], 0
+        if names:
+            yield rows()
+
+    def look_up(key, model_rows, sent):
+        if not len(sent) or key[0] < 0:
+            return sent[["block", "at", "sums", "names"]]
+        keys, logs = unpacked(model_rows["keys"], "<u8"), unpacked(model_rows.logs, "<f4")
+        out = []
+        for row in sent.itertuples():
+            at, known = found_in(keys, np.frombuffer(row.keys, "<u8"))
+            texts, owner = np.unique(np.frombuffer(row.at, "<i4"), return_inverse=True)
+            o, at, sums = owner[known], at[known], np.zeros((4, len(texts)))
+            sums[3] = np.bincount(o, logs[at], len(texts))
+            if key[0] >= parts:
+                missing = np.bincount(owner[~known], minlength=len(texts))
+                times = unpacked(model_rows.times, "<i8")
+                sums[1] = np.bincount(o, minlength=len(texts))
+                sums[2] = np.bincount(o, np.log10(times[at] + 1.0), len(texts)) - smooth * (sums[1] + missing)
+                sums[3] += unseen * missing
+            out.append((row.block, texts.tobytes(), sums.tobytes(), None))
+        return pd.DataFrame(out, columns=["block", "at", "sums", "names"])
+
+    def total(rows):
+        whole = rows["names"].notna()
+        own = rows[whole].iloc[0]
+        sums = np.frombuffer(own.sums).reshape(4, -1).copy()
+        for row in rows[~whole].itertuples():
+            sums[:, np.frombuffer(row.at, "<i4")] += np.frombuffer(row.sums).reshape(4, -1)
+        return pd.DataFrame({"key": list(own["names"]), "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64),
+                             "base_score": sums[2], "score": sums[3]})
+
+    sent = texts.select("row", "key", "text").mapInPandas(
+        send, "part int, block long, keys binary, at binary, sums binary, names array<string>")
+    lookup = known_pairs.withColumn("times", F.lit(None).cast("binary")).union(words)
+    scores = (lookup.groupBy("part").cogroup(sent.groupBy("part"))
+              .applyInPandas(look_up, "block long, at binary, sums binary, names array<string>")
+              .groupBy("block").applyInPandas(total, "key string, n_tokens long, n_known long, base_score double, score double"))
+    return scores.select(F.col("key").cast(docs.schema[key].dataType).alias(key), "n_tokens", "n_known", "base_score", "score",
+                         F.lit(model.customers).cast("long").alias("train_tokens"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

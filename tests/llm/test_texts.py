@@ -207,3 +207,23 @@ def test_base_scores_equal_brute_force(scored):
 def test_model_beats_word_frequencies_on_held_out_texts(scored):
     held_out = [r for r in scored[1] if r.doc_id % 4 == 2 and r.doc_id < 900]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
+
+
+def test_the_word_before_tells_the_next(spark, monkeypatch):
+    # All words end alike, and each has one word that follows it nearly always.
+    monkeypatch.setattr(language_model, "PART_BYTES", 1 << 14)
+    monkeypatch.setattr(language_model, "SPREAD", 4)
+    pick = random.Random(10)
+    after = pick.sample(range(300), 300)
+
+    def text():
+        word = pick.randrange(300)
+        for _ in range(60):
+            yield f"w{word}x"
+            word = after[word] if pick.random() < 0.9 else pick.randrange(300)
+
+    docs = docs_of(spark, [(i, " ".join(text())) for i in range(400)])
+    held_out = [r for r in language_model.score_texts(docs, docs.doc_id % 4 != 2).collect() if r.doc_id % 4 == 2]
+    tokens = sum(r.n_tokens for r in held_out)
+    assert sum(r.base_score for r in held_out) / tokens < -2.3
+    assert -0.8 < sum(r.score for r in held_out) / tokens < -0.3
