@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.functions.text import extract_hashtags
-from feedlens.functions.timeparts import hour_start
+from feedlens.functions.timeparts import hour_start, utc_date
 from feedlens.operators.posts import distinct_posts, drop_missing, unique_fields
+from feedlens.operators.ranking import top_k_per_group
 
 # Groups into which the uses of one tag are dealt before they are counted.
 SPREAD_SALTS = 16
@@ -127,3 +128,36 @@ def windowed_tag_counts(posts: DataFrame, size: str = "10 minutes", slide: str =
     counts = tags.groupBy("w", "hashtag").agg(F.count(F.lit(1)).alias("num"))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "hashtag", "num")
+
+
+def hashtag_pairs(posts: DataFrame) -> DataFrame:
+    """How many original posts hold both of two different hashtags, most first.
+
+    The pairs are made inside each post, whose tags are few, and are summed on each task before
+    the shuffle; posts are never joined to each other."""
+    originals = unique_fields(posts, text="text", original=F.col("retweeted_status").isNull()).where("original")
+    tags = originals.select(F.array_distinct(extract_hashtags(F.col("text"))).alias("tags")).where(F.size("tags") > 1)
+    firsts = tags.select("tags", F.explode("tags").alias("hashtag_a"))
+    pairs = firsts.select("hashtag_a", F.explode("tags").alias("hashtag_b")).where("hashtag_a < hashtag_b")
+    out = pairs.groupBy("hashtag_a", "hashtag_b").agg(F.count(F.lit(1)).alias("posts"))
+    return out.orderBy(F.col("posts").desc(), "hashtag_a", "hashtag_b")
+
+
+def daily_rising_hashtags(posts: DataFrame, k: int = 10) -> DataFrame:
+    """Per UTC day the ``k`` hashtags whose uses grew most over the calendar day before.
+
+    A day's count of a tag is added to that day and, as the count before, to the next one, so
+    one sum compares both and a day without the tag counts as zero. The first day of all posts
+    has nothing before it and gives no rows."""
+    p = unique_fields(posts, day=utc_date("created_at"), text="text").where(F.col("day").isNotNull())
+    uses = p.select("day", F.explode(extract_hashtags(F.col("text"))).alias("hashtag")) \
+        .groupBy("day", "hashtag").agg(F.count(F.lit(1)).alias("uses"))
+    none = F.lit(0).cast("long")
+    same_day = uses.select("day", "hashtag", F.col("uses").alias("num"), none.alias("num_before"))
+    next_day = uses.select(F.date_add("day", 1), "hashtag", none, "uses")
+    days = same_day.union(next_day).groupBy("day", "hashtag").agg(
+        F.sum("num").alias("num"), F.sum("num_before").alias("num_before"))
+    first = posts.select(F.min(utc_date("created_at"))).scalar()
+    rises = days.withColumn("rise", F.col("num") - F.col("num_before")).where((F.col("rise") > 0) & (F.col("day") > first))
+    top = top_k_per_group(rises, ["day"], [("rise", "desc"), ("hashtag", "asc")], k)
+    return top.select("day", F.col("rank").cast("int"), "hashtag", "num", "num_before", "rise").orderBy("day", "rank")

@@ -105,3 +105,20 @@ def most_retweeted_posts(posts: DataFrame, k: int = 20) -> DataFrame:
     return top_k(per_original.where(F.col("original_id").isNotNull()),
                  [("retweets", "desc"), ("original_id", "asc")], k) \
         .select(F.col("rank").cast("int"), "original_id", "original_screen_name", "retweets")
+
+
+def follower_growth(posts: DataFrame) -> DataFrame:
+    """Followers each author gained or lost between their first and last post, biggest gain first.
+
+    Posts of the same time are told apart by id, as text: the smallest counts as the first and the
+    largest as the last. Both ends are aggregates, so an author with very many posts is combined on
+    every task before the shuffle."""
+    snaps = unique_fields(posts, at="created_at", screen_name="user.screen_name", followers="user.followers_count")
+    snaps = snaps.where(F.col("at").isNotNull() & F.col("screen_name").isNotNull() & F.col("followers").isNotNull())
+    snap = F.struct("at", "_id", "followers")
+    ends = snaps.groupBy("screen_name").agg(F.count(F.lit(1)).alias("snapshots"), F.min(snap).alias("first"), F.max(snap).alias("last"))
+    return ends.select(
+        "screen_name", "snapshots", F.col("first.at").alias("first_at"), F.col("last.at").alias("last_at"),
+        F.col("first.followers").alias("first_followers"), F.col("last.followers").alias("last_followers"),
+        (F.col("last.followers") - F.col("first.followers")).alias("growth"),
+    ).orderBy(F.col("growth").desc(), F.col("screen_name").asc())

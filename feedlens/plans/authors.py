@@ -140,3 +140,19 @@ SELECT (row_number() OVER (ORDER BY retweets DESC, original_id))::INTEGER AS ran
        original_id, original_screen_name, retweets
 FROM c ORDER BY retweets DESC, original_id LIMIT 20
 """
+
+
+def follower_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Followers each author gained or lost during the capture, biggest gain first."""
+    return users.follower_growth(_posts(spark, tables_dir))
+
+
+FOLLOWER_GROWTH_SQL = f"""
+WITH s AS (SELECT p."user".screen_name AS screen_name, created_at, _id, p."user".followers_count AS followers
+           FROM ({UNIQUE_POSTS_SQL}) p
+           WHERE created_at IS NOT NULL AND p."user".screen_name IS NOT NULL AND p."user".followers_count IS NOT NULL)
+SELECT screen_name, count(*) AS snapshots, min(created_at) AS first_at, max(created_at) AS last_at,
+       arg_min(followers, (created_at, _id)) AS first_followers, arg_max(followers, (created_at, _id)) AS last_followers,
+       arg_max(followers, (created_at, _id)) - arg_min(followers, (created_at, _id)) AS growth
+FROM s GROUP BY screen_name ORDER BY growth DESC, screen_name
+"""

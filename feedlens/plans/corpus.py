@@ -301,11 +301,11 @@ def windowed_hashtag_counts(spark: SparkSession, tables_dir: str, size: str = "1
 
     Repeated posts are dropped inside the stream (keyed state on ``_id``; use the
     RocksDB state store for long runs); no late post is dropped, so windows stay in
-    state and the result is re-emitted whole (complete mode)."""
+    state, and each batch stores the counts that it changed."""
     from feedlens.sources.streams import table_stream
-    from feedlens.streaming.results import run_complete
+    from feedlens.streaming.results import run_upsert
     rows = hashtags.windowed_tag_counts(table_stream(spark, tables_dir, "posts"), size, slide)
-    stored = run_complete(spark, rows, "windowed_hashtag_counts")
+    stored = run_upsert(spark, rows, "windowed_hashtag_counts", ["window_start", "window_end", "hashtag"])
     return stored.orderBy(F.col("window_start"), F.col("num").desc(), F.col("hashtag"))
 
 
@@ -364,3 +364,32 @@ c AS (SELECT place.name AS place_name, lang, count(*) AS posts FROM p WHERE {GEO
 SELECT place_name, lang, posts, posts::DOUBLE / sum(posts) OVER (PARTITION BY place_name) AS share
 FROM c
 """
+
+
+def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hashtags that original posts use together, and how many do."""
+    return hashtags.hashtag_pairs(_posts(spark, tables_dir))
+
+
+HASHTAG_PAIRS_SQL = f"""
+WITH t AS (SELECT DISTINCT _id, hashtag FROM ({POST_HASHTAGS_SQL}) h JOIN ({UNIQUE_POSTS_SQL}) p USING (_id)
+           WHERE p.retweeted_status IS NULL)
+SELECT a.hashtag AS hashtag_a, b.hashtag AS hashtag_b, count(*) AS posts
+FROM t a JOIN t b ON a._id = b._id AND a.hashtag < b.hashtag GROUP BY 1, 2 ORDER BY posts DESC, hashtag_a, hashtag_b
+"""
+
+
+def daily_rising_hashtags(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """For each day the hashtags whose use grew most over the day before."""
+    return hashtags.daily_rising_hashtags(_posts(spark, tables_dir), k)
+
+
+DAILY_RISING_HASHTAGS_SQL = f"""
+WITH p AS (SELECT _id, (created_at AT TIME ZONE 'UTC')::DATE AS day FROM ({UNIQUE_POSTS_SQL}) u WHERE created_at IS NOT NULL),
+c AS (SELECT day, hashtag, count(*) AS num FROM ({POST_HASHTAGS_SQL}) h JOIN p USING (_id) GROUP BY 1, 2),
+r AS (SELECT c.day, c.hashtag, c.num, coalesce(b.num, 0) AS num_before, c.num - coalesce(b.num, 0) AS rise
+      FROM c LEFT JOIN c b ON b.hashtag = c.hashtag AND b.day = c.day - 1
+      WHERE c.day > (SELECT min(day) FROM p) AND c.num > coalesce(b.num, 0)),
+n AS (SELECT *, row_number() OVER (PARTITION BY day ORDER BY rise DESC, hashtag) AS rank FROM r)
+SELECT day, rank::INTEGER AS rank, hashtag, num, num_before, rise FROM n WHERE rank <= 10 ORDER BY day, rank
+"""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.functions.jsonio import TIMESTAMP_FORMAT
 from feedlens.operators import cleaning, feed as feed_ops
@@ -12,9 +13,10 @@ from feedlens.operators.words import token_counts
 from feedlens.sources.streams import table_stream
 from feedlens.sources.tables import read_table
 from feedlens.streaming.feed import FeedIngest, accepted_stream, read_accepted
-from feedlens.streaming.results import StreamRun, run_closed_windows, run_complete
+from feedlens.streaming.results import StreamRun, run_closed_windows, run_complete, run_upsert
 from feedlens.streaming.runner import run_to_completion
-from feedlens.streaming.sinks import archive_by_hour, read_complete, running_totals
+from feedlens.streaming.sinks import archive_by_hour
+from feedlens.streaming.store import KeyedTable
 
 
 def feed_created_at_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,15 +46,21 @@ FROM ({_PARSED_SQL}) p
 """
 
 
+# Files of stored envelopes that one micro-batch takes.
+FILES_PER_BATCH = 100
+
+
 def run_ingest(spark: SparkSession, tables_dir: str, run: StreamRun | None = None,
                lang: str = "en", limit: int = -1,
-               max_files_per_trigger: int | None = None) -> StreamRun:
+               max_files_per_trigger: int | None = FILES_PER_BATCH) -> StreamRun:
     """Ingest the stored envelope records as a stream into a fresh run folder; the
-    accepted posts land in ``<folder>/accepted`` and bad bodies in ``<folder>/quarantine``."""
+    accepted posts land in ``<folder>/accepted`` and bad bodies in ``<folder>/quarantine``.
+    The files of a table come in any order, so a limit holds only once all have been read."""
     run = run or StreamRun(spark, "feed_ingest")
     envelopes = table_stream(spark, tables_dir, "feed_envelopes",
                              max_files_per_trigger=max_files_per_trigger)
-    intake = FeedIngest(spark, f"{run.folder}/accepted", f"{run.folder}/quarantine", lang, limit)
+    intake = FeedIngest(spark, f"{run.folder}/accepted", f"{run.folder}/quarantine", lang, limit,
+                        in_order=False)
     intake.run(envelopes, run.checkpoint)
     return run
 
@@ -87,9 +95,9 @@ FEED_INGEST_SQL = _ACCEPTED_SQL
 
 
 def limit_accepted_feed(spark: SparkSession, tables_dir: str, limit: int = 20) -> DataFrame:
-    """The first ``limit`` accepted posts by seq; the intake stops at the limit."""
+    """The first ``limit`` accepted posts by seq; -1 means all."""
     run = run_ingest(spark, tables_dir, limit=limit)
-    return read_accepted(spark, f"{run.folder}/accepted").select(
+    return read_accepted(spark, f"{run.folder}/accepted", limit).select(
         "id", "seq", "created_at", "text", "screen_name").orderBy("seq")
 
 
@@ -178,22 +186,26 @@ def feed_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return deliver_posts(spark, run)
 
 
-def analysed_trends(spark: SparkSession, run: StreamRun) -> DataFrame | None:
-    """The ranking that the analysis sink of :func:`deliver_posts` stored last."""
-    return read_complete(spark, f"{run.folder}/analysis_ranking")
+def _trend_totals(spark: SparkSession, run: StreamRun) -> KeyedTable:
+    """Token totals of the analysis sink: each batch stores its own counts, which readers add up."""
+    return KeyedTable(spark, f"{run.folder}/analysis_totals", StructType.fromDDL("token string, count bigint"), "token", added=True)
+
+
+def analysed_trends(spark: SparkSession, run: StreamRun, k: int = 10) -> DataFrame:
+    """The top ``k`` tokens of all posts that the analysis sink of :func:`deliver_posts` received."""
+    return _rank_tokens(k)(_trend_totals(spark, run).read())
 
 
-def deliver_posts(spark: SparkSession, run: StreamRun, k: int = 10) -> DataFrame:
+def deliver_posts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """Deliver what an intake accepted since the last call to the archive and to the analysis,
-    which adds each batch to its stored token totals and ranks them anew."""
+    which adds each batch to its stored token totals."""
     from feedlens.streaming.runner import fan_out
     accepted = f"{run.folder}/accepted"
     archive, receipts = f"{run.folder}/archive", f"{run.folder}/analysis_receipts"
 
     def analyse(batch: DataFrame, batch_id: int) -> None:
         batch.select("id").write.mode("overwrite").parquet(f"{receipts}/batch_id={batch_id}")
-        totals = running_totals(token_counts(batch), batch_id, f"{run.folder}/analysis_totals", "token")
-        _rank_tokens(k)(totals).write.mode("overwrite").parquet(f"{run.folder}/analysis_ranking/batch_id={batch_id}")
+        _trend_totals(spark, run).write(token_counts(batch), batch_id)
 
     sinks = {
         "archive": lambda stream, ck: archive_by_hour(stream, archive, ck),
@@ -248,7 +260,7 @@ def sentiment_windows(spark: SparkSession, tables_dir: str, size: str = "90 seco
     run = run_ingest(spark, tables_dir)
     labelled = _labelled_stream(spark, tables_dir, run)
     counts = labelled.groupBy(F.window("created_at", size, slide).alias("w"), "label").count()
-    stored = run_complete(spark, _window_rows(counts), "sentiment_windows")
+    stored = run_upsert(spark, _window_rows(counts), "sentiment_windows", ["window_start", "window_end", "label"])
     return stored.orderBy(F.col("window_start"), F.col("count").desc(), F.col("label"))
 
 

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from feedlens.operators import flights
 from feedlens.session import new_work_dir
 from feedlens.sources.streams import table_stream
 from feedlens.sources.tables import read_table
-from feedlens.streaming.results import run_append, run_complete
+from feedlens.streaming.results import StreamRun, run_append, run_complete
+from feedlens.streaming.runner import run_to_completion
+from feedlens.streaming.store import KeyedTable
 
 
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -175,3 +178,68 @@ SELECT callsign, count(*) AS reports, min(published_at) AS first_seen, max(publi
        count(DISTINCT CASE WHEN country <> 'null' THEN country END) AS countries
 FROM d GROUP BY callsign ORDER BY reports DESC, callsign
 """
+
+
+LATEST_POSITION = "callsign string, published_at timestamp, offset bigint, longitude double, latitude double, " \
+                  "velocity double, vertical_rate string, country string"
+
+
+def latest_positions_table(spark: SparkSession, folder: str) -> KeyedTable:
+    """The stored table of latest positions: a report counts by when it was published, so an older
+    one that arrives late replaces nothing."""
+    return KeyedTable(spark, folder, StructType.fromDDL(LATEST_POSITION), "callsign", newest_by=["published_at", "offset"])
+
+
+def update_positions(spark: SparkSession, records: DataFrame, run: StreamRun) -> DataFrame:
+    """Bring the stored positions of a run up to date with the records that its stream has not
+    taken in yet, and return the table."""
+    table = latest_positions_table(spark, run.out)
+    reports = flights.position_reports(records)
+    run_to_completion(table.sink(reports.select(*table.schema.names), run.checkpoint, mode="append"))
+    return table.read()
+
+
+def aircraft_latest_positions(spark: SparkSession, tables_dir: str,
+                              max_files_per_trigger: int | None = None) -> DataFrame:
+    """Where every aircraft was last reported, kept current over the record stream."""
+    records = _record_stream(spark, tables_dir, max_files_per_trigger)
+    return update_positions(spark, records, StreamRun(spark, "aircraft_latest_positions"))
+
+
+_REPORTS_SQL = f"""
+SELECT rtrim(f.callsign, ' ') AS callsign, r.published_at, r."offset", f.longitude, f.latitude, f.velocity,
+       f.vertical_rate, f.country, r.value
+FROM ({PARSE_FLIGHTS_SQL}) f JOIN flight_records r USING ("offset")
+WHERE rtrim(f.callsign, ' ') <> '' AND f.longitude IS NOT NULL AND f.latitude IS NOT NULL
+"""
+
+AIRCRAFT_LATEST_POSITIONS_SQL = f"""
+SELECT * EXCLUDE (value) FROM ({_REPORTS_SQL}) r
+QUALIFY row_number() OVER (PARTITION BY callsign ORDER BY published_at DESC, "offset" DESC) = 1
+"""
+
+
+def flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when the flights of every aircraft began and ended, and how far they went."""
+    return flights.flight_legs(_records(spark, tables_dir))
+
+
+FLIGHT_LEGS_SQL = f"""
+WITH r AS (SELECT * FROM ({_REPORTS_SQL}) x WHERE abs(longitude) <= 180 AND abs(latitude) <= 90),
+s AS (SELECT *, coalesce(published_at - lag(published_at) OVER w > INTERVAL 1 HOUR, true)::INTEGER AS starts
+      FROM r WINDOW w AS (PARTITION BY callsign ORDER BY published_at, "offset")),
+f AS (SELECT *, sum(starts) OVER (PARTITION BY callsign ORDER BY published_at, "offset") AS flight FROM s),
+t AS (SELECT callsign, flight, min(published_at) AS started_at, max(published_at) AS ended_at, count(*) AS reports
+      FROM f GROUP BY 1, 2),
+p AS (SELECT * FROM f QUALIFY row_number() OVER (PARTITION BY callsign, flight, value ORDER BY published_at, "offset") = 1),
+d AS (SELECT *, radians(latitude) AS b, radians(lag(latitude) OVER w) AS a,
+             radians(longitude - lag(longitude) OVER w) AS turn
+      FROM p WINDOW w AS (PARTITION BY callsign, flight ORDER BY published_at, "offset")),
+k AS (SELECT callsign, flight, coalesce(sum(2 * 6371 * asin(sqrt(
+               sin((b - a) / 2) ** 2 + cos(a) * cos(b) * sin(turn / 2) ** 2))), 0) AS distance_km,
+             arg_min(longitude, (published_at, "offset")) AS start_longitude, arg_min(latitude, (published_at, "offset")) AS start_latitude,
+             arg_max(longitude, (published_at, "offset")) AS end_longitude, arg_max(latitude, (published_at, "offset")) AS end_latitude
+      FROM d GROUP BY 1, 2)
+SELECT callsign, started_at, ended_at, reports, start_longitude, start_latitude, end_longitude, end_latitude, distance_km
+FROM t JOIN k USING (callsign, flight) ORDER BY callsign, started_at
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.operators import graph
+from feedlens.operators.influence import influence
 from feedlens.operators.sampling import uniform_sample
 from feedlens.plans.authors import UNIQUE_POSTS_SQL, _posts
 from feedlens.plans.corpus import keyed_sample_sql
@@ -110,3 +111,8 @@ WITH v AS ({GRAPH_VERTICES_SQL})
 SELECT v.id, u.lang, u.tweets, u.total_tweets, u.following, u.followers
 FROM v JOIN user_profiles u ON u.id = v.id ORDER BY u.followers DESC NULLS LAST, v.id
 """
+
+
+def retweet_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts of the retweet graph by influence: a retweet by an influential account counts more."""
+    return influence(graph.retweet_edges(_posts(spark, tables_dir)))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.functions import text as T
-from feedlens.operators import cleaning
+from feedlens.operators import cleaning, polarity
 from feedlens.operators.posts import distinct_posts, filter_language, geolocated_posts, original_posts
 from feedlens.operators.ranking import top_k
 from feedlens.operators.words import line_words, token_counts, trend_token_rows
@@ -96,6 +96,14 @@ def sentiment_by_place(spark: SparkSession, tables_dir: str, lang: str = "en") -
     return shares.select("place_name", "label", "posts", "share").orderBy("place_name", "label")
 
 
+def library_polarity_labels(spark: SparkSession, tables_dir: str, lang: str = "en") -> DataFrame:
+    """Posts of one language labelled by the general-purpose word list, in which words such as
+    "never" or "really" change the words after them."""
+    posts = filter_language(distinct_posts(_posts(spark, tables_dir), "lang", "text"), lang)
+    labelled = polarity.label_polarity(posts, read_table(spark, tables_dir, "polarity_lexicon"))
+    return labelled.select("_id", "polarity", "label")
+
+
 # Each cleaning step as SQL over the placeholder {x}, in the order they apply.
 _WS = T.WHITE_SPACE
 _STRIP_SQL = {

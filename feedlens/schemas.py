@@ -32,6 +32,10 @@ LEXICON = _struct(("word", StringType()), ("score", LongType()))
 
 STOP_WORDS = _struct(("word", StringType()))
 
+# Values in hundredths; ``intensity`` is how strongly a word changes the word after it.
+POLARITY_LEXICON = _struct(("word", StringType()), ("polarity", LongType()),
+                           ("subjectivity", LongType()), ("intensity", LongType()))
+
 FEED_ENVELOPE_RECORD = _struct(("seq", LongType()), ("arrived_at", TimestampType()),
                                ("body", StringType()))
 
@@ -79,6 +83,7 @@ TABLE_SCHEMAS = {
     "provinces": PROVINCE,
     "lexicon": LEXICON,
     "stop_words": STOP_WORDS,
+    "polarity_lexicon": POLARITY_LEXICON,
     "feed_envelopes": FEED_ENVELOPE_RECORD,
     "flight_records": TOPIC_RECORD,
     "text_lines": TEXT_LINE,

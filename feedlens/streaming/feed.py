@@ -1,13 +1,15 @@
 """The live-feed intake as a checkpointed stream.
 
-Each micro-batch of envelope records is decoded once (the batch is cached for its
-two writes): bad bodies go to a quarantine table, accepted posts to the accepted
-table, each into a ``batch_id=`` folder that a replayed batch overwrites. Within a
-batch the copy with the smallest ``seq`` wins; copies delivered in earlier batches
-are removed with an anti-join on (id, creation date). The accepted table is
-partitioned by creation date, so that join reads only the dates present in the
-batch, not the whole history. An optional limit caps the accepted posts, counting
-accepted records only, and stops the stream once reached."""
+Each micro-batch of envelope records is decoded once (the batch is cached for its two
+writes): bad bodies go to a quarantine table, accepted posts to the accepted table, each
+into a ``batch_id=`` folder that a replayed batch overwrites. Of several copies of a post the
+one with the smallest ``seq`` counts. Within a batch it is chosen at once. A copy of a post
+from an earlier batch is left out, unless its ``seq`` is smaller: it is then stored as a
+correction, which readers of the table put in the place of the first one. So the table is the
+same however the feed is cut into batches, while a stream of it has each post once.
+
+The accepted table is partitioned by creation date, so finding earlier copies reads only the
+dates present in the batch, not the whole history."""
 
 from __future__ import annotations
 
@@ -25,30 +27,33 @@ from feedlens.streaming.runner import run_stream
 
 def _stored_schema():
     """The accepted table as stored: live-post columns plus its folder columns."""
-    from pyspark.sql.types import DateType, LongType, StructField, StructType
+    from pyspark.sql.types import BooleanType, DateType, LongType, StructField, StructType
     from feedlens.schemas import LIVE_POST
-    return StructType(list(LIVE_POST.fields) + [StructField("batch_id", LongType()),
+    return StructType(list(LIVE_POST.fields) + [StructField("batch_id", LongType()), StructField("correction", BooleanType()),
                                                 StructField("created_date", DateType())])
 
 
-def _has_batches(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(jpath) and any(s.getPath().getName().startswith("batch_id=")
-                                    for s in fs.listStatus(jpath))
+def _has_batches(spark: SparkSession, path: str, part: str = "") -> bool:
+    """Whether any batch has been stored in ``path``, or any with the folder ``part``."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/batch_id=*{part}")
+    return bool(pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern))
 
 
 class FeedIngest:
-    """Ingest an envelope stream into ``accepted`` and ``quarantine`` tables."""
+    """Ingest an envelope stream into ``accepted`` and ``quarantine`` tables.
+
+    ``limit`` caps the accepted posts, counting accepted records only. A feed that arrives in
+    ``seq`` order stops once the limit is reached. Otherwise a later batch may hold earlier posts,
+    so each stores those that may still count, and :func:`read_accepted` cuts the table."""
 
     def __init__(self, spark: SparkSession, accepted: str, quarantine: str, lang: str = "en",
-                 limit: int = -1):
+                 limit: int = -1, in_order: bool = True):
         self.spark = spark
         self.accepted = accepted
         self.quarantine = quarantine
         self.lang = lang
         self.limit = limit
+        self.in_order = in_order
         self.limit_reached = threading.Event()
 
     def _earlier(self, batch_id: int) -> DataFrame | None:
@@ -65,28 +70,36 @@ class FeedIngest:
              .parquet(f"{self.quarantine}/batch_id={batch_id}"))
             fresh = first_delivery(normalize_envelopes(accept_envelopes(decoded, self.lang)))
             fresh = fresh.withColumn("created_date", utc_date("created_at")).persist()
-            live = fresh
+            live = fresh.withColumn("correction", F.lit(False))
             earlier = self._earlier(batch_id)
             if earlier is not None:
-                # A redelivered body has the same creation date, so only those date
-                # folders of the history are read (static partition pruning; dynamic
-                # pruning does not apply to anti-joins).
+                # A redelivered body has the same creation date, so only those date folders of the
+                # history are read.
                 dates = [r[0] for r in fresh.select("created_date").distinct().collect()]
-                seen = earlier.where(F.col("created_date").isin(dates)).select("id", "created_date")
-                live = live.join(seen, ["id", "created_date"], "left_anti")
+                seen = (earlier.where(F.col("created_date").isin(dates)).groupBy("id", "created_date")
+                        .agg(F.min("seq").alias("seen")))
+                live = (fresh.join(seen, ["id", "created_date"], "left")
+                        .where(F.col("seen").isNull() | (F.col("seq") < F.col("seen")))
+                        .withColumn("correction", F.col("seen").isNotNull()))
             if self.limit >= 0:
-                taken = earlier.count() if earlier is not None else 0
-                room = max(self.limit - taken, 0)
-                live = live.orderBy("seq").limit(room)
-            (live.select(*LIVE_POST_COLUMNS, "created_date").write.mode("overwrite")
-             .partitionBy("created_date").parquet(f"{self.accepted}/batch_id={batch_id}"))
-            if self.limit >= 0 and self._earlier(batch_id + 1).count() >= self.limit:
+                live = self._within_limit(live, earlier)
+            (live.select(*LIVE_POST_COLUMNS, "correction", "created_date").write.mode("overwrite")
+             .partitionBy("correction", "created_date").parquet(f"{self.accepted}/batch_id={batch_id}"))
+            if self.limit >= 0 and self.in_order and self._earlier(batch_id + 1).count() >= self.limit:
                 self.limit_reached.set()
         finally:
             decoded.unpersist()
             if fresh is not None:
                 fresh.unpersist()
 
+    def _within_limit(self, live: DataFrame, earlier: DataFrame | None) -> DataFrame:
+        """The posts of a batch that may be among the first ``limit`` of the feed, and corrections."""
+        room = self.limit
+        if self.in_order and earlier is not None:
+            room = max(self.limit - earlier.where("not correction").count(), 0)
+        new = live.where("not correction").orderBy("seq").limit(room)
+        return new.union(live.where("correction"))
+
     def prepare(self) -> None:
         """Create the accepted and quarantine folders, so readers of an intake that
         has not accepted anything yet see empty tables rather than missing paths."""
@@ -128,19 +141,24 @@ class FeedIngest:
         return query
 
 
-def read_accepted(spark: SparkSession, accepted: str) -> DataFrame:
-    """The accepted live posts, one row per id, without the storage columns."""
+def read_accepted(spark: SparkSession, accepted: str, limit: int = -1) -> DataFrame:
+    """The accepted live posts, one row per id, without the storage columns: all, or the first
+    ``limit`` in ``seq`` order."""
     from feedlens.schemas import LIVE_POST
     if not _has_batches(spark, accepted):
         return spark.createDataFrame([], LIVE_POST)
-    return spark.read.schema(_stored_schema()).parquet(accepted).select(*LIVE_POST_COLUMNS)
+    stored = spark.read.schema(_stored_schema()).parquet(accepted)
+    posts = stored.where("not correction").select(*LIVE_POST_COLUMNS)
+    if _has_batches(spark, accepted, "/correction=true"):
+        corrected = first_delivery(stored.where("correction").select(*LIVE_POST_COLUMNS))
+        posts = posts.join(corrected.select("id"), "id", "left_anti").select(*LIVE_POST_COLUMNS).union(corrected)
+    return posts if limit < 0 else posts.orderBy("seq").limit(limit)
 
 
 def accepted_stream(spark: SparkSession, accepted: str,
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Replay the accepted table as a stream, for downstream sinks."""
-    schema = _stored_schema()
-    reader = spark.readStream.schema(schema)
+    """Replay the accepted table as a stream, for downstream sinks; each post comes once."""
+    reader = spark.readStream.schema(_stored_schema())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(accepted).select(*LIVE_POST_COLUMNS)
+    return reader.parquet(accepted).where("not correction").select(*LIVE_POST_COLUMNS)

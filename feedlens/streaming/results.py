@@ -7,13 +7,12 @@ commits each one to its checkpoint, and stops."""
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlens.session import new_work_dir
 from feedlens.streaming.runner import run_to_completion
-from feedlens.streaming.sinks import (complete_table_sink, file_sink, read_complete, read_upserted,
-                                      upsert_log_sink)
+from feedlens.streaming.sinks import complete_table_sink, file_sink, read_complete
+from feedlens.streaming.store import KeyedTable
 
 
 class StreamRun:
@@ -80,9 +79,9 @@ def run_complete(spark: SparkSession, stream: DataFrame, purpose: str, transform
 
 def run_upsert(spark: SparkSession, stream: DataFrame, purpose: str, key,
                run: StreamRun | None = None) -> DataFrame:
-    """Run an aggregate in update mode into an upsert log; return the current table."""
+    """Run an aggregate in update mode into a stored table by ``key``, where each batch writes
+    only the rows that it changed; return the current table."""
     run = run or StreamRun(spark, purpose)
-    run_to_completion(upsert_log_sink(stream, run.out, run.checkpoint))
-    if not _exists(spark, run.out):
-        return _empty(spark, stream.schema)
-    return read_upserted(spark, run.out, key, schema=stream.schema)
+    table = KeyedTable(spark, run.out, stream.schema, key)
+    run_to_completion(table.sink(stream, run.checkpoint))
+    return table.read()

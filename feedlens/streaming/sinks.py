@@ -63,19 +63,6 @@ def complete_table_sink(stream: DataFrame, path: str, checkpoint: str,
             .foreachBatch(write))
 
 
-def running_totals(counts: DataFrame, batch_id: int, path: str, key: str) -> DataFrame:
-    """Add one micro-batch's ``count`` of each ``key`` to the totals after the batch before it,
-    store them in the batch's own folder of ``path`` and return them. A replayed batch starts
-    from the same totals again."""
-    spark = counts.sparkSession
-    counts = counts.select(key, "count")
-    if batch_id > 0:
-        earlier = spark.read.schema(counts.schema).parquet(f"{path}/batch_id={batch_id - 1}")
-        counts = counts.union(earlier).groupBy(key).agg(F.sum("count").alias("count"))
-    counts.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return spark.read.schema(counts.schema).parquet(f"{path}/batch_id={batch_id}")
-
-
 def latest_batch_folder(spark: SparkSession, path: str) -> str | None:
     """The ``batch_id=`` folder of ``path`` with the highest id whose write completed."""
     jvm = spark.sparkContext._jvm
@@ -103,44 +90,21 @@ def read_complete(spark: SparkSession, path: str, schema=None) -> DataFrame | No
     return reader.parquet(folder)
 
 
-def upsert_log_sink(stream: DataFrame, path: str, checkpoint: str,
-                    mode: str = "update") -> DataStreamWriter:
-    """Keep a stored table current by upserting each micro-batch's changed rows.
-
-    Each batch's rows land in their own ``batch_id=`` folder, overwritten when a
-    batch is replayed, so replays are idempotent. :func:`read_upserted` resolves the
-    latest row per key; :func:`compact_upserts` folds the history into one snapshot."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
-            .foreachBatch(write))
-
-
-def read_upserted(spark: SparkSession, path: str, key, schema=None) -> DataFrame:
-    """The current table of an upsert log: for each key, its row of the latest batch.
-    ``key`` is a column name or a list of them."""
-    keys = [key] if isinstance(key, str) else list(key)
-    reader = spark.read
-    if schema is not None:
-        from pyspark.sql.types import LongType, StructField, StructType
-        reader = reader.schema(StructType(list(schema.fields) + [StructField("batch_id", LongType())]))
-    log = reader.parquet(path)
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("r"))
-    return latest.select(*keys, *[F.col(f"r.{c}").alias(c) for c in values])
-
-
-def compact_upserts(spark: SparkSession, path: str, key, target: str) -> None:
-    """Write the current table of an upsert log to a new folder ``target`` as one
-    snapshot (an existing ``target`` is an error, never overwritten)."""
-    read_upserted(spark, path, key).write.mode("errorifexists").parquet(target)
-
-
-def console_sink(stream: DataFrame, mode: str = "append", rows: int = 20,
-                 truncate: bool = True, checkpoint: str | None = None) -> DataStreamWriter:
-    """Print each micro-batch's result rows."""
-    writer = (stream.writeStream.format("console").outputMode(mode)
-              .option("numRows", int(rows)).option("truncate", bool(truncate)))
-    if checkpoint:
-        writer = writer.option("checkpointLocation", checkpoint)
-    return writer
+def console_sink(stream: DataFrame, mode: str = "append", rows: int = 20, truncate: bool = True,
+                 checkpoint: str | None = None, keep: str | None = None) -> DataStreamWriter:
+    """Print the first ``rows`` rows of each micro-batch's result. With ``keep``, what was shown is
+    also stored there: the batch and each row as text, cut like on the console."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        head = batch.limit(rows)
+        head.show(rows, truncate)
+        if keep is None:
+            return
+        rendered = F.concat_ws(" | ", *[F.col(c).cast("string") for c in batch.columns])
+        if truncate:
+            rendered = F.when(F.char_length(rendered) > 20,
+                              F.concat(F.substring(rendered, 1, 17), F.lit("..."))).otherwise(rendered)
+        (head.select(F.lit(batch_id).cast("long").alias("batch_id"), rendered.alias("row"))
+         .write.mode("overwrite").parquet(f"{keep}/batch_id={batch_id}"))
+
+    writer = stream.writeStream.outputMode(mode).foreachBatch(show)
+    return writer.option("checkpointLocation", checkpoint) if checkpoint else writer

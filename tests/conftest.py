@@ -5,7 +5,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["posts", "user_profiles", "provinces", "lexicon", "stop_words", "feed_envelopes",
+TABLES = ["posts", "user_profiles", "provinces", "lexicon", "stop_words", "polarity_lexicon", "feed_envelopes",
           "flight_records", "text_lines", "rate_rows"]
 
 

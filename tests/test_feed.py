@@ -132,11 +132,29 @@ def test_feed_in_many_files_out_of_order_gives_the_same_rows(spark, scratch):
     for part in (7, 2, 11, 0, 5, 9, 1, 10, 3, 8, 6, 4):
         rows = envelopes.where(F.col("part") == part).drop("part").coalesce(1)
         rows.write.mode("append").parquet(f"{scratch}/feed_envelopes.parquet")
+    one_by_one = feed.run_ingest(spark, scratch, max_files_per_trigger=1)
+    accepted = normalized(read_accepted(spark, f"{one_by_one.folder}/accepted").collect())
+    assert accepted == normalized(feed.feed_ingest(spark, whole).collect())
+    limited = feed.run_ingest(spark, scratch, limit=7, max_files_per_trigger=1)
+    assert (normalized(read_accepted(spark, f"{limited.folder}/accepted", 7).collect())
+            == normalized(read_accepted(spark, f"{one_by_one.folder}/accepted", 7).collect()))
     for job in (feed.feed_ingest, feed.limit_accepted_feed, feed.watermarked_sentiment_windows):
         expected = job(spark, whole).collect()
         assert expected and normalized(job(spark, scratch).collect()) == normalized(expected)
 
 
+def test_a_later_batch_brings_the_first_copy(spark, scratch):
+    from feedlens.streaming.feed import accepted_stream
+    from feedlens.streaming.results import run_append
+    acc, landing = f"{scratch}/acc", f"{scratch}/landing"
+    for n, (bodies, seq) in enumerate([([body("1"), body("2")], 10), ([body("2"), body("3")], 0), ([body("2")], 5), ([body("1")], 20)]):
+        _write_batch(spark, landing, str(n), bodies, seq)
+        stream = file_stream(spark, landing, FEED_ENVELOPE_RECORD, "parquet", recursiveFileLookup="true")
+        FeedIngest(spark, acc, f"{scratch}/quar").run(stream, f"{scratch}/ck")
+    assert sorted((r.id, r.seq) for r in read_accepted(spark, acc).collect()) == [("1", 10), ("2", 0), ("3", 1)]
+    assert sorted(r.id for r in run_append(spark, accepted_stream(spark, acc), "again").collect()) == ["1", "2", "3"]
+
+
 def test_archive_folders_are_in_utc_in_any_session(spark, scratch):
     from feedlens.streaming.runner import run_to_completion
     from feedlens.streaming.sinks import archive_by_hour

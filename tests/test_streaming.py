@@ -6,8 +6,8 @@ from feedlens.operators import words as W
 from feedlens.schemas import TEXT_LINE
 from feedlens.sources.streams import file_stream
 from feedlens.streaming.runner import run_to_completion
-from feedlens.streaming.sinks import (complete_table_sink, file_sink, read_complete, read_upserted, text_sink,
-                                      upsert_log_sink)
+from feedlens.streaming.sinks import complete_table_sink, file_sink, read_complete, text_sink
+from feedlens.streaming.store import KeyedTable
 
 T0 = dt.datetime(2026, 4, 10, 0, 0, tzinfo=dt.timezone.utc)
 
@@ -39,14 +39,15 @@ def test_running_counts_ignore_batch_boundaries_and_resume(spark, scratch):
     assert got == {"a": 2, "b": 4, "": 3, "Apple": 1, "apple": 2}
 
 
-def test_upsert_log_is_idempotent_and_current(spark, scratch):
+def test_keyed_table_is_idempotent_and_current(spark, scratch):
     landing, out, ck = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck"
     write_lines(spark, landing, "a", ["x y", "y"])
     write_lines(spark, landing, "b", ["y z"], 10)
     counts = W.word_counts(W.line_words(line_stream(spark, landing), "value"))
-    run_to_completion(upsert_log_sink(counts, out, ck))
-    run_to_completion(upsert_log_sink(counts, out, ck))
-    got = {r.word: r["count"] for r in read_upserted(spark, out, "word").collect()}
+    table = KeyedTable(spark, out, counts.schema, "word")
+    run_to_completion(table.sink(counts, ck))
+    run_to_completion(table.sink(counts, ck))
+    got = {r.word: r["count"] for r in table.read().collect()}
     assert got == {"x": 1, "y": 3, "z": 1}
 
 
@@ -82,9 +83,10 @@ def test_watermark_releases_closed_windows(spark, scratch):
     stream = line_stream(spark, landing).withWatermark("arrived_at", "60 seconds")
     counts = W.windowed_counts(stream.select("arrived_at", F.lit("x").alias("k")),
                                "arrived_at", "k", "10 seconds", "5 seconds")
-    query = run_to_completion(upsert_log_sink(counts, out, ck))
+    table = KeyedTable(spark, out, counts.schema, ["window_start", "window_end", "k"])
+    query = run_to_completion(table.sink(counts, ck))
     got = {r.window_start.replace(tzinfo=None): r["count"]
-           for r in read_upserted(spark, out, ["window_start", "window_end", "k"]).collect()}
+           for r in table.read().collect()}
     base = T0.replace(tzinfo=None)
     # On-time rows are never dropped; the late row may or may not be counted.
     assert got[base + dt.timedelta(seconds=995)] == 2 and got[base + dt.timedelta(seconds=1000)] == 2
