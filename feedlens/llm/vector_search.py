@@ -21,8 +21,8 @@ from feedlens.sources.tables import read_table
 
 QUERY_ROWS = 512
 CANDIDATE_ROWS = 4096
-# Candidate blocks that one task meets with one block of queries.
-LANE_BLOCKS = 16
+# Blocks of candidates and of queries that one task compares.
+LANE_BLOCKS, QUERY_BLOCKS = 16, 32
 EXACT_ROWS = 1 << 15
 PACKED = "part int, dims int, ids binary, vectors binary"
 
@@ -72,9 +72,9 @@ class Rounded:
         """
         kind = np.float32 if self.whole.shape[1] <= 1000 else np.float64
         tile = self.whole.astype(kind) @ other.whole.astype(kind).T
-        near = tile * self.scale[:, None].astype(np.float32) * other.scale.astype(np.float32)
+        near = tile * self.scale[:, None] * other.scale  # in double precision, which large components need
         error = np.outer(self.error, other.norm + other.error) + np.outer(self.norm, other.error)
-        return near, (error * 1.001 + 1e-5 * np.outer(self.norm, other.norm)).astype(np.float32)
+        return near, error * 1.001 + 1e-9 * np.outer(self.norm, other.norm)
 
 
 def search_blocks(query_ids: np.ndarray, queries: np.ndarray, blocks, k: int) -> list[list[tuple[float, int]]]:
@@ -88,7 +88,7 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, blocks, k: int) ->
         low[own] = -np.inf
         bar = np.partition(low, -k, axis=1)[:, -k] if len(ids) >= k else np.full(len(queries), -np.inf)
         bar = np.maximum(bar, [heap[0][0] if len(heap) == k else -np.inf for heap in heaps])
-        rows, columns = np.nonzero((near + error >= np.nextafter(bar.astype(np.float32), -np.inf)[:, None]) & ~own)
+        rows, columns = np.nonzero((near + error >= bar[:, None]) & ~own)
         for at in range(0, len(rows), EXACT_ROWS):
             r, c = rows[at:at + EXACT_ROWS], columns[at:at + EXACT_ROWS]
             scores = (queries[r].astype(np.float64) * vectors[c].astype(np.float64)).sum(axis=1)
@@ -115,22 +115,26 @@ def nearest(vectors: DataFrame, queries: Column, k: int, key: str = "vec_id",
     rows = (vectors.where(F.col(key).isNotNull() & usable(F.col(vector)))
             .select(F.col(key).cast("long").alias("id"), F.col(vector).alias("vector"), queries.alias("query"))
             .dropDuplicates(["id"]))
-    lanes = max(1, math.ceil(rows.count() / (CANDIDATE_ROWS * LANE_BLOCKS)))
+    count = rows.agg(F.count("*").alias("all"), F.count_if("query").alias("asked")).first()
+    lanes = max(1, math.ceil(count["all"] / (CANDIDATE_ROWS * LANE_BLOCKS)))
+    groups = max(1, math.ceil(count.asked / (QUERY_ROWS * QUERY_BLOCKS)))
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    own = lambda n: F.pmod(F.hash("ids"), F.lit(n))
     candidates = (packed(rows.select("id", "vector"), kind, CANDIDATE_ROWS, k + 1)
-                  .withColumn("lane", F.pmod(F.hash("ids"), F.lit(lanes))).drop("part"))
+                  .withColumn("lane", own(lanes)).withColumn("group", every(groups)))
     asked = (packed(rows.where("query").select("id", "vector"), kind, QUERY_ROWS)
-             .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
-             .withColumnsRenamed({"ids": "query_ids", "vectors": "queries"}))
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        matrix = lambda data: np.frombuffer(data, kind).reshape(-1, rows.dims[0])
-        ids = np.frombuffer(rows.query_ids[0], "<i8")
-        blocks = ((np.frombuffer(i, "<i8"), matrix(v)) for i, v in zip(rows.ids, rows.vectors))
-        heaps = search_blocks(ids, matrix(rows.queries[0]), blocks, k)
-        found = [(query, -other, score) for query, heap in zip(ids.tolist(), heaps) for score, other in heap]
+             .withColumn("lane", every(lanes)).withColumn("group", own(groups)))
+
+    def search(queries: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+        unpacked = lambda row: (np.frombuffer(row.ids, "<i8"), np.frombuffer(row.vectors, kind).reshape(-1, row.dims))
+        found = []
+        for ids, vectors in map(unpacked, queries.itertuples()):
+            heaps = search_blocks(ids, vectors, map(unpacked, rows.itertuples()), k)
+            found += [(query, -other, score) for query, heap in zip(ids.tolist(), heaps) for score, other in heap]
         return pd.DataFrame(found, columns=["query_id", "vec_id", "score"])
 
-    found = (asked.join(candidates, ["dims", "lane"]).groupBy("dims", "lane", "query_ids")
+    keys = ["dims", "lane", "group"]
+    found = (asked.groupBy(*keys).cogroup(candidates.groupBy(*keys))
              .applyInPandas(search, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)

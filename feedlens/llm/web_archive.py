@@ -30,6 +30,9 @@ MIN_REVISIT_BYTES = 1000
 READ_BYTES = 1 << 16
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
+# Reading tasks for each core at most.
+READ_TASKS = 8
+
 
 class ArchiveError(ValueError):
     """An archive breaks the format, or a record does not match its digest."""
@@ -121,9 +124,15 @@ def page_key(urn: str) -> int:
     return int(urn.removeprefix("<urn:page:").removesuffix(">"))
 
 
+def full_address(spark: SparkSession, folder: str) -> str:
+    """The folder's address with its file system; without one it is where Spark's own paths lie."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+
+
 def file_system(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a folder's address, and the folder's path on it."""
-    if "://" in folder and not folder.startswith("file:"):
+    """The file system of a folder's full address, and the folder's path on it."""
+    if not folder.startswith("file:"):
         return fs.FileSystem.from_uri(folder)
     return fs.LocalFileSystem(), re.sub("^file:/*", "/", folder)
 
@@ -151,6 +160,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """
     spark = pages.sparkSession
     bound_batches(spark)
+    folder = full_address(spark, folder)
     rows = pages.select(F.col(key).alias("page"), F.coalesce(F.col(url).cast("string"), F.lit("")).alias("url"),
                         F.coalesce(F.col(html).cast("string"), F.lit("")).alias("html"))
     rows = rows.join(revisits(rows, "page", "html"), "page", "left")
@@ -187,7 +197,11 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
     ``folder`` names the file system on which the paths lie. ``payload`` is the page's bytes,
     null for a revisit; ``payload_digest`` is lower-case hex. A damaged archive raises an error.
     """
-    bound_batches(archives.sparkSession)
+    spark = archives.sparkSession
+    bound_batches(spark)
+    folder = full_address(spark, folder)
+    # The list is short, but each of its rows stands for a whole archive.
+    tasks = max(1, min(archives.count(), READ_TASKS * spark.sparkContext.defaultParallelism))
 
     def read(batches):
         files, _ = file_system(folder)
@@ -196,7 +210,7 @@ def read_archives(archives: DataFrame, folder: str) -> DataFrame:
                 with files.open_input_stream(path, compression=None) as stream:
                     yield from in_frames(map(page_row, read_records(stream)))
 
-    return archives.repartition("path").mapInPandas(
+    return archives.repartition(tasks).mapInPandas(
         read, "page long, url string, record_type string, refers_to long, payload_bytes long, "
               "payload_digest string, payload binary")
 
