@@ -12,7 +12,8 @@ from functools import lru_cache
 
 import numpy as np
 
-GROUP_BYTES = 1 << 21
+# Characters hashed at once; a worker needs about a hundred times as many bytes for it.
+GROUP_BYTES = 1 << 19
 BASE = 0x9E3779B97F4A7C15
 U = np.uint64
 
