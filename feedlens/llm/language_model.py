@@ -7,8 +7,8 @@ and its own parent is uniform over the vocabulary. A table of a context is a cus
 Counts of pairs are dealt into parts, packed as arrays. The pairs of a context lie close together,
 but a frequent context is spread over several parts. Seating is sampled by Gibbs sweeps: a part
 seats the customers of its pairs, sends the tables of each word to the word's own place, as context
-and as customers of the parent, and gets back the totals, with which it goes on. Random numbers are
-hashes, so a task that runs again seats alike. Restaurants are averaged over the last sweeps.
+and as customers of the parent, and gets back the totals, with which it goes on. Random numbers
+depend on the words and the sweep alone, so a task that runs again seats alike. Restaurants are averaged over the last sweeps.
 
 The probability of a pair that training did not have is a product of a number of the context and
 one of the word. So a text's score is a sum over its words, and over its known pairs of what they
@@ -18,10 +18,11 @@ add. The most frequent words and pairs are sent to every task, up to ``SENT_WORD
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,6 @@ SENT_WORDS, SENT_PAIRS = 1 << 17, 1 << 19
 SWEEPS, AVERAGED = 4, 2
 LAST = range(SWEEPS + 1 - AVERAGED, SWEEPS + 1)
 STRENGTH = 1.0
-# Customers of a word are seated one by one up to this many, then in blocks.
-SINGLE_SEATS = 32
 HELD_COUNTS = 1 << 20
 # Bytes of text whose pairs make up one part, and the parts for which a context has one.
 PART_BYTES, SPREAD = 1 << 23, 64
@@ -56,8 +55,9 @@ class Scratch:
         df.write.parquet(f"{self.folder}/{name}")
         return self.spark.read.schema(df.schema).parquet(f"{self.folder}/{name}")
 
-    def remove(self) -> None:
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+    def remove(self, name: str = "") -> None:
+        """Delete one of the tables, or all."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}".rstrip("/"))
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
@@ -98,11 +98,21 @@ def dealt(parts: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
     starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]])) if len(at) else []
     columns = [c[order] for c in columns]
     for start, end in zip(starts, [*starts[1:], len(at)]):
-        yield int(at[start]), *[c[start:end].tobytes() for c in columns]
+        yield int(at[start]), *[pack(c[start:end]) for c in columns]
 
 
-def unpacked(column: pd.Series, kind: str) -> np.ndarray:
-    return np.frombuffer(b"".join(column), kind)
+def pack(values: np.ndarray) -> bytes:
+    """An array as compressed bytes. Most counts are small and most words follow each other in order, so
+    they shrink well before they are stored or sent."""
+    return zstandard.compress(values.tobytes(), 1)
+
+
+def unpack(data: bytes, kind: str = "<f8") -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), kind)
+
+
+def unpacked(column: Iterable[bytes], kind: str) -> np.ndarray:
+    return np.concatenate([np.zeros(0, kind), *(unpack(data, kind) for data in column)])
 
 
 def pair_counts(texts: DataFrame, parts: int) -> DataFrame:
@@ -136,8 +146,8 @@ def pair_counts(texts: DataFrame, parts: int) -> DataFrame:
         order = np.argsort(contexts.view(U), kind="stable")
         nodes, at = np.unique(np.concatenate([contexts[order], words[order]]).view(U), return_inverse=True)
         at = at.astype("<i4")
-        return pd.DataFrame([[key[0], nodes.tobytes(), at[:len(order)].tobytes(), at[len(order):].tobytes(),
-                              times[order].astype("<i4").tobytes(), int((times == 1).sum()), int((times == 2).sum())]],
+        return pd.DataFrame([[key[0], pack(nodes), pack(at[:len(order)]), pack(at[len(order):]),
+                              pack(times[order].astype("<i4")), int((times == 1).sum()), int((times == 2).sum())]],
                             columns=["part", "nodes", "contexts", "words", "times", "once", "twice"])
 
     packed = texts.mapInPandas(count, "part int, contexts binary, words binary, times binary")
@@ -145,29 +155,23 @@ def pair_counts(texts: DataFrame, parts: int) -> DataFrame:
         join, "part int, nodes binary, contexts binary, words binary, times binary, once long, twice long")
 
 
-def chance(words: np.ndarray, step: int) -> np.ndarray:
-    """Repeatable random numbers between 0 and 1, one for each word."""
-    return (mixed(words.view(U) + U((step * 0x9E3779B97F4A7C15) & (1 << 64) - 1)) >> U(11)) * 2.0 ** -53
-
-
 def seat(words: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount: float, step: int) -> np.ndarray:
     """Tables after all customers of each word took a seat, one after another.
 
-    ``opening`` is the weight of a new table. Large numbers are seated in growing blocks, whose
-    new tables are the expected number, rounded up or down at random.
+    ``opening`` is the weight of a new table. How many customers sit down at tables that are there
+    before the next one opens a table follows a beta-geometric distribution. It is drawn at once, so the
+    work grows with the tables, not with the customers. Equal arguments give equal tables.
     """
+    pick = np.random.default_rng([step, len(words), *(int(x) for x in words.view(U)[:1])])
     tables = (customers > 0).astype(np.float64)
-    seated, block = 1, 1
-    open_ = np.flatnonzero(customers > seated)
+    seated, open_ = tables.copy(), np.flatnonzero(customers > 1)
     while len(open_):
-        now = np.minimum(customers[open_] - seated, block)
-        share = opening[open_] / (seated - discount * tables[open_] + opening[open_])
-        tables[open_] += np.floor(now * share + chance(words[open_], step * 4096 + min(seated, 4095)))
-        seated += block
-        block = max(1, seated // SINGLE_SEATS)
-        open_ = open_[customers[open_] > seated]
-    return np.minimum(tables, customers)
-
+        chance = pick.beta(opening[open_], seated[open_] - discount * tables[open_])
+        seated[open_] += pick.geometric(np.maximum(chance, 1e-15))
+        open_ = open_[seated[open_] <= customers[open_]]
+        tables[open_] += 1
+        open_ = open_[seated[open_] < customers[open_]]
+    return tables
 
 
 def discount_of(once: int, twice: int) -> float:
@@ -216,14 +220,14 @@ class Model:
 
 
 def pairs_of(part: pd.Series) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    return (np.frombuffer(part.nodes, "<u8"), np.frombuffer(part.contexts, "<i4"), np.frombuffer(part.words, "<i4"),
-            np.frombuffer(part.times, "<i4"))
+    return (unpack(part.nodes, "<u8"), unpack(part.contexts, "<i4"), unpack(part.words, "<i4"),
+            unpack(part.times, "<i4"))
 
 
 def totals_of(rows: pd.DataFrame) -> dict[int, np.ndarray]:
     """For each sweep, three totals of the words of a part, in their order: tables as context,
     customers of the parent and tables there."""
-    return {sweep: np.concatenate([np.frombuffer(x, "<f4").reshape(3, -1) for x in own.sort_values("place").totals], axis=1).astype(float)
+    return {sweep: np.concatenate([unpack(x, "<f4").reshape(3, -1) for x in own.sort_values("place").totals], axis=1).astype(float)
             for sweep, own in rows.groupby("sweep")}
 
 
@@ -248,17 +252,18 @@ def sweep_once(pairs: DataFrame, before: DataFrame | None, model: Model, sweep:
 
     def add(key, rows):
         rows = rows.reset_index(drop=True)
-        nodes, at = np.unique(unpacked(rows.nodes, "<u8"), return_inverse=True)
+        sent = [unpack(x, "<u8") for x in rows.nodes]
+        nodes, at = np.unique(np.concatenate(sent), return_inverse=True)
         as_context, customers, times = (np.bincount(at, unpacked(rows[c], "<i8"), len(nodes)) for c in ("as_context", "as_word", "times"))
         tables = np.minimum(customers, 1.0)
         if sweep:
             tables = seat(nodes.view(np.int64), customers, np.full(len(nodes), model.new_word(model.sweeps[-1])),
                           model.parent_discount, sweep + 512)
         totals = np.stack([as_context, customers, tables]).astype("<f4")
-        ends = np.cumsum([len(x) // 8 for x in rows.nodes])[:-1]
-        out = [(part, key[0], sweep, None, None, totals[:, own].tobytes(), 0, 0, 0.0, 0.0, 0, 0)
+        ends = np.cumsum([len(x) for x in sent])[:-1]
+        out = [(part, key[0], sweep, None, None, pack(totals[:, own]), 0, 0, 0.0, 0.0, 0, 0)
                for part, own in zip(rows.part, np.split(at, ends))]
-        whole = (nodes.tobytes(), times.astype("<i8").tobytes(), totals.tobytes()) if sweep in LAST else (None,) * 3
+        whole = (pack(nodes), pack(times.astype("<i8")), pack(totals)) if sweep in LAST else (None,) * 3
         out.append((None, key[0], sweep, *whole, int((times > 0).sum()),
                     int(times.sum()), customers.sum(), tables.sum(), int((customers == 1).sum()), int((customers == 2).sum())))
         return pd.DataFrame(out, columns=[x.split()[0] for x in TOTALS.split(", ")]).astype({"part": "Int32"})
@@ -285,6 +290,8 @@ def fit(pairs: DataFrame, parts: int, scratch: Scratch) -> tuple[Model, list[Dat
             model.vocabulary, model.customers = found.words or 0, found.occurrences or 0
             model.parent_discount = discount_of(found.once or 0, found.twice or 0)
         model.sweeps.append(Totals(found.customers or 0.0, found.tables or 0.0))
+        if 0 < sweep < LAST[0]:
+            scratch.remove(f"totals-{sweep - 1}")  # later sweeps and the scores need none so early
     return model, sweeps
 
 
@@ -301,9 +308,9 @@ def word_scores(model: Model, sweeps: list[DataFrame]) -> DataFrame:
     """What each word adds to a text: as a word without context, and as context of a new pair."""
     def score(key, rows):
         opening, around = averages(model, totals_of(rows))
-        times = np.frombuffer(rows.times.iloc[0], "<i8")
+        times = unpack(rows.times.iloc[0], "<i8")
         logs = np.log10(around) + np.log10(opening / (STRENGTH + times))
-        return pd.DataFrame([[model.parts + key[0], rows.nodes.iloc[0], rows.times.iloc[0], logs.astype("<f4").tobytes()]],
+        return pd.DataFrame([[model.parts + key[0], rows.nodes.iloc[0], rows.times.iloc[0], pack(logs.astype("<f4"))]],
                             columns=["part", "keys", "times", "logs"])
 
     rows = sweeps[LAST[0]]
@@ -323,7 +330,7 @@ def pair_scores(model: Model, pairs: DataFrame, sweeps: list[DataFrame]) -> Data
                         + model.opening(totals[s][0])[contexts] * model.around(*totals[s][1:], s)[words] for s in LAST], axis=0)
         keys = pair_keys(nodes[contexts], nodes[words])
         order = np.argsort(keys)
-        return pd.DataFrame([[part.part, keys[order].tobytes(), times[order].astype("<i8").tobytes(), np.log10(seen / new)[order].astype("<f4").tobytes()]],
+        return pd.DataFrame([[part.part, pack(keys[order]), pack(times[order].astype("<i8")), pack(np.log10(seen / new)[order].astype("<f4"))]],
                             columns=["part", "keys", "times", "logs"])
 
     rows = sweeps[LAST[0] - 1]
@@ -335,7 +342,7 @@ def pair_scores(model: Model, pairs: DataFrame, sweeps: list[DataFrame]) -> Data
 def most_frequent(scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, counts and scores of the most frequent words or pairs, by hash; ``most`` at most."""
     def steps(times: bytes) -> np.ndarray:
-        return np.floor(8 * np.log2(np.maximum(np.frombuffer(times, "<i8"), 1))).astype(int)
+        return np.floor(8 * np.log2(np.maximum(unpack(times, "<i8"), 1))).astype(int)
 
     def count(batches):
         for batch in batches:
@@ -350,11 +357,11 @@ def most_frequent(scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray,
         for batch in batches:
             for row in batch.itertuples():
                 kept = steps(row.times) >= min(fitting)
-                yield pd.DataFrame([[np.frombuffer(x, kind)[kept].tobytes() for x, kind in (
+                yield pd.DataFrame([[pack(unpack(x, kind)[kept]) for x, kind in (
                     (row.keys, "<u8"), (row.times, "<i8"), (row.logs, "<f4"))]], columns=["keys", "times", "logs"])
 
     rows = scores.select("keys", "times", "logs").mapInPandas(pick, "keys binary, times binary, logs binary").collect() if fitting else []
-    keys, times, logs = (np.frombuffer(b"".join(row[n] for row in rows), kind) for n, kind in enumerate(("<u8", "<i8", "<f4")))
+    keys, times, logs = (unpacked((row[n] for row in rows), kind) for n, kind in enumerate(("<u8", "<i8", "<f4")))
     order = np.argsort(keys)
     return keys[order], times[order], logs[order]
 
@@ -401,7 +408,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
 
         def rows():
             own = int(mixed(np.array([block], U))[0] >> U(44))
-            out = [(-1 - own, block, None, None, np.concatenate(sums, axis=1).tobytes(), names)]
+            out = [(-1 - own, block, None, None, pack(np.concatenate(sums, axis=1)), names)]
             out += [(part, block, keys, at, None, None) for part, keys, at in dealt(*map(np.concatenate, zip(*asked)))]
             return pd.DataFrame(out, columns=["part", "block", "keys", "at", "sums", "names"])
 
@@ -435,8 +442,8 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
         keys, logs = unpacked(model_rows["keys"], "<u8"), unpacked(model_rows.logs, "<f4")
         out = []
         for row in sent.itertuples():
-            at, known = found_in(keys, np.frombuffer(row.keys, "<u8"))
-            texts, owner = np.unique(np.frombuffer(row.at, "<i4"), return_inverse=True)
+            at, known = found_in(keys, unpack(row.keys, "<u8"))
+            texts, owner = np.unique(unpack(row.at, "<i4"), return_inverse=True)
             o, at, sums = owner[known], at[known], np.zeros((4, len(texts)))
             sums[3] = np.bincount(o, logs[at], len(texts))
             if key[0] >= parts:
@@ -445,15 +452,15 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
                 sums[1] = np.bincount(o, minlength=len(texts))
                 sums[2] = np.bincount(o, np.log10(times[at] + 1.0), len(texts)) - smooth * (sums[1] + missing)
                 sums[3] += unseen * missing
-            out.append((row.block, texts.tobytes(), sums.tobytes(), None))
+            out.append((row.block, pack(texts), pack(sums), None))
         return pd.DataFrame(out, columns=["block", "at", "sums", "names"])
 
     def total(rows):
         whole = rows["names"].notna()
         own = rows[whole].iloc[0]
-        sums = np.frombuffer(own.sums).reshape(4, -1).copy()
+        sums = unpack(own.sums).reshape(4, -1).copy()
         for row in rows[~whole].itertuples():
-            sums[:, np.frombuffer(row.at, "<i4")] += np.frombuffer(row.sums).reshape(4, -1)
+            sums[:, unpack(row.at, "<i4")] += unpack(row.sums).reshape(4, -1)
         return pd.DataFrame({"key": list(own["names"]), "n_tokens": sums[0].astype(np.int64), "n_known": sums[1].astype(np.int64),
                              "base_score": sums[2], "score": sums[3]})
 
