@@ -111,6 +111,15 @@ def unpack(data: bytes, kind: str = "<f8") -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), kind)
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Sorted keys as their distances, first bytes first, which leaves out what neighbours share."""
+    return pack(np.diff(keys.view(U), prepend=U(0)).view(np.uint8).reshape(-1, 8).T)
+
+
+def unpack_keys(data: bytes) -> np.ndarray:
+    return np.cumsum(np.ascontiguousarray(unpack(data, np.uint8).reshape(8, -1).T).view("<u8").ravel(), dtype=U)
+
+
 def unpacked(column: Iterable[bytes], kind: str) -> np.ndarray:
     return np.concatenate([np.zeros(0, kind), *(unpack(data, kind) for data in column)])
 
@@ -310,7 +319,7 @@ def word_scores(model: Model, sweeps: list[DataFrame]) -> DataFrame:
         opening, around = averages(model, totals_of(rows))
         times = unpack(rows.times.iloc[0], "<i8")
         logs = np.log10(around) + np.log10(opening / (STRENGTH + times))
-        return pd.DataFrame([[model.parts + key[0], rows.nodes.iloc[0], rows.times.iloc[0], pack(logs.astype("<f4"))]],
+        return pd.DataFrame([[model.parts + key[0], pack_keys(unpack(rows.nodes.iloc[0], "<u8")), rows.times.iloc[0], pack(logs.astype("<f4"))]],
                             columns=["part", "keys", "times", "logs"])
 
     rows = sweeps[LAST[0]]
@@ -330,7 +339,7 @@ def pair_scores(model: Model, pairs: DataFrame, sweeps: list[DataFrame]) -> Data
                         + model.opening(totals[s][0])[contexts] * model.around(*totals[s][1:], s)[words] for s in LAST], axis=0)
         keys = pair_keys(nodes[contexts], nodes[words])
         order = np.argsort(keys)
-        return pd.DataFrame([[part.part, pack(keys[order]), pack(times[order].astype("<i8")), pack(np.log10(seen / new)[order].astype("<f4"))]],
+        return pd.DataFrame([[part.part, pack_keys(keys[order]), pack(times[order].astype("<i8")), pack(np.log10(seen / new)[order].astype("<f4"))]],
                             columns=["part", "keys", "times", "logs"])
 
     rows = sweeps[LAST[0] - 1]
@@ -357,11 +366,12 @@ def most_frequent(scores: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray,
         for batch in batches:
             for row in batch.itertuples():
                 kept = steps(row.times) >= min(fitting)
-                yield pd.DataFrame([[pack(unpack(x, kind)[kept]) for x, kind in (
-                    (row.keys, "<u8"), (row.times, "<i8"), (row.logs, "<f4"))]], columns=["keys", "times", "logs"])
+                yield pd.DataFrame([[pack_keys(unpack_keys(row.keys)[kept]), pack(unpack(row.times, "<i8")[kept]),
+                                     pack(unpack(row.logs, "<f4")[kept])]], columns=["keys", "times", "logs"])
 
     rows = scores.select("keys", "times", "logs").mapInPandas(pick, "keys binary, times binary, logs binary").collect() if fitting else []
-    keys, times, logs = (unpacked((row[n] for row in rows), kind) for n, kind in enumerate(("<u8", "<i8", "<f4")))
+    keys = np.concatenate([np.zeros(0, U), *(unpack_keys(row["keys"]) for row in rows)])
+    times, logs = (unpacked((row[c] for row in rows), kind) for c, kind in (("times", "<i8"), ("logs", "<f4")))
     order = np.argsort(keys)
     return keys[order], times[order], logs[order]
 
@@ -439,7 +449,7 @@ def score_texts(docs: DataFrame, training: Column, key: str = "doc_id", text: st
     def look_up(key, model_rows, sent):
         if not len(sent) or key[0] < 0:
             return sent[["block", "at", "sums", "names"]]
-        keys, logs = unpacked(model_rows["keys"], "<u8"), unpacked(model_rows.logs, "<f4")
+        keys, logs = np.concatenate([np.zeros(0, U), *map(unpack_keys, model_rows["keys"])]), unpacked(model_rows.logs, "<f4")
         out = []
         for row in sent.itertuples():
             at, known = found_in(keys, unpack(row.keys, "<u8"))
