@@ -9,8 +9,8 @@ from feedlens.session import new_work_dir
 from feedlens.sources.tables import read_table
 
 # Python workers hold one batch at a time; whichever limit is met first closes it.
-BATCH_ROWS = "1000"
-BATCH_BYTES = "16m"
+BATCH_ROWS = "500"
+BATCH_BYTES = "8m"
 
 
 def bound_batches(spark: SparkSession) -> None:
