@@ -7,7 +7,8 @@ in overlapping parts, each of which fits into a passage, and is found by any of
 words: single words are shared by all texts of a language. Most passages are settled before
 the search: the sum of the largest impacts of their distinct terms, the same bound WAND starts
 from, is computed for all passages of a batch at once. Retrieved items count as leaked if the
-text holds enough of both their question and their answer, word for word.
+text holds enough of both their question and their answer, in runs of five words. An item with
+fewer words must stand in the text as a whole; a single word is found only if it is all of the text.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from feedlens.llm.word_hashes import hash_words, in_groups, shingles
 from feedlens.sources.tables import read_table
 
 TERM_WORDS = 2
+RUN_WORDS = 5
 # Passages of PASSAGE terms start every STEP terms.
 PASSAGE, STEP = 96, 48
 # Parts of longer items: any PART terms in a row lie within one passage.
@@ -56,7 +58,12 @@ class ItemIndex:
     def __init__(self, ids: Sequence[int], texts: Sequence[str]):
         words, counts = hash_words([t.lower() for t in texts])
         self.ids = list(ids)
-        self.shingles = np.split(*self.cut(shingles(words, counts)))
+        self.runs = np.minimum(counts, RUN_WORDS).tolist()
+        self.shingles = np.split(*self.cut(shingles(words, counts, RUN_WORDS)))
+        for item in np.flatnonzero(counts < RUN_WORDS).tolist():
+            end = int(counts[:item + 1].sum())
+            own = words[end - counts[item]:end]
+            self.shingles[item] = shingles(own, counts[item:item + 1], max(1, len(own)))[0]
         words, counts = shingles(words, counts, TERM_WORDS)
         parts = parts_of(counts)
         self.owners = [item for item, _, _ in parts]
@@ -172,11 +179,13 @@ class ItemIndex:
                 scores[text][item] = max(score, scores[text].get(item, 0.0))
         out = []
         hits = [n for n, found in enumerate(scores) if found]
-        own = dict(zip(hits, np.split(*self.cut(shingles(*hash_words([texts[n] for n in hits])))))) if hits else {}
+        hit_words = hash_words([texts[n] for n in hits]) if hits else None
+        own = {run: dict(zip(hits, np.split(*self.cut(shingles(*hit_words, run)))))
+               for run in {self.runs[item] for n in hits for item in scores[n]}}
         for n, found in enumerate(scores):
             rows = []
             for item, score in sorted(found.items()):
-                held = np.isin(self.shingles[item], own[n])
+                held = np.isin(self.shingles[item], own[self.runs[item]][n])
                 middle = (len(held) + 1) // 2
                 question, answer = held[:middle].mean(), held[middle:].mean() if middle < len(held) else held.mean()
                 if min(question, answer) >= MIN_OVERLAP:

@@ -40,6 +40,27 @@ def mod_97(match: Column) -> Column:
     return F.length(plain).between(15, 34) & (F.aggregate(F.split(moved, ""), F.lit(0), step) == 1)
 
 
+# Characters in an account number (IBAN) by the country it starts with.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+
+
+def iban_pattern() -> str:
+    """Account numbers with or without a space after every four characters. Where the length of
+    a country's numbers is known, capitals that follow are no part of them."""
+    def rest(length: int) -> str:
+        fours, more = divmod(length - 4, 4)
+        return f"[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{fours}}}" + (f" ?[A-Z0-9]{{{more}}}" if more else "")
+
+    known = [f"(?:{names.replace(' ', '|')}){rest(length)}" for length, names in IBAN_LENGTHS.items()]
+    others = f"(?!{'|'.join(IBAN_LENGTHS.values()).replace(' ', '|')})[A-Z]{{2}}"
+    return rf"\b(?:{'|'.join(known)}|{others}[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{2,7}}(?: ?[A-Z0-9]{{1,3}})?)\b"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data. ``cheap`` is a pattern that any text with a match has;
@@ -66,7 +87,7 @@ BASE_KINDS = (
 # Kinds beyond the base ones: account numbers by their checksum, and numbers in the layout of
 # a social security number, which count only next to a word that says so.
 MORE_KINDS = (
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b", "[A-Z]{2}[0-9]{2}[ A-Z0-9]",
+    Kind("iban", iban_pattern(), "[A-Z]{2}[0-9]{2}[ A-Z0-9]",
          mod_97, 0.9, "iban|account|bank"),
     Kind("ssn", r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "[0-9]-[0-9]{2}-[0-9]",
          lambda match: F.lit(True), 0.3, "ssn|social security"),

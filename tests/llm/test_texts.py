@@ -168,6 +168,23 @@ def test_items_longer_than_a_passage_are_found(spark):
         **{key: [(key, 1.0, 1.0)] for key, _ in items}, 5: [], 6: []}
 
 
+def test_items_shorter_than_a_run_are_found_as_a_whole(spark):
+    items = [(1, "blue whale song"), (2, "Rare stone"), (3, "alone")]
+    rows = [(1, "they heard a Blue whale song there"), (2, "a blue whale sang a song"), (3, "rare stone"),
+            (4, "not alone here"), (5, "alone"), (6, "one rare stone and a blue whale song too")]
+    found = benchmark_leaks.mark_leaks(docs_of(spark, rows), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found.collect()} == {
+        1: [1], 2: [], 3: [2], 4: [], 5: [3], 6: [1, 2]}
+
+
+def test_account_numbers_end_before_other_capitals(spark):
+    # Made-up account numbers with right checksums.
+    texts = ["AT61 1904 3002 3457 3201 BANK", "NO9386011117947 ABC", "GB82 WEST 1234 5698 7654 32 OK"]
+    found = personal_data.find_personal_data(docs_of(spark, list(enumerate(texts)))).collect()
+    assert {r.text: [(x.start, x.end) for x in r.personal_data if x.kind == "iban"] for r in found} == {
+        texts[0]: [(0, 24)], texts[1]: [(0, 15)], texts[2]: [(0, 27)]}
+
+
 def test_toxicity_separates_held_out_texts(spark):
     # Made-up texts; the insults are the signal to learn.
     pick = random.Random(7)
