@@ -3,7 +3,7 @@
 Distinct pieces of a batch are encoded together: pieces of similar length form a padded
 matrix of token ids, one row each. In every round each row merges its leftmost pair of
 lowest rank, found through a hashed table of pairs, and closes the gap; finished rows leave
-the matrix. Tokens of recent pieces are kept in the worker process.
+the matrix. Tokens of recent pieces are kept until the task ends.
 """
 
 from __future__ import annotations
@@ -11,14 +11,14 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import lru_cache
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import bound_batches, read_documents, text_or_empty
+from feedlens.llm.batches import bound_batches, gives_back_memory, read_documents, text_or_empty
 from feedlens.llm.split_pieces import pieces
 
 NONE = np.int32(1 << 30)
@@ -66,14 +66,22 @@ class PairTable:
         return found
 
 
+def token_ranks(path: str) -> dict[bytes, int]:
+    """The rank of every token in a rank file."""
+    with open(path, "rb") as file:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+
+
+def decode_ids(ids: bytes, tokens: dict[int, bytes]) -> bytes:
+    return b"".join(map(tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
 class Codec(dict):
     """Token ids (as little-endian unsigned 32-bit integers) by piece."""
 
     def __init__(self, path: str):
         super().__init__()
-        with open(path, "rb") as file:
-            self.ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.tokens = {rank: token for token, rank in self.ids.items()}
+        self.ids = token_ranks(path)
         self.of_byte = np.array([self.ids[bytes((b,))] for b in range(256)], np.int32)
         self.pairs = {(self.ids[t[:n]], self.ids[t[n:]]): rank for t, rank in self.ids.items()
                       for n in range(1, len(t)) if t[:n] in self.ids and t[n:] in self.ids}
@@ -167,14 +175,6 @@ class Codec(dict):
                 group, size = [], 0
         return out
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
-
-
-@lru_cache(maxsize=2)
-def codec(path: str) -> Codec:
-    return Codec(path)
-
 
 def encoded(text: Column, ranks: str) -> Column:
     """Token ids of a text column as little-endian unsigned 32-bit integers.
@@ -182,23 +182,27 @@ def encoded(text: Column, ranks: str) -> Column:
     ``ranks`` is the path of a rank file, readable on every node. Null stays null; an empty
     text gives no ids. Special tokens are never made.
     """
-    @F.pandas_udf("binary")
-    def encode(texts: pd.Series) -> pd.Series:
-        known = texts.notna()
-        out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
-        out[known] = codec(ranks).encode(texts[known].tolist())
-        return out
+    @gives_back_memory
+    def encode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        codec = Codec(ranks)
+        for texts in columns:
+            known = texts.notna()
+            out = pd.Series([None] * len(texts), index=texts.index, dtype=object)
+            out[known] = codec.encode(texts[known].tolist())
+            yield out
 
-    return encode(text)
+    return F.pandas_udf(encode, "binary")(text)
 
 
 def decoded(ids: Column, ranks: str) -> Column:
     """The bytes that a column of ids from :func:`encoded` stands for; null stays null."""
-    @F.pandas_udf("binary")
-    def decode(column: pd.Series) -> pd.Series:
-        return column.map(lambda x: None if x is None else codec(ranks).decode(x))
+    @gives_back_memory
+    def decode(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        tokens = {rank: token for token, rank in token_ranks(ranks).items()}
+        for column in columns:
+            yield column.map(lambda x: None if x is None else decode_ids(x, tokens))
 
-    return decode(ids)
+    return F.pandas_udf(decode, "binary")(ids)
 
 
 def encode_documents(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:

@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import bound_batches, read_documents, stored, text_or_empty
+from feedlens.llm.batches import bound_batches, gives_back_memory, read_documents, stored, text_or_empty
 from feedlens.llm.components import components
 from feedlens.llm.word_hashes import mixed, shingle_sets
 from feedlens.operators.common import broadcast_if_small
@@ -121,6 +121,7 @@ def parities(shingles: np.ndarray) -> np.ndarray:
 
 def measured_sets(texts: DataFrame) -> DataFrame:
     """(id, size, digest, sketch, mark) and the parities of each text's set."""
+    @gives_back_memory
     def measure(batches):
         for batch in batches:
             sets = shingle_sets(batch.text.tolist())
@@ -145,6 +146,7 @@ def class_levels(texts: DataFrame, bits: int, average: float) -> np.ndarray:
 
     A task reports 255 for larger counts of its own, which leaves such a class frequent.
     """
+    @gives_back_memory
     def count(batches):
         counts = np.zeros(1 << bits, np.uint32)
         for batch in batches:
@@ -169,6 +171,7 @@ def index(texts: DataFrame, levels: np.ndarray, bits: int) -> DataFrame:
     """(key, often, id, size, left, mark): the index entries of every text, see :func:`index_keys`."""
     shared = texts.sparkSession.sparkContext.broadcast(levels)
 
+    @gives_back_memory
     def entries(batches):
         for batch in batches:
             for at in range(0, len(batch), 100):
@@ -192,6 +195,7 @@ def verified(texts: DataFrame, pairs: DataFrame, measured: DataFrame) -> DataFra
     Bitmaps, a twentieth of the sets in size, settle most pairs. The sets of the others are
     made again from their texts.
     """
+    @gives_back_memory
     def screen(batches):
         for batch in batches:
             yield batch.loc[list(map(may_be_similar, batch.one, batch.other, batch.size_a, batch.size_b)), ["a", "b"]]
@@ -204,12 +208,14 @@ def verified(texts: DataFrame, pairs: DataFrame, measured: DataFrame) -> DataFra
     pairs = stored(pairs.join(bitmaps.toDF("a", "size_a", "one"), "a").join(bitmaps.toDF("b", "size_b", "other"), "b")
                    .mapInPandas(screen, "a long, b long").distinct(), "similar-pairs")
 
+    @gives_back_memory
     def to_sets(batches):
         for batch in batches:
             yield pd.DataFrame({"id": batch.id, "shingles": [x.tobytes() for x in shingle_sets(batch.text.tolist())]})
 
     sets = of_pairs(texts, pairs).select("id", "text").mapInPandas(to_sets, "id long, shingles binary")
 
+    @gives_back_memory
     def compare(batches):
         for batch in batches:
             yield batch.loc[[similar(np.frombuffer(x, U), np.frombuffer(y, U))

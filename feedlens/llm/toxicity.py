@@ -9,7 +9,7 @@ telling features at zero, so the model is a short list that is sent to every tas
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlens.llm.batches import bound_batches, in_part, read_documents, text_or_empty
+from feedlens.llm.batches import bound_batches, gives_back_memory, in_part, read_documents, text_or_empty
 from feedlens.llm.word_hashes import LETTERS, hash_words, in_groups
 from feedlens.sources.tables import read_table
 
@@ -113,6 +113,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     chosen = marks.orderBy(F.xxhash64("key"), "key").limit(max_texts)
     texts = docs.where(F.col(text).isNotNull()).select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
 
+    @gives_back_memory
     def extract(batches):
         for batch in batches:
             texts = batch.text.tolist()
@@ -137,17 +138,16 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 def toxicity(text: Column, model: Model) -> Column:
     """The score of each whole text, from 0 to 1; a null or empty text has the bias alone."""
-    shared = []  # the dense weights, made once in each task
-
-    @F.pandas_udf("double")
-    def score(column: pd.Series) -> pd.Series:
-        if not shared:
-            shared.append(model.dense())
-        texts, scores = column.tolist(), []
-        for part in in_groups(texts):
-            scores += score_texts(texts[part], shared[0], model.bias)
-        return pd.Series(scores, dtype="float64")
+    @gives_back_memory
+    def score(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        weights = model.dense()
+        for column in columns:
+            texts, scores = column.tolist(), []
+            for part in in_groups(texts):
+                scores += score_texts(texts[part], weights, model.bias)
+            yield pd.Series(scores, dtype="float64")
 
+    score = F.pandas_udf(score, "double")
     return score(F.coalesce(text.cast("string"), F.lit("")))
 
 

@@ -60,9 +60,10 @@ def codec():
 def test_ids_equal_the_library_and_decode_to_the_text(codec):
     library = tiktoken.Encoding("own", pat_str=PIECE.pattern, mergeable_ranks=codec.ids, special_tokens={})
     texts = [*random_texts(3000), "abab" * 700, "the" * 900]
+    tokens = {rank: token for token, rank in codec.ids.items()}
     for text, ids in zip(texts, codec.encode(texts)):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode_ordinary(text)
-        assert codec.decode(ids) == text.encode()
+        assert byte_pairs.decode_ids(ids, tokens) == text.encode()
 
 
 def test_encode_documents_keeps_rows_and_other_columns(spark):
