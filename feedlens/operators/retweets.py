@@ -16,6 +16,9 @@ from feedlens.session import cut_lineage
 # a second, and the exact time.
 NARROWING = (3_600_000_000, 1_000_000, 1)
 
+# Groups into which the accounts of an original and time are dealt, so that no task pairs up a burst alone.
+PAIRING_GROUPS = 16
+
 
 def nth_times(times: DataFrame, places: DataFrame, key: str) -> DataFrame:
     """(key, at): of each key's times, that with the given ``place`` in order, from 1.
@@ -103,3 +106,34 @@ def support_shifts(posts: DataFrame, split: dt.datetime, k: int = 40) -> DataFra
     favourites = counts.groupBy("account").agg(favourite("before").alias("from_leader"), favourite("after").alias("to_leader"))
     out = favourites.groupBy("from_leader", "to_leader").agg(F.count(F.lit(1)).alias("accounts"))
     return out.orderBy(F.col("accounts").desc(), F.col("from_leader").asc_nulls_last(), F.col("to_leader").asc_nulls_last())
+
+
+def coordinated_retweeters(posts: DataFrame, within: int = 600) -> DataFrame:
+    """Pairs of accounts that retweet the same originals at most ``within`` seconds apart.
+
+    Time is cut into slots of that length. Two accounts in the same slot of an original are
+    close enough; of two neighbouring slots, the last retweet in the one and the first in the
+    other decide. So an account counts once in a slot, however often it retweets, and only
+    accounts of the same or neighbouring slots meet. ``share`` is the part of its originals on
+    which the account with fewer of them coincides with the other."""
+    micros = within * 1_000_000
+    rts = unique_fields(posts, original="retweeted_status._id", account="user.screen_name", at=F.unix_micros("created_at"))
+    rts = rts.where(F.col("original").isNotNull() & F.col("account").isNotNull() & F.col("at").isNotNull())
+    slots = cut_lineage(rts.groupBy("original", "account", F.floor(F.col("at") / micros).alias("slot"))
+                        .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+    one = slots.withColumn("part", F.pmod(F.hash("account"), F.lit(PAIRING_GROUPS)))
+    other = (slots.select("original", "account", "first", F.col("slot").alias("own"),
+                          F.explode(F.array(F.col("slot"), F.col("slot") - 1)).alias("slot"))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PAIRING_GROUPS - 1)))))
+    same = (F.col("y.own") == F.col("x.slot")) & (F.col("x.account") < F.col("y.account"))
+    following = ((F.col("y.own") > F.col("x.slot")) & (F.col("x.account") != F.col("y.account"))
+                 & (F.col("y.first") - F.col("x.last") <= micros))
+    met = (one.alias("x").join(other.alias("y"), ["original", "slot", "part"]).where(same | following)
+           .select("original", F.least("x.account", "y.account").alias("account_a"),
+                   F.greatest("x.account", "y.account").alias("account_b")).distinct())
+    pairs = met.groupBy("account_a", "account_b").agg(F.count(F.lit(1)).alias("originals"))
+    totals = slots.select("account", "original").distinct().groupBy("account").agg(F.count(F.lit(1)).alias("total"))
+    out = pairs.join(totals.toDF("account_a", "total_a"), "account_a").join(totals.toDF("account_b", "total_b"), "account_b")
+    return out.select("account_a", "account_b", "originals",
+                      (F.col("originals") / F.least("total_a", "total_b")).alias("share")) \
+        .orderBy(F.col("originals").desc(), "account_a", "account_b")

@@ -66,3 +66,22 @@ a AS (SELECT account, min(leader) FILTER (WHERE NOT late) AS from_leader, min(le
 SELECT from_leader, to_leader, count(*) AS accounts FROM a GROUP BY 1, 2
 ORDER BY accounts DESC, from_leader NULLS LAST, to_leader NULLS LAST
 """
+
+
+def coordinated_retweeters(spark: SparkSession, tables_dir: str, within: int = 600) -> DataFrame:
+    """Pairs of accounts that keep retweeting the same originals within minutes of each other."""
+    return retweets.coordinated_retweeters(_posts(spark, tables_dir), within)
+
+
+COORDINATED_RETWEETERS_SQL = f"""
+WITH r AS (SELECT DISTINCT p.retweeted_status._id AS original, p."user".screen_name AS account, created_at AS at
+           FROM ({UNIQUE_POSTS_SQL}) p
+           WHERE p.retweeted_status._id IS NOT NULL AND p."user".screen_name IS NOT NULL AND created_at IS NOT NULL),
+t AS (SELECT account, count(DISTINCT original) AS total FROM r GROUP BY account),
+m AS (SELECT x.account AS account_a, y.account AS account_b, count(DISTINCT x.original) AS originals
+      FROM r x JOIN r y ON x.original = y.original AND x.account < y.account
+       AND abs(epoch_us(x.at) - epoch_us(y.at)) <= 600000000 GROUP BY 1, 2)
+SELECT account_a, account_b, originals, originals / least(a.total, b.total)::DOUBLE AS share
+FROM m JOIN t a ON a.account = account_a JOIN t b ON b.account = account_b
+ORDER BY originals DESC, account_a, account_b
+"""

@@ -55,6 +55,23 @@ def test_audiences_are_compared_without_repeats(spark):
     assert got == sorted(expected, key=lambda r: (-r[5], r[0], r[1]))
 
 
+def test_accounts_that_retweet_the_same_within_minutes(spark):
+    pick = random.Random(11)
+    rts = [(f"u{pick.randrange(9)}", pick.choice(["hot", "hot", "o1", "o2", "o3"]), pick.randrange(9000) * 1_000_000)
+           for _ in range(150)]
+    # Exactly ten minutes apart, across the start of a slot, and a microsecond more.
+    rts += [("a", "edge", 5), ("b", "edge", 600_000_005), ("c", "edge", 600_000_006), ("a", "alone", 0)]
+    rows = [retweet(n, a, o, "x", micros(at)) for n, (a, o, at) in enumerate(rts)]
+    ignored = [retweet("n1", None, "edge", "x", T0), retweet("n2", "d", "edge", "x", None), retweet("n3", "d", None, "x", T0)]
+    own = {a: {o for b, o, _ in rts if a == b} for a, _, _ in rts}
+    met = {(a, b, o) for a, o, s in rts for b, p, t in rts if o == p and a < b and abs(s - t) <= 600_000_000}
+    counts = Counter((a, b) for a, b, _ in met)
+    expected = [(a, b, n, n / min(len(own[a]), len(own[b]))) for (a, b), n in counts.items()]
+    got = [tuple(r) for r in retweets.coordinated_retweeters(posts_df(spark, rows + rows[:9] + ignored)).collect()]
+    assert got == sorted(expected, key=lambda r: (-r[2], r[0], r[1]))
+    assert ("a", "b") in counts and ("a", "c") not in counts
+
+
 def test_accounts_that_come_and_go_between_leaders(spark):
     early, late = T0, T0 + dt.timedelta(days=1)
     rows = [retweet(n, *x) for n, x in enumerate([
