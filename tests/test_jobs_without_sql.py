@@ -1,9 +1,12 @@
 """Jobs whose result is not fixed exactly: checked against brute-force forms, laws and
 round trips."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from feedlens.plans import corpus, feed, lines
+from feedlens.streaming.results import StreamRun
 from tests.conftest import data_dir, duck
 
 
@@ -60,6 +63,19 @@ def test_stream_progress_has_batches_that_the_query_no_longer_remembers(spark, s
     assert sum(r.num_input_rows for r in out) == 15
 
 
+def test_stream_progress_keeps_few_state_partitions_in_wide_sessions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(lines, "StreamRun", lambda spark, purpose: StreamRun(spark, purpose, scratch))
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        out = lines.stream_progress(spark, data_dir("sf0.001")).collect()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
+    assert sum(r.num_input_rows for r in out) == 200
+    assert len([x for x in os.listdir(f"{scratch}/checkpoint/state/0") if x.isdigit()]) == 8
+
+
 def test_sql_view_query_replaces_views(spark):
     first = corpus.sql_view_query(spark, data_dir("sf0.001"), "SELECT count(*) AS n FROM posts").first().n
     again = corpus.sql_view_query(spark, data_dir("sf0.01"), "SELECT count(*) AS n FROM posts").first().n
