@@ -33,7 +33,7 @@ CHUNK_CHARS = 1 << 18
 TOKEN_LIMIT = 512
 # What one worker keeps of compiled states and counted pieces before it starts afresh.
 MAX_STATES = 150_000
-MAX_PIECES = 400_000
+MAX_PIECES = 1_000_000
 
 # A piece always starts at a space that follows other text.
 PIECE_START = re.compile(r"(?<=\S) ")
@@ -56,6 +56,12 @@ class Transducer:
     def __init__(self, tokens: set[bytes], ranks: dict[tuple[bytes, bytes], int]):
         self.tokens, self.ranks = tokens, ranks
         self.unfinished = {t[:n] for t in tokens for n in range(1, len(t))}
+        # The rank and halves of every token of more than one byte.
+        self.made = {a + b: (rank, a, b) for (a, b), rank in ranks.items()}
+        since = {bytes((b,)): -1 for b in range(256)} | {t: rank for t, (rank, _, _) in self.made.items()}
+        # Whether each token is made in one way only, and after its halves.
+        self.ordered = len(self.made) == len(ranks) and all(
+            max(since.get(a, rank), since.get(b, rank)) < rank for (a, b), rank in ranks.items())
         self.clear()
 
     def clear(self) -> None:
@@ -75,22 +81,64 @@ class Transducer:
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
         return parts
 
+    def apart(self, a: bytes, b: bytes) -> bool:
+        """Whether no merge crosses from one token into the next before both are complete.
+
+        Takes back the merges at their common border from the last to the first. A pair across
+        the border would have been merged if it ranks before the merge just taken back; of
+        equal ranks the left one comes first.
+        """
+        made, ranks = self.made, self.ranks
+        while True:
+            left, right = made.get(a), made.get(b)
+            if left and (not right or left[0] > right[0]):
+                before, a = left[0], left[2]
+            elif right:
+                before, b = right[0] + 1, right[1]
+            else:
+                return True
+            if ranks.get((a, b), before) < before:
+                return False
+
+    def whole(self, token: bytes) -> bool:
+        """Whether merging the bytes of a token gives the token."""
+        if (known := self.neighbours.get((b"", token))) is None:
+            if not self.ordered:
+                known = self.merged(token) == [token]
+            elif made := self.made.get(token):
+                known = self.whole(made[1]) and self.whole(made[2]) and self.apart(made[1], made[2])
+            else:
+                known = True
+            self.neighbours[b"", token] = known
+        return known
+
     def fits(self, before: bytes, token: bytes) -> bool:
         """Whether the two can be neighbours: merging their joint text gives just them."""
+        if not before:
+            return self.whole(token)
         if (known := self.neighbours.get((before, token))) is None:
-            known = self.merged(before + token) == ([before, token] if before else [token])
+            if self.ordered:
+                known = (before, token) not in self.ranks and self.whole(token) and self.apart(before, token)
+            else:
+                known = self.merged(before + token) == [before, token]
             self.neighbours[before, token] = known
         return known
 
     def compile(self, number: int, byte: int) -> tuple[int, int]:
         """The next state after one more byte, and the tokens that are now settled."""
-        state = self.states[number]
-        read = state.read + bytes((byte,))
-        token, count = next((read[at:], n + 1) for at, before, n in state.opened
-                            if read[at:] in self.tokens and self.fits(before, read[at:]))
-        opened = [x for x in state.opened if read[x[0]:] in self.unfinished] + [(len(read), token, count)]
-        first, settled = opened[0][0], min(n for _, _, n in opened)
-        following = State(read[first:], tuple((at - first, before, n - settled) for at, before, n in opened))
+        read, opened = self.states[number]
+        read += bytes((byte,))
+        token, still_open = None, []
+        for position in opened:
+            at, before, n = position
+            part = read[at:]
+            if token is None and part in self.tokens and self.fits(before, part):
+                token, count = part, n + 1
+            if part in self.unfinished:
+                still_open.append(position)
+        still_open.append((len(read), token, count))
+        first, settled = still_open[0][0], min([n for _, _, n in still_open])
+        following = State(read[first:], tuple([(at - first, before, n - settled) for at, before, n in still_open]))
         if (target := self.numbers.get(following)) is None:
             target = self.numbers[following] = len(self.states)
             self.states.append(following)

@@ -1,3 +1,4 @@
+import itertools
 import os
 import random
 
@@ -39,6 +40,29 @@ def test_counts_equal_the_library_however_texts_are_cut():
         assert count.scan([count.chunk_map(text[a:b]) for a, b in zip(cuts, cuts[1:])]) == expected
 
 
+def test_counting_needs_no_merging_of_neighbours(monkeypatch):
+    count = token_counts.Counter(path("byte_bpe_50k.json"))
+    library = tokenizers.Tokenizer.from_file(path("byte_bpe_50k.json"))
+    monkeypatch.setattr(count.transducer, "merged", None)
+    for text in random_texts(200, seed=3):
+        assert count.tokens(text) == len(library.encode(text, add_special_tokens=False).ids)
+
+
+@pytest.mark.parametrize("pairs, ordered", [
+    ("a,a aa,a b,a aa,aa aab,a ba,ba", False),  # "aab" is never made
+    ("a,a aa,a b,a aa,aa aa,b aab,a ba,ba", True),
+    ("a,b b,a ab,a a,ba aba,b", False),  # "aba" is made in two ways
+    ("ab,a a,b b,b", False),  # "aba" ranks before its half
+])
+def test_counts_equal_plain_merging_for_any_order_of_merges(pairs, ordered):
+    ranks = {tuple(x.encode().split(b",")): n for n, x in enumerate(pairs.split())}
+    transducer = token_counts.Transducer({b"a", b"b"} | {a + b for a, b in ranks}, ranks)
+    assert transducer.ordered == ordered
+    for length in range(1, 11):
+        for letters in itertools.product(b"ab", repeat=length):
+            assert transducer.count(bytes(letters)) == len(transducer.merged(bytes(letters)))
+
+
 def test_count_tokens_handles_null_empty_long_and_repeated_rows(spark, monkeypatch):
     monkeypatch.setattr(token_counts, "CHUNK_CHARS", 50)
     library = tokenizers.Tokenizer.from_file(path("byte_bpe_50k.json"))
