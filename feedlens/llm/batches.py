@@ -5,6 +5,7 @@ from __future__ import annotations
 import ctypes
 import functools
 from collections.abc import Callable, Iterator
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,8 @@ from feedlens.sources.tables import read_table
 BATCH_ROWS = "500"
 BATCH_BYTES = "8m"
 
+MOST_BUCKETS = 1 << 16  # Spark refuses tables of more than 100,000
+
 
 def bound_batches(spark: SparkSession) -> None:
     """Limit the rows and bytes that one Arrow batch of this session may hold."""
@@ -55,8 +58,20 @@ def in_part(column: str, parts: int, part: int) -> Column:
     return F.crc32(F.col(column).cast("string").cast("binary")) % parts == part
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` written as a table in the shared work folder and read back."""
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def stored_at(df: DataFrame, path: str, parts: int = 0) -> DataFrame:
+    """``df`` written as a table below ``path`` and read back. With ``parts``, as many buckets hold its
+    rows by the column ``part``; grouping them with other rows by part then shuffles those rows alone."""
+    spark = df.sparkSession
+    if not parts:
+        df.write.parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+    name = f"parts_{uuid4().hex}"
+    df.write.format("parquet").bucketBy(min(parts, MOST_BUCKETS), "part").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # only its name: the files have a path of their own, so they stay
+    return table
+
+
+def stored(df: DataFrame, purpose: str, parts: int = 0) -> DataFrame:
+    """:func:`stored_at` a new path in the shared work folder."""
+    return stored_at(df, new_work_dir(df.sparkSession, purpose), parts)

@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedlens.llm import benchmark_leaks, language_model, near_duplicates, personal_data, toxicity
+from feedlens.llm.batches import stored_at
 from feedlens.llm.word_hashes import hash_words, shingles
 
 DOC = "doc_id long, text string, score string, word string, id int"
@@ -221,6 +223,28 @@ def test_base_scores_equal_brute_force(scored):
         assert row.base_score == pytest.approx(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in words))
 
 
+def test_scores_move_texts_to_the_model_and_keep_odd_rows(spark):
+    docs = docs_of(spark, [(1, "a b a b"), (1, "a b a b"), (None, "a b a b"), (2, None), (3, "")])
+    found = language_model.score_texts(docs, F.lit(True))
+    # Only what the texts look up is shuffled by part; the stored model is read where it lies.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(part#") == 1
+    rows = found.collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.n_known, r.train_tokens) for r in rows) == \
+        [(0, 5, 5, 17), (1, 5, 5, 17), (1, 5, 5, 17), (2, 1, 1, 17), (3, 1, 1, 17)]
+    assert len({round(r.score, 6) for r in rows if r.n_tokens == 5}) == 1
+    assert language_model.score_texts(docs.limit(0), F.lit(True)).collect() == []
+
+
+def test_stored_parts_are_not_shuffled_to_meet_other_rows(spark, scratch):
+    rows = spark.range(40).selectExpr("cast(id % 5 as int) part", "id")
+    parts = stored_at(rows, f"{scratch}/parts", 5)
+    others = spark.range(3, 9).selectExpr("cast(id as int) part").groupBy("part")
+    met = parts.groupBy("part").cogroup(others).applyInPandas(lambda own, other: own.assign(others=len(other)), "part int, id long, others int")
+    assert met._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert sorted(met.collect()) == [(i % 5, i, int(i % 5 > 2)) for i in sorted(range(40), key=lambda i: (i % 5, i))]
+    assert not [t.name for t in spark.catalog.listTables() if t.name.startswith("parts_")]
+
+
 def test_model_beats_word_frequencies_on_held_out_texts(scored):
     held_out = [r for r in scored[1] if r.doc_id % 4 == 2 and r.doc_id < 900]
     assert sum(r.score for r in held_out) > sum(r.base_score for r in held_out)
