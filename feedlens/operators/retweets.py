coordinated_retweeters: copy accounts only where a crowd retweets at once

Symptom: pairing accounts wrote 31 MB of shuffle files for 56,560 posts of 5 MB, nearly all in one join.
Evidence: every retweet was copied to 16 groups in two time slots, so that a burst could be split; 37,413 rows became 1.2 million, though hardly any original had a burst.
Fix: the accounts that meet are counted per original and slot first, and only crowds of more than 250 are dealt into rows and columns, as many as their size needs; all other accounts meet in one place, without copies.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 804 -> 340 s, shuffle 5.93 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 236 -> 160 MB; at 6 GB of input CPU 3573 -> 927 s, shuffle 35.98 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 75 -> 8 s, peak JVM execution memory of a task 575 -> 436 MB; with hot keys, at 1 GB of input CPU 722 -> 339 s, shuffle 5.93 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 236 -> 160 MB.

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from feedlens.operators.posts import unique_fields
 from feedlens.operators.users import retweets_received
-from feedlens.session import cut_lineage
+from feedlens.session import cut_lineage, new_work_dir
 
 # Widths in microseconds of the time buckets in which a median is narrowed down: an hour,
 # a second, and the exact time.
 NARROWING = (3_600_000_000, 1_000_000, 1)
 
-# Groups into which the accounts of an original and time are dealt, so that no task pairs up a burst alone.
-PAIRING_GROUPS = 16
+# Accounts of an original and time that one task pairs with as many others; a larger crowd is split.
+CROWD = 250
 
 
 def nth_times(times: DataFrame, places: DataFrame, key: str) -> DataFrame:
@@ -108,6 +108,29 @@ def support_shifts(posts: DataFrame, split: dt.datetime, k: int = 40) -> DataFra
     return out.orderBy(F.col("accounts").desc(), F.col("from_leader").asc_nulls_last(), F.col("to_leader").asc_nulls_last())
 
 
+def meetings(slots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accounts of each slot of an original, and those of the same and the next slot that they meet.
+
+    They meet where original, slot, row and column are equal. A crowd is dealt into rows, and those it
+    meets into columns, with a copy for each column or row, so that tasks share the work. Most slots
+    have one row and one column, so their accounts are not copied."""
+    near = slots.select("original", "account", "first", "last", F.col("slot").alias("own"),
+                        F.explode(F.array(F.col("slot"), F.col("slot") - 1)).alias("slot"))
+    here = F.col("own") == F.col("slot")
+    crowds = near.groupBy("original", "slot").agg(F.ceil(F.count_if(here) / CROWD).cast("int").alias("rows"),
+                                                  F.ceil(F.count(F.lit(1)) / CROWD).cast("int").alias("columns"))
+    # Stored, so that Spark knows how few they are before it plans the join.
+    spark, path = slots.sparkSession, new_work_dir(slots.sparkSession, "crowds")
+    crowds.where("rows > 0 and columns > 1").write.parquet(path)
+    near = near.join(spark.read.schema(crowds.schema).parquet(path), ["original", "slot"], "left").fillna(1, ["rows", "columns"])
+
+    def dealt(rows: DataFrame, by: str, copied: str) -> DataFrame:
+        return (rows.withColumn(by, F.pmod(F.hash("account"), F.col(f"{by}s")))
+                .withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(f"{copied}s") - 1))).drop("rows", "columns"))
+
+    return dealt(near.where(here), "row", "column"), dealt(near, "column", "row")
+
+
 def coordinated_retweeters(posts: DataFrame, within: int = 600) -> DataFrame:
     """Pairs of accounts that retweet the same originals at most ``within`` seconds apart.
 
@@ -121,14 +144,11 @@ def coordinated_retweeters(posts: DataFrame, within: int = 600) -> DataFrame:
     rts = rts.where(F.col("original").isNotNull() & F.col("account").isNotNull() & F.col("at").isNotNull())
     slots = cut_lineage(rts.groupBy("original", "account", F.floor(F.col("at") / micros).alias("slot"))
                         .agg(F.min("at").alias("first"), F.max("at").alias("last")))
-    one = slots.withColumn("part", F.pmod(F.hash("account"), F.lit(PAIRING_GROUPS)))
-    other = (slots.select("original", "account", "first", F.col("slot").alias("own"),
-                          F.explode(F.array(F.col("slot"), F.col("slot") - 1)).alias("slot"))
-             .withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PAIRING_GROUPS - 1)))))
+    one, other = meetings(slots)
     same = (F.col("y.own") == F.col("x.slot")) & (F.col("x.account") < F.col("y.account"))
     following = ((F.col("y.own") > F.col("x.slot")) & (F.col("x.account") != F.col("y.account"))
                  & (F.col("y.first") - F.col("x.last") <= micros))
-    met = (one.alias("x").join(other.alias("y"), ["original", "slot", "part"]).where(same | following)
+    met = (one.alias("x").join(other.alias("y"), ["original", "slot", "row", "column"]).where(same | following)
            .select("original", F.least("x.account", "y.account").alias("account_a"),
                    F.greatest("x.account", "y.account").alias("account_b")).distinct())
     pairs = met.groupBy("account_a", "account_b").agg(F.count(F.lit(1)).alias("originals"))

@@ -55,7 +55,9 @@ def test_audiences_are_compared_without_repeats(spark):
     assert got == sorted(expected, key=lambda r: (-r[5], r[0], r[1]))
 
 
-def test_accounts_that_retweet_the_same_within_minutes(spark):
+@pytest.mark.parametrize("crowd", [retweets.CROWD, 3])
+def test_accounts_that_retweet_the_same_within_minutes(spark, monkeypatch, crowd):
+    monkeypatch.setattr(retweets, "CROWD", crowd)
     pick = random.Random(11)
     rts = [(f"u{pick.randrange(9)}", pick.choice(["hot", "hot", "o1", "o2", "o3"]), pick.randrange(9000) * 1_000_000)
            for _ in range(150)]
@@ -72,6 +74,18 @@ def test_accounts_that_retweet_the_same_within_minutes(spark):
     assert ("a", "b") in counts and ("a", "c") not in counts
 
 
+def test_only_crowds_are_copied_to_meet(spark, monkeypatch):
+    monkeypatch.setattr(retweets, "CROWD", 4)
+    rows = [("calm", f"u{n}", n // 2) for n in range(8)] + [("hot", f"u{n}", 5) for n in range(10)] + [("hot", "late", 6)]
+    slots = spark.createDataFrame([(*row, 0, 0) for row in rows], "original string, account string, slot long, first long, last long")
+    one, other = retweets.meetings(slots)
+    assert one.where("original = 'calm'").count() == 8 and other.where("original = 'calm'").count() == 16
+    # Ten accounts in three rows meet eleven in three columns: each pair once, in nine places.
+    met = one.alias("x").join(other.alias("y"), ["original", "slot", "row", "column"]).where("original = 'hot' and slot = 5")
+    assert met.select("x.account", "y.account").distinct().count() == met.count() == 110
+    assert one.where("original = 'hot' and slot = 5").groupBy("row", "column").count().count() <= 9
+
+
 def test_accounts_that_come_and_go_between_leaders(spark):
     early, late = T0, T0 + dt.timedelta(days=1)
     rows = [retweet(n, *x) for n, x in enumerate([
