@@ -14,7 +14,7 @@ from feedlens.plans.flights import update_positions
 from feedlens.schemas import TOPIC_RECORD
 from feedlens.sources.streams import file_stream
 from feedlens.streaming import store
-from feedlens.streaming.capture import CaptureImport
+from feedlens.streaming.capture import CaptureImport, decode_posts
 from feedlens.streaming.results import StreamRun
 from feedlens.streaming.store import KeyedTable
 
@@ -81,6 +81,13 @@ def line(pid, created="2026-04-12T10:00:00.000001Z", **fields):
     return json.dumps({"_id": pid, "created_at": created, "text": "hi", "user": {"screen_name": "a", "followers_count": 3}} | fields)
 
 
+def test_only_lines_that_are_no_post_are_kept_as_text(spark):
+    # Made-up lines; the second is cut off on purpose.
+    lines = spark.createDataFrame([(line("1"),), (line("2")[:-5],), (line(None),), (None,)], "value string")
+    found = [(r.value, r.post and r.post._id, r.reason) for r in decode_posts(lines).collect()]
+    assert found == [(None, "1", None), (line("2")[:-5], None, "not_json"), (line(None), None, "no_id"), (None, None, "not_json")]
+
+
 def test_deliveries_in_any_order_and_twice_give_one_table(spark, scratch):
     null_day = json.dumps({"_id": "4", "text": "null", "place": {"name": "null"}})
     deliveries = [[line("1"), line("2", "2026-04-13T00:00:00.000000Z"), line("1")],
